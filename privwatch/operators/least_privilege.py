@@ -458,3 +458,13 @@ WITH ug AS (SELECT grantee_name, role, created_on, min(deleted_on) AS revoked
 SELECT day, kind, CAST(sum(c) AS BIGINT) AS created, CAST(sum(r) AS BIGINT) AS revoked
 FROM ev GROUP BY 1, 2
 """
+
+BLOATED_ROLES_SQL = role_graph.ROOT_PRIVILEGE_COUNTS_SQL
+
+USER_PRIVILEGE_TOTALS_SQL = f"""
+SELECT g.grantee_name AS "user", count(g.role) AS num_of_roles,
+       CAST(sum(c.num_of_privs) AS BIGINT) AS num_of_privs
+FROM grants_to_users g JOIN ({role_graph.ROOT_PRIVILEGE_COUNTS_SQL}) c ON c.role = g.role
+WHERE g.deleted_on IS NULL
+GROUP BY g.grantee_name
+"""

@@ -24,8 +24,11 @@ from privwatch.operators import (
     role_graph as rg,
     statements as stm,
 )
+from privwatch.plans import suites
+from privwatch.runtime import scratch_folder
 from privwatch.sources import tables
 from privwatch.sources.tables import AuditTables
+from privwatch.streaming import jobs as sj
 
 AsOf = _dt.datetime | str | None
 
@@ -358,3 +361,132 @@ def approx_statement_duration_quantiles(spark: SparkSession, source: str, fmt: s
 
 def review_sample_statements(spark: SparkSession, source: str, fmt: str = "parquet", seed: int = 0) -> DataFrame:
     return stm.review_sample_statements(_statements(spark, source, fmt), seed=seed)
+
+
+# Report groups, ad-hoc SQL and writing results.  Without ``dest`` the results
+# go to a new folder under the session's shared checkpoint folder.
+
+
+def _suite(spark: SparkSession, source: str, suite: str, dest, as_of: AsOf, fmt: str) -> DataFrame:
+    t = AuditTables.load(spark, source, fmt)
+    out = dest or scratch_folder(spark, suite)
+    return suites.run_suite(t, suite, out, resolve_as_of(as_of))
+
+
+def authentication_suite(
+    spark: SparkSession, source: str, fmt: str = "parquet", dest: str | None = None, as_of: AsOf = None
+) -> DataFrame:
+    return _suite(spark, source, "authentication", dest, as_of, fmt)
+
+
+def privileged_access_suite(
+    spark: SparkSession, source: str, fmt: str = "parquet", dest: str | None = None, as_of: AsOf = None
+) -> DataFrame:
+    return _suite(spark, source, "privileged_access", dest, as_of, fmt)
+
+
+def identity_suite(
+    spark: SparkSession, source: str, fmt: str = "parquet", dest: str | None = None, as_of: AsOf = None
+) -> DataFrame:
+    return _suite(spark, source, "identity", dest, as_of, fmt)
+
+
+def least_privilege_suite(
+    spark: SparkSession, source: str, fmt: str = "parquet", dest: str | None = None, as_of: AsOf = None
+) -> DataFrame:
+    return _suite(spark, source, "least_privilege", dest, as_of, fmt)
+
+
+def configuration_suite(
+    spark: SparkSession, source: str, fmt: str = "parquet", dest: str | None = None, as_of: AsOf = None
+) -> DataFrame:
+    return _suite(spark, source, "configuration", dest, as_of, fmt)
+
+
+def full_audit_run(
+    spark: SparkSession, source: str, fmt: str = "parquet", dest: str | None = None, as_of: AsOf = None
+) -> DataFrame:
+    t = AuditTables.load(spark, source, fmt)
+    return suites.full_audit_run(t, dest or scratch_folder(spark, "full-audit"), resolve_as_of(as_of))
+
+
+# An ad-hoc report: statements and users per statement type and outcome.
+STATEMENT_OUTCOMES_SQL = """
+SELECT query_type, execution_status,
+       count(DISTINCT query_id) AS statements,
+       count(DISTINCT user_name) AS users
+FROM {query_history}
+GROUP BY query_type, execution_status
+"""
+
+
+def sql_report(
+    spark: SparkSession, source: str, fmt: str = "parquet", sql: str = STATEMENT_OUTCOMES_SQL
+) -> DataFrame:
+    return suites.sql_report(AuditTables.load(spark, source, fmt), sql)
+
+
+def write_report(
+    spark: SparkSession, source: str, fmt: str = "parquet", dest: str | None = None, out_fmt: str = "parquet"
+) -> DataFrame:
+    """Write the failed-login report and return it as read back from storage."""
+    report = auth.login_failures(_logins(spark, source, fmt))
+    return suites.write_report(report, dest or scratch_folder(spark, "report"), out_fmt)
+
+
+# Streaming jobs, run until they have consumed everything available.  Without
+# explicit locations the sink and its progress go to a new folder under the
+# shared checkpoint folder.
+
+
+def _run_stream(spark: SparkSession, name: str, start, read, source: str, fmt: str, **kw) -> DataFrame:
+    base = scratch_folder(spark, name)
+    target, progress = f"{base}/table", f"{base}/progress"
+    start(spark, source, target, progress, fmt=fmt, **kw).awaitTermination()
+    return read(spark, target)
+
+
+def login_history_stream_ingest(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+    return _run_stream(spark, "login-ingest", sj.start_login_ingest, sj.read_login_ingest, source, fmt)
+
+
+def query_history_stream_ingest(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+    return _run_stream(spark, "statement-ingest", sj.start_statement_ingest, sj.read_statement_ingest, source, fmt)
+
+
+def failed_login_bursts(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+    return _run_stream(
+        spark, "login-bursts", sj.start_failed_login_bursts, sj.read_failed_login_bursts, source, fmt
+    )
+
+
+def login_failures_running(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+    return _run_stream(
+        spark, "login-failures", sj.start_login_failures_running, sj.read_login_failures_running, source, fmt
+    )
+
+
+def first_seen_login_ips(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+    return _run_stream(
+        spark, "first-seen-ips", sj.start_first_seen_login_ips, sj.read_first_seen_login_ips, source, fmt
+    )
+
+
+def privileged_change_alerts(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+    return _run_stream(
+        spark, "change-alerts", sj.start_privileged_change_alerts, sj.read_privileged_change_alerts, source, fmt
+    )
+
+
+def admin_grant_alerts(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+    return _run_stream(
+        spark, "admin-alerts", sj.start_admin_grant_alerts, sj.read_admin_grant_alerts, source, fmt
+    )
+
+
+def grants_to_users_upsert(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+    return _run_stream(spark, "user-grants", sj.start_user_grant_merge, sj.read_user_grants, source, fmt)
+
+
+def grants_to_roles_upsert(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+    return _run_stream(spark, "role-grants", sj.start_role_grant_merge, sj.read_role_grants, source, fmt)

@@ -10,6 +10,7 @@ of an executor.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,3 +45,10 @@ def materialize(df: DataFrame) -> DataFrame:
 def is_empty(df: DataFrame) -> bool:
     """True when ``df`` has no rows (reads at most one row)."""
     return df.isEmpty()
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new, unique folder path under the shared checkpoint folder, for outputs
+    of a run that the caller did not place anywhere else."""
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{base}/privwatch-{name}-{uuid.uuid4().hex[:12]}"
