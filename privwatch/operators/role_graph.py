@@ -17,8 +17,10 @@ per-root totals never enumerate paths; they carry a path *count* per
 astronomically many paths (stacked diamonds) still give exact totals.
 
 Walks that follow paths refuse a cycle reachable from a root and raise
-:class:`RoleCycleError` before they start; closure and cycle detection accept
-cycles.
+:class:`RoleCycleError`: a walk still going after ``DEEP_HIERARCHY`` levels
+checks the graph once (:func:`assert_no_reachable_cycle`), so the usual
+shallow hierarchy pays nothing for the check.  Closure and cycle detection
+accept cycles.
 """
 
 from __future__ import annotations
@@ -30,6 +32,10 @@ from privwatch.runtime import is_empty, materialize
 
 COUNT = "decimal(38,0)"
 PATH_SEPARATOR = " -> "
+# Walks from the roots check for a reachable cycle once they pass this many
+# levels: an acyclic hierarchy that shallow needs no check, and a cycle keeps
+# a walk going, so it is always caught here.
+DEEP_HIERARCHY = 32
 
 
 class RoleCycleError(RuntimeError):
@@ -121,12 +127,20 @@ def cycle_core(dedges: DataFrame) -> DataFrame:
 
 
 def assert_no_reachable_cycle(roots: DataFrame, dedges: DataFrame) -> None:
-    """Raise :class:`RoleCycleError` if a cycle of ``dedges`` is reachable from ``roots``."""
+    """Raise :class:`RoleCycleError` if a cycle of ``dedges`` is reachable from ``roots``.
+
+    The cycle core of the whole edge list is computed first; in the usual,
+    acyclic case it is empty and no reachability walk is needed.  Otherwise a
+    core edge whose holder is reachable from a root proves a reachable cycle:
+    core edges can be followed forever, so from it a cycle is reached.
+    """
+    core = cycle_core(dedges)
+    if is_empty(core):
+        return
     reach = reachable_roles(roots, dedges)
-    sub = dedges.join(reach, dedges["src"] == reach["name"], "left_semi")
-    core = cycle_core(sub)
-    if not is_empty(core):
-        sample = [r["src"] for r in core.select("src").distinct().orderBy("src").limit(5).collect()]
+    hit = core.join(reach, core["src"] == reach["name"], "left_semi")
+    if not is_empty(hit):
+        sample = [r["src"] for r in hit.select("src").distinct().orderBy("src").limit(5).collect()]
         raise RoleCycleError(
             "a cycle of live role grants is reachable from a root role; roles on or between "
             f"cycles include {sample}"
@@ -139,9 +153,8 @@ def role_paths(roles: DataFrame, grants_to_roles: DataFrame) -> DataFrame:
     The path text is a space followed by the names joined by ``' -> '``.
     Repeated edge rows repeat paths; the root alone is a path of level 1.
     """
-    roots = root_roles(roles, grants_to_roles)
+    roots = materialize(root_roles(roles, grants_to_roles))
     edges = role_edges(grants_to_roles)
-    assert_no_reachable_cycle(roots, distinct_edges(grants_to_roles))
     level = materialize(
         roots.select(
             F.col("name").alias("root"),
@@ -152,6 +165,8 @@ def role_paths(roles: DataFrame, grants_to_roles: DataFrame) -> DataFrame:
     )
     levels = [level]
     while True:
+        if len(levels) == DEEP_HIERARCHY:
+            assert_no_reachable_cycle(roots, distinct_edges(grants_to_roles))
         e = edges.select(F.col("grantee_name").alias("_src"), F.col("name").alias("_dst"))
         nxt = level.join(e, level["name"] == e["_src"]).select(
             "root",
@@ -238,6 +253,8 @@ def path_counts(roots: DataFrame, grants_to_roles: DataFrame) -> DataFrame:
     )
     levels = [level]
     while True:
+        if len(levels) == DEEP_HIERARCHY:
+            assert_no_reachable_cycle(roots, distinct_edges(grants_to_roles))
         nxt = (
             level.join(mult, level["name"] == mult["_src"])
             .groupBy("root", F.col("_dst").alias("name"))
@@ -262,7 +279,6 @@ def root_privilege_counts(roles: DataFrame, grants_to_roles: DataFrame) -> DataF
     a single path as ``sum(paths(root, v) * max(1, privileges(v)))``.
     """
     roots = materialize(root_roles(roles, grants_to_roles))
-    assert_no_reachable_cycle(roots, distinct_edges(grants_to_roles))
     counts = path_counts(roots, grants_to_roles)
     weight = (
         _held_privileges(grants_to_roles)
