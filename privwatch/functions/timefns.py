@@ -74,19 +74,3 @@ def hour_start(ts: Column | str) -> Column:
     """Start of the clock hour holding ``ts``."""
     return F.date_trunc("hour", F.col(ts) if isinstance(ts, str) else ts).cast("timestamp_ntz")
 
-
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-
-
-def ntz_to_instant(ts: Column | str) -> Column:
-    """The instant whose UTC wall clock is the ``timestamp_ntz`` value, independent
-    of the session zone (event-time watermarks need an instant)."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    micros = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), ts)
-    return F.timestamp_micros(micros)
-
-
-def instant_to_ntz(ts: Column | str) -> Column:
-    """The UTC wall clock of an instant, as ``timestamp_ntz``."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(_EPOCH))

@@ -6,11 +6,12 @@ in a checkpoint folder, and writes through an idempotent sink
 (:mod:`privwatch.streaming.sinks`), so stopping and restarting at any point
 neither loses nor repeats a row.
 
-Late data: login and statement rows may arrive days after their event time.
-Jobs that keep per-event state (deduplication inside a windowed count) bound
-it with a watermark whose delay, ``allowed_lateness``, must exceed the
-lateness of the feed; jobs that only append or merge by key accept rows of
-any age.
+Late data: login and statement rows may arrive days (or, after an outage,
+months) after their event time, and repeated deliveries may be far apart.
+No job relies on a watermark to drop late rows: deduplication is by key
+against a durable, day-partitioned table that each job owns, and windowed
+counts are recomputed per touched day from that table, so every row counts
+exactly once whatever its age.
 
 Each ``start_*`` function returns the running :class:`StreamingQuery`; each
 ``read_*`` function reads the sink back as the report's current result.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from privwatch.functions.timefns import instant_to_ntz, ntz_to_instant
+from privwatch.functions.timefns import hour_start
 from privwatch.operators.configuration import (
     SENSITIVE_PHRASES,
     is_network_policy_change,
@@ -32,15 +33,13 @@ from privwatch.operators.configuration import (
 from privwatch.operators.privileged import admin_grant_statements
 from privwatch.sources.tables import SCHEMAS
 from privwatch.streaming.sinks import (
+    append_and_roll_up,
     append_monotone,
     append_new_by_key,
     merge_by_key,
     read_or_empty,
 )
 
-DEFAULT_LATENESS = "4 days"
-
-
 def read_stream(
     spark: SparkSession,
     folder: str,
@@ -112,46 +111,44 @@ def read_statement_ingest(spark: SparkSession, target: str) -> DataFrame:
 # Continuous reports over the login stream.
 
 def start_failed_login_bursts(
-    spark: SparkSession,
-    folder: str,
-    target: str,
-    checkpoint: str,
-    allowed_lateness: str = DEFAULT_LATENESS,
-    fmt: str = "parquet",
-    once: bool = True,
+    spark: SparkSession, folder: str, target: str, checkpoint: str, fmt: str = "parquet", once: bool = True
 ) -> StreamingQuery:
-    """Running failure counts per (user, clock hour), deduplicated by ``event_id``.
+    """Failure counts per (exact user, clock hour), each ``event_id`` once, rows of any lateness.
 
-    Windowed state is kept until the watermark (``allowed_lateness`` behind the
-    latest event time) passes the hour, so rows days late still count.
-    Updated counts are appended each batch; :func:`read_failed_login_bursts`
-    keeps the largest per window and applies the threshold.
+    The job's state is its own table of distinct failed attempts under
+    ``<target>/events``, partitioned by day; each batch recounts the hours of
+    the days it touched into ``<target>/hours``.  An hour lies in one day, so
+    a recount never needs another day's rows.
     """
-    counts = (
-        read_stream(spark, folder, "login_history", fmt)
-        .where((F.col("is_success") == "NO") & F.col("user_name").isNotNull())
-        .withColumn("event_time", ntz_to_instant("event_timestamp"))
-        .withWatermark("event_time", allowed_lateness)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .groupBy("user_name", F.window("event_time", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("failures"))
-        .select(
-            "user_name",
-            instant_to_ntz("window.start").alias("window_start"),
-            instant_to_ntz("window.end").alias("window_end"),
-            "failures",
+    def hours(events: DataFrame) -> DataFrame:
+        return events.groupBy("day", "user_name", hour_start("event_timestamp").alias("window_start")).agg(
+            F.count(F.lit(1)).alias("failures")
         )
+
+    failed = read_stream(spark, folder, "login_history", fmt).where(
+        (F.col("is_success") == "NO") & F.col("user_name").isNotNull()
+    ).select("event_id", "event_timestamp", "user_name")
+    return _start(
+        failed,
+        lambda b: append_and_roll_up(
+            b, f"{target}/events", f"{target}/hours", ["event_id"], "day", F.to_date("event_timestamp"), hours
+        ),
+        checkpoint,
+        once=once,
     )
-    return _start(counts, lambda b: append_monotone(b, target), checkpoint, mode="update", once=once)
 
 
 def read_failed_login_bursts(spark: SparkSession, target: str, threshold: int = 5) -> DataFrame:
-    schema = "user_name string, window_start timestamp_ntz, window_end timestamp_ntz, failures long"
+    schema = "user_name string, window_start timestamp_ntz, failures long, day date"
     return (
-        read_or_empty(spark, target, StructType.fromDDL(schema))
-        .groupBy("user_name", "window_start", "window_end")
-        .agg(F.max("failures").alias("failures"))
+        read_or_empty(spark, f"{target}/hours", StructType.fromDDL(schema))
         .where(F.col("failures") >= threshold)
+        .select(
+            "user_name",
+            "window_start",
+            F.timestamp_add("HOUR", F.lit(1), F.col("window_start")).alias("window_end"),
+            "failures",
+        )
         .orderBy(F.desc("failures"), "user_name", "window_start")
     )
 
@@ -184,33 +181,39 @@ def read_login_failures_running(spark: SparkSession, target: str) -> DataFrame:
 
 
 def start_first_seen_login_ips(
-    spark: SparkSession,
-    folder: str,
-    target: str,
-    checkpoint: str,
-    allowed_lateness: str = DEFAULT_LATENESS,
-    fmt: str = "parquet",
-    once: bool = True,
+    spark: SparkSession, folder: str, target: str, checkpoint: str, fmt: str = "parquet", once: bool = True
 ) -> StreamingQuery:
-    """First successful login time and distinct successes per (user, address)."""
-    agg = (
-        read_stream(spark, folder, "login_history", fmt)
-        .where((F.col("is_success") == "YES") & F.col("user_name").isNotNull())
-        .withColumn("event_time", ntz_to_instant("event_timestamp"))
-        .withWatermark("event_time", allowed_lateness)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .groupBy("user_name", "client_ip")
-        .agg(F.min("event_timestamp").alias("first_seen"), F.count(F.lit(1)).alias("successes"))
+    """First successful login time and distinct successes per (user, address).
+
+    Distinct successful attempts are kept under ``<target>/events`` (by day);
+    each batch recomputes, for the days it touched, the per-day first time
+    and count of every (user, address) into ``<target>/days``.  Copies of an
+    attempt share its day, so per-day distinct counts add up exactly.
+    """
+    def per_day(events: DataFrame) -> DataFrame:
+        return events.groupBy("day", "user_name", "client_ip").agg(
+            F.min("event_timestamp").alias("first_seen"), F.count(F.lit(1)).alias("successes")
+        )
+
+    ok = read_stream(spark, folder, "login_history", fmt).where(
+        (F.col("is_success") == "YES") & F.col("user_name").isNotNull()
+    ).select("event_id", "event_timestamp", "user_name", "client_ip")
+    return _start(
+        ok,
+        lambda b: append_and_roll_up(
+            b, f"{target}/events", f"{target}/days", ["event_id"], "day", F.to_date("event_timestamp"), per_day
+        ),
+        checkpoint,
+        once=once,
     )
-    return _start(agg, lambda b: append_monotone(b, target), checkpoint, mode="update", once=once)
 
 
 def read_first_seen_login_ips(spark: SparkSession, target: str) -> DataFrame:
-    schema = "user_name string, client_ip string, first_seen timestamp_ntz, successes long"
+    schema = "user_name string, client_ip string, first_seen timestamp_ntz, successes long, day date"
     return (
-        read_or_empty(spark, target, StructType.fromDDL(schema))
+        read_or_empty(spark, f"{target}/days", StructType.fromDDL(schema))
         .groupBy("user_name", "client_ip")
-        .agg(F.min("first_seen").alias("first_seen"), F.max("successes").alias("successes"))
+        .agg(F.min("first_seen").alias("first_seen"), F.sum("successes").alias("successes"))
         .orderBy("user_name", "client_ip")
     )
 

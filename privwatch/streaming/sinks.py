@@ -6,6 +6,8 @@ makes a replay harmless:
 * :func:`append_new_by_key` appends only rows whose key is not yet in the
   target.  The target is partitioned by a date column and the key check reads
   only the partitions the batch touches.
+* :func:`append_and_roll_up` keeps a per-day rollup of such an event table
+  exact for rows of any lateness, recomputing only the days a batch touched.
 * :func:`append_monotone` appends running aggregates whose values only grow
   (counts) or only shrink (minimum times); a reader takes the max or min per
   key, so appending the same batch twice changes nothing.
@@ -18,6 +20,8 @@ makes a replay harmless:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +45,7 @@ def append_new_by_key(
     partition_col: str,
     partition_expr: Column,
     fmt: str = "parquet",
-) -> None:
+) -> list:
     """Append the rows of ``batch`` whose ``key`` is not yet in ``target``.
 
     Rows within the batch are deduplicated on the key first.  Copies of a row
@@ -54,10 +58,44 @@ def append_new_by_key(
     rows = materialize(rows)
     days = [r[0] for r in rows.select(partition_col).distinct().collect()]
     if not days:
-        return
+        return days
     existing = read_or_empty(spark, target, rows.schema, fmt).where(F.col(partition_col).isin(days))
     fresh = rows.join(existing.select(*key, partition_col), [*key, partition_col], "left_anti")
     fresh.write.mode("append").format(fmt).partitionBy(partition_col).save(target)
+    return days
+
+
+def append_and_roll_up(
+    batch: DataFrame,
+    events: str,
+    rollup: str,
+    key: list[str],
+    day_col: str,
+    day_expr: Column,
+    roll_up: Callable[[DataFrame], DataFrame],
+    fmt: str = "parquet",
+) -> None:
+    """Keep a per-day rollup exact however late rows arrive.
+
+    New events (by ``key``) are appended to the day-partitioned ``events``
+    table, which is the job's state; then every day the batch touched is
+    recomputed from it with ``roll_up`` (which must keep ``day_col``) and
+    replaces that day's partition of ``rollup``.  A replayed batch appends
+    nothing new and recomputes the same days, so the result is unchanged.
+    """
+    days = append_new_by_key(batch, events, key, day_col, day_expr, fmt)
+    if not days:
+        return
+    spark = batch.sparkSession
+    stored = spark.read.format(fmt).load(events).where(F.col(day_col).isin(days))
+    fresh = materialize(roll_up(stored))
+    (
+        fresh.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .format(fmt)
+        .partitionBy(day_col)
+        .save(rollup)
+    )
 
 
 def append_monotone(batch: DataFrame, target: str, fmt: str = "parquet") -> None:
