@@ -280,3 +280,99 @@ SELECT client_ip, date_trunc('hour', event_timestamp) AS window_start,
 FROM login_history WHERE is_success = 'NO'
 GROUP BY 1, 2 HAVING count(DISTINCT user_name) >= 10
 """
+
+
+# Daily login features compared by the anomaly score.
+ANOMALY_FEATURES = ("attempts", "failures", "addresses", "new_addresses", "night_attempts")
+
+
+def daily_login_features(logins: DataFrame, night_hours: tuple[int, int] = (0, 6)) -> DataFrame:
+    """Per (user, day): distinct attempts, failures, addresses, addresses never
+    used by that user on an earlier day, and attempts during night hours (UTC).
+
+    Attempts are deduplicated by ``event_id``; every feature is an aggregate,
+    so the daily table has at most one row per active user and day.
+    """
+    events = (
+        logins.where(F.col("user_name").isNotNull())
+        .select("event_id", "event_timestamp", "user_name", "client_ip", "is_success")
+        .dropDuplicates(["event_id"])
+        .withColumn("day", F.to_date("event_timestamp"))
+    )
+    first_use = events.groupBy("user_name", "client_ip").agg(F.min("day").alias("first_day"))
+    first_active = events.groupBy("user_name").agg(F.min("day").alias("first_active"))
+    new_addresses = (
+        first_use.join(first_active, "user_name")
+        .where(F.col("first_day") > F.col("first_active"))
+        .groupBy("user_name", F.col("first_day").alias("day"))
+        .agg(F.count(F.lit(1)).alias("new_addresses"))
+    )
+    hour = F.hour("event_timestamp")
+    night = (hour >= night_hours[0]) & (hour < night_hours[1])
+    daily = events.groupBy("user_name", "day").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count(F.when(F.col("is_success") == "NO", 1)).alias("failures"),
+        F.count_distinct("client_ip").alias("addresses"),
+        F.count(F.when(night, 1)).alias("night_attempts"),
+    )
+    return daily.join(new_addresses, ["user_name", "day"], "left").fillna(0, ["new_addresses"])
+
+
+def login_anomaly_scores(logins: DataFrame, min_days: int = 3) -> DataFrame:
+    """Score each user's login behaviour against their own history and their peers.
+
+    For every user-day, each feature of :func:`daily_login_features` is turned
+    into two z-scores: against the user's own days (mean and standard
+    deviation over all of that user's active days) and against all users on
+    the same day.  A user-day's score is the largest of these z-scores; the
+    user's ``anomaly_score`` is the largest over their days, reported with
+    that day and its features.  Users active on fewer than ``min_days`` days
+    get no own-history z-score (too little history to judge).
+
+    Baselines are grouped aggregates joined back (never a window over all
+    users of a day), so a busy day or a busy user costs no single task more
+    than its own aggregate rows.
+    """
+    daily = daily_login_features(logins)
+    feats = list(ANOMALY_FEATURES)
+    own = daily.groupBy("user_name").agg(
+        F.count(F.lit(1)).alias("days_active"),
+        *[F.avg(f).alias(f"_own_mean_{f}") for f in feats],
+        *[F.stddev_pop(f).alias(f"_own_sd_{f}") for f in feats],
+    )
+    peers = daily.groupBy("day").agg(
+        *[F.avg(f).alias(f"_peer_mean_{f}") for f in feats],
+        *[F.stddev_pop(f).alias(f"_peer_sd_{f}") for f in feats],
+    )
+
+    def z(value: str, mean: str, sd: str) -> F.Column:
+        return F.when(F.col(sd) > 0, (F.col(value) - F.col(mean)) / F.col(sd)).otherwise(F.lit(0.0))
+
+    own_z = F.greatest(*[z(f, f"_own_mean_{f}", f"_own_sd_{f}") for f in feats])
+    peer_z = F.greatest(*[z(f, f"_peer_mean_{f}", f"_peer_sd_{f}") for f in feats])
+    scored = (
+        daily.join(own, "user_name")
+        .join(peers, "day")
+        .select(
+            "user_name",
+            "day",
+            "days_active",
+            *feats,
+            F.when(F.col("days_active") >= min_days, own_z).otherwise(F.lit(0.0)).alias("own_z"),
+            peer_z.alias("peer_z"),
+        )
+        .withColumn("score", F.greatest("own_z", "peer_z"))
+    )
+    worst = scored.groupBy("user_name").agg(
+        F.max(F.struct("score", "day", "own_z", "peer_z", *feats)).alias("w"),
+        F.first("days_active").alias("days_active"),
+    )
+    return worst.select(
+        "user_name",
+        "days_active",
+        F.round(F.col("w.score"), 4).alias("anomaly_score"),
+        F.col("w.day").alias("worst_day"),
+        F.round(F.col("w.own_z"), 4).alias("own_z"),
+        F.round(F.col("w.peer_z"), 4).alias("peer_z"),
+        *[F.col(f"w.{f}").alias(f) for f in feats],
+    ).orderBy(F.desc("anomaly_score"), "user_name")

@@ -195,3 +195,83 @@ SELECT q.role_name, count(DISTINCT q.query_id) AS statements,
          AS is_live_role
 FROM query_history q WHERE q.role_name IS NOT NULL GROUP BY q.role_name
 """
+
+
+def leading_words(text: F.Column) -> tuple[F.Column, F.Column]:
+    """The first and the first two words of a statement, lower-cased, after
+    removing comments and leading blanks."""
+    s = F.lower(text)
+    s = F.regexp_replace(s, r"/\*.*?\*/", " ")
+    s = F.regexp_replace(s, r"--[^\n]*", " ")
+    s = F.regexp_replace(s, r"\s+", " ")
+    s = F.trim(s)
+    one = F.regexp_extract(s, r"^([a-z_]+)", 1)
+    two = F.regexp_extract(s, r"^([a-z_]+ [a-z_]+)", 1)
+    return F.nullif(one, F.lit("")), F.nullif(two, F.lit(""))
+
+
+def statement_type_model(statements: DataFrame) -> DataFrame:
+    """For each leading-word key, the most frequent statement type among typed statements.
+
+    Keys are the first two words (``key_words = 2``) and, as a fallback, the
+    first word (``key_words = 1``).  Distinct statements only; ``support`` is
+    the number of typed statements with the key and ``confidence`` the share
+    that has the chosen type (ties go to the alphabetically first type).
+    """
+    typed = (
+        statements.where(F.col("query_type").isNotNull() & (F.col("query_type") != "UNKNOWN"))
+        .select("query_id", "query_text", "query_type")
+        .dropDuplicates(["query_id"])
+    )
+    one, two = leading_words(F.col("query_text"))
+    keyed = typed.select(
+        "query_type", F.explode(F.array(F.struct(F.lit(2).alias("key_words"), two.alias("key")),
+                                        F.struct(F.lit(1).alias("key_words"), one.alias("key")))).alias("k")
+    ).select("query_type", "k.key_words", "k.key").where(F.col("key").isNotNull())
+    counts = keyed.groupBy("key_words", "key", "query_type").agg(F.count(F.lit(1)).alias("n"))
+    # The smallest (-n, type) is the most frequent type, ties to the first name.
+    return counts.groupBy("key_words", "key").agg(
+        F.sum("n").alias("support"),
+        F.min(F.struct((-F.col("n")).alias("neg_n"), "query_type")).alias("best"),
+    ).select(
+        "key_words",
+        "key",
+        F.col("best.query_type").alias("query_type"),
+        "support",
+        F.round(-F.col("best.neg_n") / F.col("support"), 4).alias("confidence"),
+    )
+
+
+def query_type_inference(statements: DataFrame, model: DataFrame | None = None) -> DataFrame:
+    """Infer the type of untyped statements (``query_type`` NULL or ``UNKNOWN``).
+
+    Each distinct untyped statement takes the type the model gives its first
+    two words, else its first word; ``basis`` says which, and ``'none'`` with
+    type ``UNKNOWN`` when neither key was seen among typed statements.
+    """
+    model = model if model is not None else statement_type_model(statements)
+    untyped = (
+        statements.where(F.col("query_type").isNull() | (F.col("query_type") == "UNKNOWN"))
+        .select("query_id", "query_text", F.col("query_type").alias("recorded_type"))
+        .dropDuplicates(["query_id"])
+    )
+    one, two = leading_words(F.col("query_text"))
+    untyped = untyped.withColumn("_k1", one).withColumn("_k2", two)
+    m2 = model.where(F.col("key_words") == 2).select(
+        F.col("key").alias("_k2"), F.col("query_type").alias("_t2"), F.col("confidence").alias("_c2")
+    )
+    m1 = model.where(F.col("key_words") == 1).select(
+        F.col("key").alias("_k1"), F.col("query_type").alias("_t1"), F.col("confidence").alias("_c1")
+    )
+    joined = untyped.join(m2, "_k2", "left").join(m1, "_k1", "left")
+    return joined.select(
+        "query_id",
+        "recorded_type",
+        F.coalesce("_t2", "_t1", F.lit("UNKNOWN")).alias("inferred_type"),
+        F.coalesce("_c2", "_c1", F.lit(0.0)).alias("confidence"),
+        F.when(F.col("_t2").isNotNull(), F.lit("first_two_words"))
+        .when(F.col("_t1").isNotNull(), F.lit("first_word"))
+        .otherwise(F.lit("none"))
+        .alias("basis"),
+        "query_text",
+    ).orderBy("query_id")

@@ -490,3 +490,11 @@ def grants_to_users_upsert(spark: SparkSession, source: str, fmt: str = "parquet
 
 def grants_to_roles_upsert(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
     return _run_stream(spark, "role-grants", sj.start_role_grant_merge, sj.read_role_grants, source, fmt)
+
+
+def login_anomaly_scores(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+    return auth.login_anomaly_scores(_logins(spark, source, fmt))
+
+
+def query_type_inference(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+    return stm.query_type_inference(_statements(spark, source, fmt))
