@@ -167,9 +167,11 @@ def unknown_user_login_failures(logins: DataFrame, users: DataFrame) -> DataFram
     """
     failed = (
         logins.where((F.col("is_success") == "NO") & F.col("user_name").isNotNull())
+        .select("event_id", "user_name", "client_ip", "event_timestamp")
+        .dropDuplicates(["event_id"])
         .groupBy("user_name")
         .agg(
-            F.count_distinct("event_id").alias("failures"),
+            F.count(F.lit(1)).alias("failures"),
             F.count_distinct("client_ip").alias("addresses"),
             F.min("event_timestamp").alias("first_attempt"),
             F.max("event_timestamp").alias("last_attempt"),
@@ -180,12 +182,18 @@ def unknown_user_login_failures(logins: DataFrame, users: DataFrame) -> DataFram
 
 
 def password_spray_sources(logins: DataFrame, min_users: int = 10) -> DataFrame:
-    """Addresses that failed logins for at least ``min_users`` names in one clock hour."""
+    """Addresses that failed logins for at least ``min_users`` names in one clock hour.
+
+    Copies are removed by ``event_id`` first, so the attempt count is a plain
+    combinable count and only the user count needs a distinct aggregate.
+    """
     return (
         logins.where(F.col("is_success") == "NO")
+        .select("event_id", "client_ip", "event_timestamp", "user_name")
+        .dropDuplicates(["event_id"])
         .groupBy("client_ip", hour_start("event_timestamp").alias("window_start"))
         .agg(
-            F.count_distinct("event_id").alias("failed_attempts"),
+            F.count(F.lit(1)).alias("failed_attempts"),
             F.count_distinct("user_name").alias("distinct_users"),
         )
         .where(F.col("distinct_users") >= min_users)
@@ -198,13 +206,17 @@ def approx_distinct_login_ips(logins: DataFrame, rsd: float = 0.01) -> DataFrame
 
     The estimate is a HyperLogLog++ sketch (``approx_count_distinct``) with
     relative standard deviation ``rsd``; sketches merge map-side, so a user
-    with a huge address set costs one fixed-size sketch per task.
+    with a huge address set costs one fixed-size sketch per task.  Copies are
+    removed by ``event_id`` first: mixing an exact distinct count with the
+    sketch in one aggregate would make Spark keep a sketch per (user, event).
     """
     return (
         logins.where(F.col("user_name").isNotNull())
+        .select("event_id", "user_name", "client_ip")
+        .dropDuplicates(["event_id"])
         .groupBy("user_name")
         .agg(
-            F.count_distinct("event_id").alias("attempts"),
+            F.count(F.lit(1)).alias("attempts"),
             F.approx_count_distinct("client_ip", rsd).alias("approx_addresses"),
         )
         .orderBy("user_name")

@@ -282,10 +282,12 @@ def effective_user_privileges(grants_to_users: DataFrame, grants_to_roles: DataF
         )
         .distinct()
     )
+    # Both sides are distinct, so each joined row is a distinct (grantee, role,
+    # privilege) and a plain count gives the number of distinct carrying roles.
     return (
         held.join(privs, "held_role")
         .groupBy("grantee_name", "privilege", "granted_on", "object_name", "table_catalog", "table_schema")
-        .agg(F.count_distinct("held_role").alias("via_roles"))
+        .agg(F.count(F.lit(1)).alias("via_roles"))
     )
 
 
@@ -468,3 +470,39 @@ FROM grants_to_users g JOIN ({role_graph.ROOT_PRIVILEGE_COUNTS_SQL}) c ON c.role
 WHERE g.deleted_on IS NULL
 GROUP BY g.grantee_name
 """
+
+EFFECTIVE_USER_PRIVILEGES_SQL = f"""
+WITH direct AS (SELECT DISTINCT grantee_name, role AS held_role FROM grants_to_users
+                WHERE deleted_on IS NULL),
+     held AS (SELECT * FROM direct
+              UNION
+              SELECT d.grantee_name, c.descendant FROM direct d
+              JOIN ({role_graph.ROLE_CLOSURE_SQL}) c ON c.ancestor = d.held_role),
+     privs AS (SELECT DISTINCT grantee_name AS held_role, privilege, granted_on, name AS object_name,
+                      table_catalog, table_schema
+               FROM grants_to_roles
+               WHERE deleted_on IS NULL AND granted_on IS NOT NULL AND granted_on <> 'ROLE')
+SELECT h.grantee_name, p.privilege, p.granted_on, p.object_name, p.table_catalog, p.table_schema,
+       count(DISTINCT h.held_role) AS via_roles
+FROM held h JOIN privs p ON p.held_role = h.held_role
+GROUP BY 1, 2, 3, 4, 5, 6
+"""
+
+INHERITED_ADMIN_USERS_SQL = f"""
+SELECT g.grantee_name, bool_or(g.role = 'ACCOUNTADMIN') AS direct,
+       min(CASE WHEN g.role = 'ACCOUNTADMIN' THEN 0 ELSE c.min_depth END) AS min_depth
+FROM grants_to_users g
+LEFT JOIN ({role_graph.ROLE_CLOSURE_SQL}) c ON c.ancestor = g.role AND c.descendant = 'ACCOUNTADMIN'
+WHERE g.deleted_on IS NULL AND (g.role = 'ACCOUNTADMIN' OR c.ancestor IS NOT NULL)
+GROUP BY g.grantee_name
+"""
+
+INHERITED_ADMINS_WITHOUT_MFA_SQL = f"""
+SELECT u.user_id, u.name, a.direct,
+       CAST(date_diff('day', CAST(u.last_success_login AS DATE), CAST({{as_of}} AS DATE)) AS VARCHAR)
+         || ' days ago' AS last_login,
+       CAST(date_diff('day', CAST(u.password_last_set_time AS DATE), CAST({{as_of}} AS DATE)) AS VARCHAR)
+         || ' days ago' AS password_age
+FROM account_users u JOIN ({INHERITED_ADMIN_USERS_SQL}) a ON a.grantee_name = u.name
+WHERE u.deleted_on IS NULL AND u.has_password AND NOT u.ext_authn_duo
+"""

@@ -22,9 +22,11 @@ def failed_statements_by_user(statements: DataFrame) -> DataFrame:
     """Failed statements per exact (user, error code): distinct ids and the latest start."""
     return (
         statements.where(F.col("execution_status") == "FAIL")
+        .select("query_id", "user_name", "error_code", "start_time")
+        .dropDuplicates(["query_id"])
         .groupBy("user_name", "error_code")
         .agg(
-            F.count_distinct("query_id").alias("failed_statements"),
+            F.count(F.lit(1)).alias("failed_statements"),
             F.max("start_time").alias("last_failure"),
         )
         .orderBy(F.desc("failed_statements"), "user_name", "error_code")
@@ -32,11 +34,17 @@ def failed_statements_by_user(statements: DataFrame) -> DataFrame:
 
 
 def statement_fingerprints(statements: DataFrame) -> DataFrame:
-    """Statements grouped by normalised text shape (see :func:`fingerprint`)."""
+    """Statements grouped by normalised text shape (see :func:`fingerprint`).
+
+    Copies are removed by ``query_id`` before the (regular-expression) text
+    normalisation, which then runs once per statement.
+    """
     return (
-        statements.groupBy(fingerprint(F.col("query_text")).alias("fingerprint"))
+        statements.select("query_id", "query_text", "user_name", "start_time")
+        .dropDuplicates(["query_id"])
+        .groupBy(fingerprint(F.col("query_text")).alias("fingerprint"))
         .agg(
-            F.count_distinct("query_id").alias("statements"),
+            F.count(F.lit(1)).alias("statements"),
             F.count_distinct("user_name").alias("users"),
             F.min("start_time").alias("first_seen"),
             F.max("start_time").alias("last_seen"),
@@ -46,11 +54,17 @@ def statement_fingerprints(statements: DataFrame) -> DataFrame:
 
 
 def statements_per_user(statements: DataFrame) -> DataFrame:
-    """Distinct statements per exact user name, NULL excluded."""
+    """Distinct statements per exact user name, NULL excluded.
+
+    Copies are removed by ``query_id`` (a shuffle spread evenly over ids), so
+    the per-user count combines map-side however many statements a user runs.
+    """
     return (
         statements.where(F.col("user_name").isNotNull())
+        .select("query_id", "user_name")
+        .dropDuplicates(["query_id"])
         .groupBy("user_name")
-        .agg(F.count_distinct("query_id").alias("statements"))
+        .agg(F.count(F.lit(1)).alias("statements"))
     )
 
 
@@ -82,9 +96,11 @@ def role_usage_summary(statements: DataFrame, roles: DataFrame) -> DataFrame:
     and whether a live role object of that exact name exists."""
     usage = (
         statements.where(F.col("role_name").isNotNull())
+        .select("query_id", "role_name", "user_name", "start_time", "end_time")
+        .dropDuplicates(["query_id"])
         .groupBy("role_name")
         .agg(
-            F.count_distinct("query_id").alias("statements"),
+            F.count(F.lit(1)).alias("statements"),
             F.count_distinct("user_name").alias("users"),
             F.min("start_time").alias("first_used"),
             F.max("end_time").alias("last_used"),

@@ -61,6 +61,11 @@ CASES = {
     "grantable_privileges": (jobs.grantable_privileges, lp.GRANTABLE_PRIVILEGES_SQL, False),
     "public_role_privileges": (jobs.public_role_privileges, lp.PUBLIC_ROLE_PRIVILEGES_SQL, False),
     "grant_churn_daily": (jobs.grant_churn_daily, lp.GRANT_CHURN_DAILY_SQL, False),
+    "effective_user_privileges": (jobs.effective_user_privileges, lp.EFFECTIVE_USER_PRIVILEGES_SQL, False),
+    "inherited_admin_users": (jobs.inherited_admin_users, lp.INHERITED_ADMIN_USERS_SQL, False),
+    "inherited_admins_without_mfa": (
+        jobs.inherited_admins_without_mfa, lp.INHERITED_ADMINS_WITHOUT_MFA_SQL, True
+    ),
     "privileged_object_changes": (jobs.privileged_object_changes, conf.PRIVILEGED_OBJECT_CHANGES_SQL, False),
     "network_policy_changes": (jobs.network_policy_changes, conf.NETWORK_POLICY_CHANGES_SQL, False),
     "privileged_changes_by_user": (jobs.privileged_changes_by_user, conf.PRIVILEGED_CHANGES_BY_USER_SQL, False),
