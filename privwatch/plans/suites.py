@@ -76,6 +76,14 @@ SUITES: dict[str, dict[str, Report]] = {
 }
 
 
+# Text formats would otherwise cut times to milliseconds (and CSV would drop the header).
+_FULL_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+TEXT_FORMAT_OPTIONS: dict[str, dict[str, str]] = {
+    "json": {"timestampNTZFormat": _FULL_TIME},
+    "csv": {"timestampNTZFormat": _FULL_TIME, "header": "true"},
+}
+
+
 def write_report(
     df: DataFrame,
     dest: str,
@@ -88,9 +96,11 @@ def write_report(
 
     ``dest`` is a folder (any Spark file format) or, with ``table``, ignored in
     favour of a catalog table name written with ``saveAsTable``.  The default
-    mode replaces earlier content, so writing twice leaves one copy.
+    mode replaces earlier content, so writing twice leaves one copy.  Text
+    formats keep microseconds and are read back with the report's own schema.
     """
-    writer = df.write.mode(mode).format(fmt)
+    options = TEXT_FORMAT_OPTIONS.get(fmt, {})
+    writer = df.write.mode(mode).format(fmt).options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     spark = df.sparkSession
@@ -98,7 +108,10 @@ def write_report(
         writer.saveAsTable(table)
         return spark.table(table)
     writer.save(dest)
-    return spark.read.format(fmt).load(dest)
+    reader = spark.read.format(fmt).options(**options)
+    if options:
+        reader = reader.schema(df.schema)
+    return reader.load(dest)
 
 
 def sql_report(t: AuditTables, sql: str, **params) -> DataFrame:
