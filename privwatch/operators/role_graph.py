@@ -25,6 +25,8 @@ accept cycles.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,10 @@ PATH_SEPARATOR = " -> "
 # levels: an acyclic hierarchy that shallow needs no check, and a cycle keeps
 # a walk going, so it is always caught here.
 DEEP_HIERARCHY = 32
+# Edges followed per join by the walks from the roots: runs of up to HOPS
+# edges are joined once up front, so a hierarchy of depth H costs about H/HOPS
+# checkpointed levels instead of H.
+HOPS = 4
 
 
 class RoleCycleError(RuntimeError):
@@ -154,7 +160,25 @@ def role_paths(roles: DataFrame, grants_to_roles: DataFrame) -> DataFrame:
     Repeated edge rows repeat paths; the root alone is a path of level 1.
     """
     roots = materialize(root_roles(roles, grants_to_roles))
-    edges = role_edges(grants_to_roles)
+    edges = role_edges(grants_to_roles).select(
+        F.col("grantee_name").alias("_src"), F.col("name").alias("_dst"), F.array("name").alias("_seq")
+    )
+    # Every run of 1..HOPS edge rows, with the names it passes through, so one
+    # join extends a path by up to HOPS roles.
+    hop = materialize(edges.withColumn("_hops", F.lit(1)))
+    hops = [hop]
+    for _ in range(HOPS - 1):
+        nxt_edge = edges.select(F.col("_src").alias("_via"), F.col("_dst").alias("_to"))
+        hop = materialize(
+            hop.join(nxt_edge, F.col("_dst") == F.col("_via")).select(
+                "_src",
+                F.col("_to").alias("_dst"),
+                F.array_append("_seq", F.col("_to")).alias("_seq"),
+                (F.col("_hops") + 1).alias("_hops"),
+            )
+        )
+        hops.append(hop)
+    jumps = materialize(reduce(DataFrame.unionByName, hops))
     level = materialize(
         roots.select(
             F.col("name").alias("root"),
@@ -164,24 +188,25 @@ def role_paths(roles: DataFrame, grants_to_roles: DataFrame) -> DataFrame:
         )
     )
     levels = [level]
+    depth = 1
     while True:
-        if len(levels) == DEEP_HIERARCHY:
+        if depth >= DEEP_HIERARCHY and depth - HOPS < DEEP_HIERARCHY:
             assert_no_reachable_cycle(roots, distinct_edges(grants_to_roles))
-        e = edges.select(F.col("grantee_name").alias("_src"), F.col("name").alias("_dst"))
-        nxt = level.join(e, level["name"] == e["_src"]).select(
-            "root",
-            F.col("_dst").alias("name"),
-            (F.col("level") + 1).alias("level"),
-            F.array_append("steps", F.col("_dst")).alias("steps"),
+        nxt = materialize(
+            level.join(jumps, level["name"] == jumps["_src"]).select(
+                "root",
+                F.col("_dst").alias("name"),
+                (F.col("level") + F.col("_hops")).alias("level"),
+                F.concat("steps", "_seq").alias("steps"),
+                "_hops",
+            )
         )
-        nxt = materialize(nxt)
-        if is_empty(nxt):
+        levels.append(nxt.drop("_hops"))
+        level = nxt.where(F.col("_hops") == HOPS).drop("_hops")
+        depth += HOPS
+        if is_empty(level):
             break
-        levels.append(nxt)
-        level = nxt
-    paths = levels[0]
-    for lv in levels[1:]:
-        paths = paths.unionByName(lv)
+    paths = reduce(DataFrame.unionByName, levels)
     return paths.select(
         "root",
         "name",
@@ -246,28 +271,39 @@ def path_counts(roots: DataFrame, grants_to_roles: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).cast(COUNT).alias("_mult"))
     )
     mult = materialize(mult)
-    level = materialize(
-        roots.select(
-            F.col("name").alias("root"), "name", F.lit(1).cast(COUNT).alias("n_paths")
+    # Hops of 1..HOPS edges with their path counts, so one join advances the
+    # walk by up to HOPS levels.
+    hop = mult.select("_src", "_dst", "_mult", F.lit(1).alias("_hops"))
+    hops = [hop]
+    for _ in range(HOPS - 1):
+        hop = materialize(
+            hop.join(mult.select(F.col("_src").alias("_via"), F.col("_dst").alias("_to"), F.col("_mult").alias("_m")),
+                     F.col("_dst") == F.col("_via"))
+            .groupBy("_src", F.col("_to").alias("_dst"), "_hops")
+            .agg(F.sum(F.col("_mult") * F.col("_m")).cast(COUNT).alias("_mult"))
+            .select("_src", "_dst", "_mult", (F.col("_hops") + 1).alias("_hops"))
         )
+        hops.append(hop)
+    jumps = materialize(reduce(DataFrame.unionByName, hops))
+    level = materialize(
+        roots.select(F.col("name").alias("root"), "name", F.lit(1).cast(COUNT).alias("n_paths"))
     )
-    levels = [level]
+    reached = [level]
+    depth = 1
     while True:
-        if len(levels) == DEEP_HIERARCHY:
+        if depth >= DEEP_HIERARCHY and depth - HOPS < DEEP_HIERARCHY:
             assert_no_reachable_cycle(roots, distinct_edges(grants_to_roles))
-        nxt = (
-            level.join(mult, level["name"] == mult["_src"])
-            .groupBy("root", F.col("_dst").alias("name"))
+        nxt = materialize(
+            level.join(jumps, level["name"] == jumps["_src"])
+            .groupBy("root", F.col("_dst").alias("name"), "_hops")
             .agg(F.sum(F.col("n_paths") * F.col("_mult")).cast(COUNT).alias("n_paths"))
         )
-        nxt = materialize(nxt)
-        if is_empty(nxt):
+        reached.append(nxt.select("root", "name", "n_paths"))
+        level = nxt.where(F.col("_hops") == HOPS).select("root", "name", "n_paths")
+        depth += HOPS
+        if is_empty(level):
             break
-        levels.append(nxt)
-        level = nxt
-    allp = levels[0]
-    for lv in levels[1:]:
-        allp = allp.unionByName(lv)
+    allp = reduce(DataFrame.unionByName, reached)
     return allp.groupBy("root", "name").agg(F.sum("n_paths").cast(COUNT).alias("n_paths"))
 
 
