@@ -85,26 +85,63 @@ def role_hierarchy(roles: DataFrame, grants_to_roles: DataFrame) -> DataFrame:
     return role_edges(grants_to_roles).unionByName(tops)
 
 
-def reachable_roles(starts: DataFrame, dedges: DataFrame) -> DataFrame:
-    """Distinct names reachable from the ``name`` column of ``starts`` (the starts included).
+def hop_table(dedges: DataFrame, hops: int = HOPS) -> DataFrame:
+    """(src, dst, hops): pairs joined by a path of at most ``hops`` edges, with the fewest edges.
 
-    Breadth-first with a visited set, so it ends on cyclic graphs too; the
-    number of levels is the largest shortest distance from a start.
+    Built once per walk with ``hops - 1`` joins; the breadth-first searches
+    below then advance up to ``hops`` levels per join.
     """
-    seen = materialize(starts.select("name").distinct())
-    frontier = seen
-    while True:
-        nxt = (
-            frontier.join(dedges, frontier["name"] == dedges["src"])
-            .select(F.col("dst").alias("name"))
+    step = dedges.select(F.col("src").alias("_via"), F.col("dst").alias("_to"))
+    layer = materialize(dedges.select("src", "dst", F.lit(1).cast("long").alias("hops")))
+    layers = [layer]
+    for d in range(2, hops + 1):
+        known = reduce(DataFrame.unionByName, layers).select("src", "dst")
+        layer = materialize(
+            layer.join(step, F.col("dst") == F.col("_via"))
+            .select("src", F.col("_to").alias("dst"))
             .distinct()
-            .join(seen, "name", "left_anti")
+            .join(known, ["src", "dst"], "left_anti")
+            .withColumn("hops", F.lit(d).cast("long"))
         )
-        nxt = materialize(nxt)
-        if is_empty(nxt):
+        layers.append(layer)
+    return materialize(reduce(DataFrame.unionByName, layers))
+
+
+def _search(
+    frontier: DataFrame, depth: int, jumps: DataFrame, keys: list[str], node: str, seen: list[DataFrame]
+) -> list[DataFrame]:
+    """Breadth-first search in strides of ``HOPS`` levels.
+
+    ``frontier`` holds (``keys``, ``node``, ``depth``) at the one exact
+    distance ``depth`` from each search's start; ``seen`` the rows already found.  Each stride
+    joins the frontier with the hop table: the shortest route to anything at
+    most ``HOPS`` levels further passes through the frontier, so the minimum
+    over it is the true distance of every row not seen before.  The search
+    ends when no row lies exactly ``HOPS`` levels beyond the frontier.
+    """
+    while True:
+        found = (
+            frontier.join(jumps, frontier[node] == jumps["src"])
+            .groupBy(*keys, F.col("dst").alias(node))
+            .agg(F.min(F.col("depth") + F.col("hops")).alias("depth"))
+        )
+        known = reduce(DataFrame.unionByName, seen).select(*keys, node)
+        new = materialize(found.join(known, [*keys, node], "left_anti"))
+        seen.append(new)
+        depth += HOPS
+        frontier = new.where(F.col("depth") == depth)
+        if is_empty(frontier):
             return seen
-        seen = materialize(seen.unionByName(nxt))
-        frontier = nxt
+
+
+def reachable_roles(starts: DataFrame, dedges: DataFrame) -> DataFrame:
+    """Distinct names reachable from the ``name`` column of ``starts`` (the starts included).
+
+    Ends on cyclic graphs too, since rows already seen are never followed again.
+    """
+    begin = materialize(starts.select("name").distinct().withColumn("depth", F.lit(0).cast("long")))
+    seen = _search(begin, 0, hop_table(dedges), [], "name", [begin])
+    return reduce(DataFrame.unionByName, seen).select("name")
 
 
 def cycle_core(dedges: DataFrame) -> DataFrame:
@@ -336,34 +373,20 @@ def root_privilege_counts(roles: DataFrame, grants_to_roles: DataFrame) -> DataF
 def role_closure(grants_to_roles: DataFrame) -> DataFrame:
     """Every (ancestor, descendant) pair joined by live edges, with the fewest edges between.
 
-    Semi-naive evaluation: each level extends only the pairs first found at
-    the previous level, and drops pairs already known, so cycles end the loop
-    like anything else.  A role on a cycle reaches itself.
+    The hop table already holds every pair up to ``HOPS`` edges apart; a
+    strided breadth-first search (see :func:`_search`) extends it, dropping
+    pairs already known, so cycles end the search like anything else.  A
+    role on a cycle reaches itself.
     """
-    dedges = materialize(distinct_edges(grants_to_roles))
-    known = materialize(
-        dedges.select(
-            F.col("src").alias("ancestor"),
-            F.col("dst").alias("descendant"),
-            F.lit(1).cast("long").alias("min_depth"),
-        )
+    jumps = hop_table(materialize(distinct_edges(grants_to_roles)))
+    first = jumps.select(
+        F.col("src").alias("ancestor"), F.col("dst").alias("descendant"), F.col("hops").alias("depth")
+    )
+    frontier = first.where(F.col("depth") == HOPS)
+    seen = [first] if is_empty(frontier) else _search(frontier, HOPS, jumps, ["ancestor"], "descendant", [first])
+    return reduce(DataFrame.unionByName, seen).select(
+        "ancestor", "descendant", F.col("depth").alias("min_depth")
     )
-    frontier = known
-    depth = 1
-    while True:
-        depth += 1
-        nxt = (
-            frontier.join(dedges, frontier["descendant"] == dedges["src"])
-            .select("ancestor", F.col("dst").alias("descendant"))
-            .distinct()
-            .join(known, ["ancestor", "descendant"], "left_anti")
-            .withColumn("min_depth", F.lit(depth).cast("long"))
-        )
-        nxt = materialize(nxt)
-        if is_empty(nxt):
-            return known
-        known = materialize(known.unionByName(nxt))
-        frontier = nxt
 
 
 def role_cycles(grants_to_roles: DataFrame) -> DataFrame:
@@ -400,34 +423,20 @@ def unreachable_roles(roles: DataFrame, grants_to_roles: DataFrame) -> DataFrame
 
 
 def ancestors_of(target: str, grants_to_roles: DataFrame) -> DataFrame:
-    """Roles from which ``target`` is reachable by live edges, with the fewest edges.
+    """Roles from which ``target`` is reachable by live edges, with the fewest edges (``role``, ``depth``).
 
-    A breadth-first walk backwards from the one target, with a visited set:
+    A breadth-first search backwards from the one target over reversed edges:
     far cheaper than the full closure when only one role matters.
     """
-    dedges = materialize(distinct_edges(grants_to_roles))
-    seen = materialize(
-        dedges.where(F.col("dst") == target)
-        .select(F.col("src").alias("role"))
-        .distinct()
-        .withColumn("depth", F.lit(1).cast("long"))
+    reversed_edges = distinct_edges(grants_to_roles).select(
+        F.col("dst").alias("src"), F.col("src").alias("dst")
     )
-    frontier = seen
-    depth = 1
-    while True:
-        depth += 1
-        nxt = (
-            frontier.join(dedges, frontier["role"] == dedges["dst"])
-            .select(F.col("src").alias("role"))
-            .distinct()
-            .join(seen, "role", "left_anti")
-            .withColumn("depth", F.lit(depth).cast("long"))
-        )
-        nxt = materialize(nxt)
-        if is_empty(nxt):
-            return seen
-        seen = materialize(seen.unionByName(nxt))
-        frontier = nxt
+    jumps = hop_table(materialize(reversed_edges))
+    begin = materialize(
+        grants_to_roles.sparkSession.createDataFrame([(target, 0)], "role string, depth long")
+    )
+    seen = _search(begin, 0, jumps, [], "role", [begin])
+    return reduce(DataFrame.unionByName, seen[1:]).select("role", "depth")
 
 
 # Reference SQL (DuckDB dialect) for the parts that need no recursion.
