@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -130,6 +132,37 @@ def _row_count(df: DataFrame, report: str) -> DataFrame:
     )
 
 
+def _write_reports(
+    t: AuditTables,
+    planned: list[tuple[str, str]],
+    dest: str,
+    when: _dt.datetime,
+    fmt: str,
+    shared: dict,
+    parallelism: int,
+) -> DataFrame:
+    """Write each (suite, report) under ``dest`` and return (suite, report, row_count).
+
+    Reports are independent Spark jobs, so up to ``parallelism`` of them are
+    submitted at once from separate threads; Spark interleaves their tasks,
+    which keeps the cluster busy while small reports finish.  Results shared
+    between reports (the root privilege totals) are computed before any
+    report starts.
+    """
+    if any(suite == "least_privilege" for suite, _ in planned):
+        _root_counts(t, shared)
+    base = dest.rstrip("/")
+
+    def write(item: tuple[str, str]) -> DataFrame:
+        suite, report = item
+        written = write_report(SUITES[suite][report](t, when, shared), f"{base}/{report}", fmt)
+        return _row_count(written, report).select(F.lit(suite).alias("suite"), "report", "row_count")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        counts = list(pool.map(write, planned))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def run_suite(
     t: AuditTables,
     suite: str,
@@ -137,6 +170,7 @@ def run_suite(
     as_of: _dt.datetime | str | None = None,
     fmt: str = "parquet",
     shared: dict | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Run one report group, write every report under ``dest``, return row counts.
 
@@ -145,19 +179,17 @@ def run_suite(
     written; it is a lazy DataFrame over the written folders.
     """
     when = resolve_as_of(as_of)
-    shared = {} if shared is None else shared
-    counts = []
-    for report, build in SUITES[suite].items():
-        written = write_report(build(t, when, shared), f"{dest.rstrip('/')}/{report}", fmt)
-        counts.append(_row_count(written, report))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    planned = [(suite, report) for report in SUITES[suite]]
+    out = _write_reports(t, planned, dest, when, fmt, {} if shared is None else shared, parallelism)
+    return out.select("report", "row_count")
 
 
 def full_audit_run(
-    t: AuditTables, dest: str, as_of: _dt.datetime | str | None = None, fmt: str = "parquet"
+    t: AuditTables,
+    dest: str,
+    as_of: _dt.datetime | str | None = None,
+    fmt: str = "parquet",
+    parallelism: int = 4,
 ) -> DataFrame:
     """All five suites with one reference time; every report written under ``dest``.
 
@@ -166,15 +198,8 @@ def full_audit_run(
     ``as_of`` ends with the same written results.
     """
     when = resolve_as_of(as_of)
-    shared: dict = {}
-    parts = [
-        run_suite(t, suite, dest, when, fmt, shared).select(F.lit(suite).alias("suite"), "report", "row_count")
-        for suite in SUITES
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    planned = [(suite, report) for suite, reports in SUITES.items() for report in reports]
+    return _write_reports(t, planned, dest, when, fmt, {}, parallelism)
 
 
 def _suite_counts_sql(reports: dict[str, str], suite: str | None = None) -> str:

@@ -48,21 +48,28 @@ def append_new_by_key(
 ) -> list:
     """Append the rows of ``batch`` whose ``key`` is not yet in ``target``.
 
-    Rows within the batch are deduplicated on the key first.  Copies of a row
-    always fall in the same ``partition_col`` value, so only the partitions
-    present in the batch are read back (the distinct partition values of one
-    micro-batch, a calendar span, are the only thing the driver sees).
+    Rows within the batch are deduplicated on the key first and kept in
+    memory for the few passes of this batch (a lost block is recomputed from
+    the batch's source files).  Copies of a row always fall in the same
+    ``partition_col`` value, so only the partitions present in the batch are
+    read back; their distinct values (a calendar span) are the only thing the
+    driver sees.
     """
     spark = batch.sparkSession
-    rows = batch.dropDuplicates(key).withColumn(partition_col, partition_expr)
-    rows = materialize(rows)
-    days = [r[0] for r in rows.select(partition_col).distinct().collect()]
-    if not days:
+    rows = batch.dropDuplicates(key).withColumn(partition_col, partition_expr).persist()
+    try:
+        days = [r[0] for r in rows.select(partition_col).distinct().collect()]
+        if not days:
+            return days
+        existing = read_or_empty(spark, target, rows.schema, fmt).where(F.col(partition_col).isin(days))
+        fresh = rows.join(existing.select(*key, partition_col), [*key, partition_col], "left_anti")
+        # Range-partitioning on (day, key) keeps each day in few files while a
+        # day holding most of the batch is still split across tasks.
+        fresh = fresh.repartitionByRange(spark.sparkContext.defaultParallelism, partition_col, *key)
+        fresh.write.mode("append").format(fmt).partitionBy(partition_col).save(target)
         return days
-    existing = read_or_empty(spark, target, rows.schema, fmt).where(F.col(partition_col).isin(days))
-    fresh = rows.join(existing.select(*key, partition_col), [*key, partition_col], "left_anti")
-    fresh.write.mode("append").format(fmt).partitionBy(partition_col).save(target)
-    return days
+    finally:
+        rows.unpersist()
 
 
 def append_and_roll_up(
