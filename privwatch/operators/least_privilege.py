@@ -342,37 +342,45 @@ def inherited_admins_without_mfa(
     )
 
 
-def user_role_clusters(grants_to_users: DataFrame, min_users: int = 2) -> DataFrame:
-    """Users grouped by identical sets of live directly granted roles.
+def user_role_sets(grants_to_users: DataFrame) -> DataFrame:
+    """Per grantee: the sorted set of live directly granted roles and its cluster id.
 
-    Each cluster of at least ``min_users`` users sharing one role set is a
-    candidate for a single consolidated role.  A user's role set is a sorted
-    ``collect_set`` (bounded by the number of roles); clusters are found with
-    one group-by on the set, so no pair of users is ever compared.
+    The set is bounded by the number of distinct roles a grantee holds (its
+    ``collect_set`` combines map-side); the id is the first 16 hex digits of
+    the SHA-256 of the sorted names joined by U+0001.
     """
-    sets = (
+    return (
         _live(grants_to_users)
         .groupBy("grantee_name")
         .agg(F.array_sort(F.collect_set("role")).alias("roles"))
+        .withColumn("cluster_id", F.sha2(F.array_join("roles", "\u0001"), 256).substr(1, 16))
     )
+
+
+def user_role_clusters(grants_to_users: DataFrame, min_users: int = 2) -> DataFrame:
+    """Groups of grantees holding exactly the same set of live directly granted roles.
+
+    Each group of at least ``min_users`` grantees is a candidate for one
+    consolidated role.  Grantees are grouped by the id of their role set, so
+    no two grantees are ever compared and no group's members are gathered in
+    one place (:func:`user_role_cluster_members` lists them as rows).
+    """
     return (
-        sets.groupBy("roles")
-        .agg(
-            F.count(F.lit(1)).alias("users"),
-            F.array_sort(F.collect_list("grantee_name")).alias("members"),
-        )
+        user_role_sets(grants_to_users)
+        .groupBy("cluster_id")
+        .agg(F.count(F.lit(1)).alias("users"), F.first("roles").alias("roles"))
         .where(F.col("users") >= min_users)
-        .select(
-            F.sha2(F.array_join("roles", "\u0001"), 256).substr(1, 16).alias("cluster_id"),
-            F.size("roles").alias("num_of_roles"),
-            "roles",
-            "users",
-            "members",
-        )
+        .select("cluster_id", F.size("roles").alias("num_of_roles"), "roles", "users")
         .orderBy(F.desc("users"), F.desc("num_of_roles"), "cluster_id")
     )
 
 
+def user_role_cluster_members(grants_to_users: DataFrame, min_users: int = 2) -> DataFrame:
+    """(grantee_name, cluster_id) for every grantee in a :func:`user_role_clusters` group."""
+    clusters = user_role_clusters(grants_to_users, min_users).select("cluster_id")
+    return user_role_sets(grants_to_users).join(clusters, "cluster_id").select("grantee_name", "cluster_id")
+
+
 # Reference SQL (DuckDB dialect).  {as_of} is a TIMESTAMP literal.
 GRANTS_TO_PUBLIC_SQL = """
 SELECT user_name, role_name, query_text, end_time FROM query_history
@@ -506,3 +514,12 @@ SELECT u.user_id, u.name, a.direct,
 FROM account_users u JOIN ({INHERITED_ADMIN_USERS_SQL}) a ON a.grantee_name = u.name
 WHERE u.deleted_on IS NULL AND u.has_password AND NOT u.ext_authn_duo
 """
+
+USER_ROLE_CLUSTERS_SQL = """
+WITH sets AS (
+  SELECT grantee_name, list_sort(list(DISTINCT role) FILTER (WHERE role IS NOT NULL)) AS roles
+  FROM grants_to_users WHERE deleted_on IS NULL GROUP BY grantee_name)
+SELECT substr(sha256(array_to_string(roles, chr(1))), 1, 16) AS cluster_id,
+       len(roles) AS num_of_roles, roles, count(*) AS users
+FROM sets GROUP BY roles HAVING count(*) >= 2
+"""

@@ -498,6 +498,11 @@ WITH RECURSIVE e AS (
 SELECT ancestor, descendant, min(depth) AS min_depth FROM c GROUP BY 1, 2
 """
 
+ROLE_CYCLES_SQL = f"""
+SELECT ancestor AS name, min_depth AS cycle_length FROM ({ROLE_CLOSURE_SQL})
+WHERE ancestor = descendant
+"""
+
 UNREACHABLE_ROLES_SQL = f"""
 WITH RECURSIVE reach(name) AS (
   SELECT name FROM ({ROOT_ROLES_SQL})

@@ -291,3 +291,53 @@ def query_type_inference(statements: DataFrame, model: DataFrame | None = None)
         .alias("basis"),
         "query_text",
     ).orderBy("query_id")
+
+# The fingerprint in DuckDB's regular expressions, which lack look-behind: a
+# digit run is matched with its neighbours, and a second pass catches runs
+# whose neighbour the first pass consumed.
+_DIGITS = r"'(^|[^\p{L}0-9_$])[0-9]+($|[^\p{L}0-9_$])', '\1?\2', 'g'"
+_FINGERPRINT = (
+    "trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace("
+    "lower(query_text), '''[^'']*''', '?', 'g'), "
+    f"{_DIGITS}), {_DIGITS}), "
+    r"'[ \t\n\r]+', ' ', 'g'))"
+)
+
+STATEMENT_FINGERPRINTS_SQL = f"""
+SELECT {_FINGERPRINT} AS fingerprint, count(DISTINCT query_id) AS statements,
+       count(DISTINCT user_name) AS users, min(start_time) AS first_seen, max(start_time) AS last_seen
+FROM query_history GROUP BY 1
+"""
+
+_WORDS = (
+    "trim(regexp_replace(regexp_replace(regexp_replace(lower(query_text), "
+    r"'/\*.*?\*/', ' ', 'gs'), '--[^\n]*', ' ', 'g'), '\s+', ' ', 'g'))"
+)
+
+QUERY_TYPE_INFERENCE_SQL = f"""
+WITH typed AS (SELECT DISTINCT query_id, query_text, query_type FROM query_history
+               WHERE query_type IS NOT NULL AND query_type <> 'UNKNOWN'),
+     keyed AS (SELECT query_type, 2 AS key_words,
+                      nullif(regexp_extract({_WORDS}, '^([a-z_]+ [a-z_]+)', 1), '') AS key FROM typed
+               UNION ALL
+               SELECT query_type, 1, nullif(regexp_extract({_WORDS}, '^([a-z_]+)', 1), '') FROM typed),
+     counts AS (SELECT key_words, key, query_type, count(*) AS n FROM keyed
+                WHERE key IS NOT NULL GROUP BY 1, 2, 3),
+     model AS (SELECT key_words, key, query_type,
+                      round(n / sum(n) OVER (PARTITION BY key_words, key), 4) AS confidence
+               FROM counts
+               QUALIFY row_number() OVER (PARTITION BY key_words, key ORDER BY n DESC, query_type) = 1),
+     untyped AS (SELECT DISTINCT query_id, query_type AS recorded_type, query_text,
+                        nullif(regexp_extract({_WORDS}, '^([a-z_]+)', 1), '') AS k1,
+                        nullif(regexp_extract({_WORDS}, '^([a-z_]+ [a-z_]+)', 1), '') AS k2
+                 FROM query_history WHERE query_type IS NULL OR query_type = 'UNKNOWN')
+SELECT u.query_id, u.recorded_type,
+       coalesce(m2.query_type, m1.query_type, 'UNKNOWN') AS inferred_type,
+       coalesce(m2.confidence, m1.confidence, 0.0) AS confidence,
+       CASE WHEN m2.query_type IS NOT NULL THEN 'first_two_words'
+            WHEN m1.query_type IS NOT NULL THEN 'first_word' ELSE 'none' END AS basis,
+       u.query_text
+FROM untyped u
+LEFT JOIN model m2 ON m2.key_words = 2 AND m2.key = u.k2
+LEFT JOIN model m1 ON m1.key_words = 1 AND m1.key = u.k1
+"""

@@ -418,6 +418,8 @@ SELECT query_type, execution_status,
 FROM {query_history}
 GROUP BY query_type, execution_status
 """
+# The same report over tables registered under their own names.
+STATEMENT_OUTCOMES_REFERENCE_SQL = STATEMENT_OUTCOMES_SQL.format(query_history="query_history")
 
 
 def sql_report(

@@ -252,3 +252,13 @@ def load_audit_tables(t: AuditTables) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# Reference SQL (DuckDB dialect): the typed scans and the per-table row counts.
+SCAN_SQL: dict[str, str] = {
+    table: f"SELECT {', '.join(cols)} FROM {table}" for table, cols in SCAN_COLUMNS.items()
+}
+
+LOAD_AUDIT_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in TABLE_NAMES
+)

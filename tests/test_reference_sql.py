@@ -17,6 +17,7 @@ from privwatch.operators import (
     statements as stm,
 )
 from privwatch.plans import jobs
+from privwatch.sources import tables
 
 # (job, reference SQL, whether the job takes as_of)
 CASES = {
@@ -72,6 +73,19 @@ CASES = {
     "failed_statements_by_user": (jobs.failed_statements_by_user, stm.FAILED_STATEMENTS_BY_USER_SQL, False),
     "top_statement_users": (jobs.top_statement_users, stm.TOP_STATEMENT_USERS_SQL, False),
     "role_usage_summary": (jobs.role_usage_summary, stm.ROLE_USAGE_SUMMARY_SQL, False),
+    "statement_fingerprints": (jobs.statement_fingerprints, stm.STATEMENT_FINGERPRINTS_SQL, False),
+    "query_type_inference": (jobs.query_type_inference, stm.QUERY_TYPE_INFERENCE_SQL, False),
+    "user_role_clusters": (jobs.user_role_clusters, lp.USER_ROLE_CLUSTERS_SQL, False),
+    "role_cycles": (jobs.role_cycles, rg.ROLE_CYCLES_SQL, False),
+    "load_audit_tables": (jobs.load_audit_tables, tables.LOAD_AUDIT_TABLES_SQL, False),
+    "scan_login_history": (jobs.scan_login_history, tables.SCAN_SQL["login_history"], False),
+    "scan_query_history": (jobs.scan_query_history, tables.SCAN_SQL["query_history"], False),
+    "scan_users": (jobs.scan_users, tables.SCAN_SQL["account_users"], False),
+    "scan_roles": (jobs.scan_roles, tables.SCAN_SQL["account_roles"], False),
+    "scan_grants_to_users": (jobs.scan_grants_to_users, tables.SCAN_SQL["grants_to_users"], False),
+    "scan_grants_to_roles": (jobs.scan_grants_to_roles, tables.SCAN_SQL["grants_to_roles"], False),
+    "scan_schemata": (jobs.scan_schemata, tables.SCAN_SQL["schemata"], False),
+    "sql_report": (jobs.sql_report, jobs.STATEMENT_OUTCOMES_REFERENCE_SQL, False),
 }
 
 
