@@ -162,3 +162,40 @@ def test_login_anomaly_scores_flag_a_sudden_spike(spark):
     assert got[0]["worst_day"] == dt.date(2025, 3, 8)
     assert got[0]["failures"] == 30
     assert {r["user_name"] for r in got} == {"steady", "spiky", "other"}
+
+
+def test_login_anomaly_scores_match_plain_pandas(spark, odd):
+    import pandas as pd
+
+    got = {r["user_name"]: r for r in auth.login_anomaly_scores(spark.read.parquet(f"{odd}/login_history.parquet")).collect()}
+    raw = pd.read_parquet(f"{odd}/login_history.parquet")
+    ev = raw[raw.user_name.notna()].drop_duplicates("event_id").copy()
+    ev["day"] = ev.event_timestamp.dt.date
+    first_day = ev.groupby(["user_name", "client_ip"]).day.min().rename("first_day").reset_index()
+    first_active = ev.groupby("user_name").day.min().rename("first_active")
+    first_day = first_day.join(first_active, on="user_name")
+    new = first_day[first_day.first_day > first_day.first_active].groupby(["user_name", "first_day"]).size()
+    hour = ev.event_timestamp.dt.hour
+    ev["night"] = (hour >= 0) & (hour < 6)
+    ev["fail"] = ev.is_success == "NO"
+    daily = ev.groupby(["user_name", "day"]).agg(
+        attempts=("event_id", "size"), failures=("fail", "sum"),
+        addresses=("client_ip", "nunique"), night_attempts=("night", "sum"),
+    )
+    daily["new_addresses"] = [new.get((u, d), 0) for u, d in daily.index]
+    daily = daily.reset_index()
+    feats = ["attempts", "failures", "addresses", "new_addresses", "night_attempts"]
+
+    def zscores(frame, by):
+        g = frame.groupby(by)[feats]
+        mean, sd = g.transform("mean"), g.transform(lambda s: s.std(ddof=0))
+        z = (frame[feats] - mean) / sd.where(sd > 0)
+        return z.fillna(0.0).max(axis=1)
+
+    daily["days"] = daily.groupby("user_name").day.transform("size")
+    own = zscores(daily, "user_name").where(daily.days >= 3, 0.0)
+    daily["score"] = pd.concat([own, zscores(daily, "day")], axis=1).max(axis=1)
+    want = daily.groupby("user_name").score.max()
+    assert set(got) == set(want.index)
+    for user, score in want.items():
+        assert abs(got[user]["anomaly_score"] - score) < 1e-3, user
