@@ -106,13 +106,12 @@ def unmanaged_schema_grants(
 def user_role_ratio(users: DataFrame, roles: DataFrame) -> DataFrame:
     """One row: user rows per role row (dropped ones included), rounded half up to 0.1.
 
-    NULL when there are no role rows.  Two one-row counts are combined by a
-    cross join of one row with one row.
+    NULL when there are no role rows.  The role count is a scalar subquery,
+    evaluated once and used as a constant in the one-row user count.
     """
-    u = users.agg(F.count(F.lit(1)).alias("_u"))
-    r = roles.agg(F.count(F.lit(1)).alias("_r"))
-    return u.crossJoin(F.broadcast(r)).select(
-        rounded_ratio(F.col("_u"), F.col("_r"), 1).alias("user_role_ratio")
+    role_rows = roles.agg(F.count(F.lit(1))).scalar()
+    return users.agg(F.count(F.lit(1)).alias("_u")).select(
+        rounded_ratio(F.col("_u"), role_rows, 1).alias("user_role_ratio")
     )
 
 
@@ -131,22 +130,22 @@ def least_used_role_grants(
 
     Usage is aggregated per (user, role) before the left join.  An unused
     grant, or one whose statements never ended, gets the log's earliest start
-    time as ``last_used`` (only ``times_used = 0`` marks it unused).  ``age``
+    time (a scalar subquery, computed once) as ``last_used``; only
+    ``times_used = 0`` marks it unused.  ``age``
     sorts as text, so ``'9 days ago'`` precedes ``'10 days ago'`` descending.
     """
     usage = statements.groupBy(
         F.col("user_name").alias("grantee_name"), F.col("role_name").alias("role")
     ).agg(F.max("end_time").alias("_last"), F.count(F.lit(1)).alias("_times"))
-    earliest = statements.agg(F.min("start_time").alias("_earliest"))
+    earliest = statements.agg(F.min("start_time")).scalar()
     return (
         _live(grants_to_users)
         .select("grantee_name", "role", "created_on")
         .join(usage, ["grantee_name", "role"], "left")
-        .crossJoin(F.broadcast(earliest))
         .select(
             "grantee_name",
             "role",
-            F.coalesce("_last", "_earliest").alias("last_used"),
+            F.coalesce(F.col("_last"), earliest).alias("last_used"),
             F.coalesce("_times", F.lit(0)).cast("long").alias("times_used"),
             ago("created_on", as_of).alias("age"),
         )
