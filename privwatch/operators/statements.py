@@ -16,6 +16,25 @@ from pyspark.sql import functions as F
 
 from privwatch.functions.text import fingerprint
 from privwatch.operators.configuration import is_network_policy_change, is_privileged_object_change
+from privwatch.operators.identity import SCIM_TOKEN_PATTERN
+
+
+def flagged_statements(statements: DataFrame) -> DataFrame:
+    """Statements that any text-matching report could select: a small superset.
+
+    Successful grants, successful provisioning-token calls, sensitive object
+    changes and network-policy changes.  Every text-matching report applies
+    its own exact filter again, so running it on this subset gives the same
+    rows as on the whole log; a run of several such reports scans the large
+    text column once and works on a few percent of the rows afterwards.
+    """
+    success = F.col("execution_status") == "SUCCESS"
+    return statements.where(
+        (success & (F.col("query_type") == "GRANT"))
+        | (success & F.col("query_text").ilike(SCIM_TOKEN_PATTERN))
+        | is_privileged_object_change()
+        | is_network_policy_change()
+    )
 
 
 def failed_statements_by_user(statements: DataFrame) -> DataFrame:

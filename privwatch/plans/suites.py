@@ -29,6 +29,7 @@ from privwatch.operators import (
     least_privilege as lp,
     privileged as priv,
     role_graph as rg,
+    statements as stm,
 )
 from privwatch.runtime import materialize
 from privwatch.sources.tables import AuditTables
@@ -36,12 +37,24 @@ from privwatch.sources.tables import AuditTables
 Report = Callable[[AuditTables, _dt.datetime, dict], DataFrame]
 
 
+def _text_rows(t: AuditTables, shared: dict) -> DataFrame:
+    """The statement rows the text-matching reports read: the flagged subset when
+    the run materialised it, else the whole log."""
+    return shared.get("flagged_statements", t.query_history)
+
+
 def _root_counts(t: AuditTables, shared: dict) -> DataFrame:
     if "root_counts" not in shared:
         shared["root_counts"] = materialize(rg.root_privilege_counts(t.account_roles, t.grants_to_roles))
     return shared["root_counts"]
 
 
+# Reports that select statements by their text (see flagged_statements).
+TEXT_REPORTS = frozenset({
+    "admin_grants", "scim_token_lifecycle", "grants_to_public",
+    "privileged_object_changes", "network_policy_changes", "privileged_changes_by_user",
+})
+
 # Reports of each suite, in page order.  Each takes the tables, the run's
 # reference time and a dict of results shared within the run.
 SUITES: dict[str, dict[str, Report]] = {
@@ -52,28 +65,28 @@ SUITES: dict[str, dict[str, Report]] = {
         "login_failures_by_user": lambda t, a, s: auth.login_failures_by_user(t.login_history),
     },
     "privileged_access": {
-        "admin_grants": lambda t, a, s: priv.admin_grants(t.query_history),
+        "admin_grants": lambda t, a, s: priv.admin_grants(_text_rows(t, s)),
         "admins_without_mfa": lambda t, a, s: priv.admins_without_mfa(t.account_users, t.grants_to_users, a),
         "admin_default_roles": lambda t, a, s: priv.admin_default_roles(t.account_users, t.grants_to_users),
     },
     "identity": {
         "oldest_passwords": lambda t, a, s: ident.oldest_passwords(t.account_users, a),
         "stale_users": lambda t, a, s: ident.stale_users(t.account_users, a),
-        "scim_token_lifecycle": lambda t, a, s: ident.scim_token_lifecycle(t.query_history, a),
+        "scim_token_lifecycle": lambda t, a, s: ident.scim_token_lifecycle(_text_rows(t, s), a),
     },
     "least_privilege": {
         "user_privilege_totals": lambda t, a, s: lp.user_privilege_totals(t.grants_to_users, _root_counts(t, s)),
         "bloated_roles": lambda t, a, s: lp.bloated_roles(_root_counts(t, s)),
-        "grants_to_public": lambda t, a, s: lp.grants_to_public(t.query_history),
+        "grants_to_public": lambda t, a, s: lp.grants_to_public(_text_rows(t, s)),
         "unmanaged_schema_grants": lambda t, a, s: lp.unmanaged_schema_grants(t.grants_to_roles, t.schemata),
         "user_role_ratio": lambda t, a, s: lp.user_role_ratio(t.account_users, t.account_roles),
         "avg_role_grants_per_user": lambda t, a, s: lp.avg_role_grants_per_user(t.grants_to_users),
         "least_used_role_grants": lambda t, a, s: lp.least_used_role_grants(t.grants_to_users, t.query_history, a),
     },
     "configuration": {
-        "privileged_object_changes": lambda t, a, s: conf.privileged_object_changes(t.query_history),
-        "network_policy_changes": lambda t, a, s: conf.network_policy_changes(t.query_history),
-        "privileged_changes_by_user": lambda t, a, s: conf.privileged_changes_by_user(t.query_history),
+        "privileged_object_changes": lambda t, a, s: conf.privileged_object_changes(_text_rows(t, s)),
+        "network_policy_changes": lambda t, a, s: conf.network_policy_changes(_text_rows(t, s)),
+        "privileged_changes_by_user": lambda t, a, s: conf.privileged_changes_by_user(_text_rows(t, s)),
     },
 }
 
@@ -146,11 +159,14 @@ def _write_reports(
     Reports are independent Spark jobs, so up to ``parallelism`` of them are
     submitted at once from separate threads; Spark interleaves their tasks,
     which keeps the cluster busy while small reports finish.  Results shared
-    between reports (the root privilege totals) are computed before any
-    report starts.
+    between reports are computed before any report starts: the root privilege
+    totals, and, when several reports match statement text, the flagged
+    statements, so the log's large text column is scanned once per run.
     """
     if any(suite == "least_privilege" for suite, _ in planned):
         _root_counts(t, shared)
+    if sum(report in TEXT_REPORTS for _, report in planned) > 1 and "flagged_statements" not in shared:
+        shared["flagged_statements"] = materialize(stm.flagged_statements(t.query_history))
     base = dest.rstrip("/")
 
     def write(item: tuple[str, str]) -> DataFrame:

@@ -134,3 +134,24 @@ def test_write_report_round_trip(spark, sf001):
 def test_declared_schemas_cover_every_scan_column():
     for table, cols in tables.SCAN_COLUMNS.items():
         assert set(cols) <= set(SCHEMAS[table].fieldNames())
+
+
+def test_text_reports_give_the_same_rows_on_flagged_statements(spark, odd):
+    from privwatch.operators import configuration as conf
+    from privwatch.operators import identity as ident
+    from privwatch.operators import least_privilege as lp
+    from privwatch.operators import privileged as priv
+    from privwatch.operators import statements as stm
+
+    log = tables.scan(spark, odd, "query_history")
+    flagged = stm.flagged_statements(log)
+    assert flagged.count() < log.count()
+    for report in (
+        priv.admin_grants,
+        lp.grants_to_public,
+        conf.privileged_object_changes,
+        conf.network_policy_changes,
+        conf.privileged_changes_by_user,
+        lambda q: ident.scim_token_lifecycle(q, AS_OF),
+    ):
+        assert same_multiset(rows_of(report(flagged)), rows_of(report(log)))
