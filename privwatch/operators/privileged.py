@@ -128,14 +128,51 @@ def stale_admins(
     )
 
 
+# Statement types that read or load data: routine work that needs no admin role.
+ROUTINE_TYPES = ("SELECT", "INSERT", "UPDATE", "DELETE", "MERGE", "COPY", "SHOW", "DESCRIBE")
+
+
+def admin_role_routine_use(statements: DataFrame, admin_role: str = ADMIN_ROLE) -> DataFrame:
+    """Per user, statements run under the admin role and how many were routine work.
+
+    Running everyday queries and loads as the administrator widens the blast
+    radius of a stolen session; this report ranks users by such routine
+    statements.  Distinct statements only (copies share a ``query_id``);
+    ``routine_share`` is routine over all, rounded half up to three places.
+    """
+    per_user = (
+        statements.where(F.col("role_name") == admin_role)
+        .select("query_id", "user_name", "query_type", "start_time")
+        .dropDuplicates(["query_id"])
+        .groupBy("user_name")
+        .agg(
+            F.count(F.lit(1)).alias("admin_statements"),
+            F.count(F.when(F.col("query_type").isin(*ROUTINE_TYPES), 1)).alias("routine_statements"),
+            F.min("start_time").alias("first_use"),
+            F.max("start_time").alias("last_use"),
+        )
+    )
+    return per_user.select(
+        "user_name",
+        "admin_statements",
+        "routine_statements",
+        rounded_ratio(F.col("routine_statements"), F.col("admin_statements"), 3).alias("routine_share"),
+        "first_use",
+        "last_use",
+    ).orderBy(F.desc("routine_statements"), "user_name")
+
+
 def rounded_ratio(num: F.Column, den: F.Column, places: int) -> F.Column:
     """``num / den`` rounded to ``places`` decimals, halves up, exactly; NULL if ``den`` is 0.
 
-    For non-negative integer counts ``round(n/d, p) = floor((2*10^p*n + d) / (2d)) / 10^p``,
-    evaluated in integer arithmetic so no binary fraction can tip a half.
+    For non-negative integer counts ``round(n/d, p) = floor((2*10^p*n + d) / (2d)) / 10^p``.
+    The floor is taken exactly, by subtracting the remainder before dividing,
+    so no binary fraction can tip a half.
     """
     scale = 10**places
-    q = F.floor((F.lit(2 * scale) * num + den) / (F.lit(2) * den))
+    x = F.lit(2 * scale) * num + den
+    y = F.lit(2) * den
+    q = ((x - F.pmod(x, y)) / y).cast("long")
     return F.when(den > 0, (q / F.lit(scale)).cast("double"))
 
 
@@ -212,3 +249,16 @@ FROM (SELECT count(*) AS live_users,
              count(*) FILTER (WHERE has_password AND NOT ext_authn_duo) AS without_mfa
       FROM account_users WHERE deleted_on IS NULL)
 """
+
+ADMIN_ROLE_ROUTINE_USE_SQL = """
+SELECT user_name, admin_statements, routine_statements,
+       CAST((2000 * routine_statements + admin_statements) // (2 * admin_statements) AS DOUBLE) / 1000
+         AS routine_share,
+       first_use, last_use
+FROM (SELECT user_name, count(DISTINCT query_id) AS admin_statements,
+             count(DISTINCT query_id) FILTER (WHERE query_type IN
+               ('SELECT', 'INSERT', 'UPDATE', 'DELETE', 'MERGE', 'COPY', 'SHOW', 'DESCRIBE'))
+               AS routine_statements,
+             min(start_time) AS first_use, max(start_time) AS last_use
+      FROM query_history WHERE role_name = 'ACCOUNTADMIN' GROUP BY user_name)
+"""

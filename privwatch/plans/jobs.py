@@ -167,6 +167,10 @@ def stale_admins(spark: SparkSession, source: str, fmt: str = "parquet", as_of:
     )
 
 
+def admin_role_routine_use(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+    return priv.admin_role_routine_use(_statements(spark, source, fmt))
+
+
 def mfa_coverage_summary(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
     return priv.mfa_coverage_summary(_users(spark, source, fmt))
 

@@ -35,6 +35,7 @@ CASES = {
     "admin_default_role_users": (jobs.admin_default_role_users, priv.ADMIN_DEFAULT_ROLE_USERS_SQL, False),
     "stale_admins": (jobs.stale_admins, priv.STALE_ADMINS_SQL, True),
     "mfa_coverage_summary": (jobs.mfa_coverage_summary, priv.MFA_COVERAGE_SUMMARY_SQL, False),
+    "admin_role_routine_use": (jobs.admin_role_routine_use, priv.ADMIN_ROLE_ROUTINE_USE_SQL, False),
     "oldest_passwords": (jobs.oldest_passwords, ident.OLDEST_PASSWORDS_SQL, True),
     "stale_users": (jobs.stale_users, ident.STALE_USERS_SQL, True),
     "scim_token_lifecycle": (jobs.scim_token_lifecycle, ident.SCIM_TOKEN_LIFECYCLE_SQL, True),
