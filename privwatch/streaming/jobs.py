@@ -34,7 +34,6 @@ from privwatch.operators.privileged import admin_grant_statements
 from privwatch.sources.tables import SCHEMAS
 from privwatch.streaming.sinks import (
     append_and_roll_up,
-    append_monotone,
     append_new_by_key,
     merge_by_key,
     read_or_empty,
@@ -158,8 +157,9 @@ def start_login_failures_running(
 ) -> StreamingQuery:
     """Keep the failed-login report (per user and message, repeats counted) current.
 
-    The running count per key lives in the state store; each batch appends
-    the keys it changed.
+    The running count per key lives in the state store (one entry per user
+    and message).  Each batch merges the keys it changed into a current-state
+    table with ``max``: counts only grow, so a replayed batch changes nothing.
     """
     counts = (
         read_stream(spark, folder, "login_history", fmt)
@@ -167,15 +167,22 @@ def start_login_failures_running(
         .groupBy("user_name", "error_message")
         .agg(F.count(F.lit(1)).alias("num_of_failures"))
     )
-    return _start(counts, lambda b: append_monotone(b, target), checkpoint, mode="update", once=once)
+    return _start(
+        counts,
+        lambda b: merge_by_key(
+            b, target, ["user_name", "error_message"], {"num_of_failures": F.max("num_of_failures")}
+        ),
+        checkpoint,
+        mode="update",
+        once=once,
+    )
 
 
 def read_login_failures_running(spark: SparkSession, target: str) -> DataFrame:
-    schema = "user_name string, error_message string, num_of_failures long"
+    schema = "user_name string, error_message string, num_of_failures long, bucket int"
     return (
         read_or_empty(spark, target, StructType.fromDDL(schema))
-        .groupBy("user_name", "error_message")
-        .agg(F.max("num_of_failures").alias("num_of_failures"))
+        .select("user_name", "error_message", "num_of_failures")
         .orderBy(F.desc("num_of_failures"), "user_name", "error_message")
     )
 

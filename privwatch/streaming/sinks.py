@@ -8,12 +8,9 @@ makes a replay harmless:
   only the partitions the batch touches.
 * :func:`append_and_roll_up` keeps a per-day rollup of such an event table
   exact for rows of any lateness, recomputing only the days a batch touched.
-* :func:`append_monotone` appends running aggregates whose values only grow
-  (counts) or only shrink (minimum times); a reader takes the max or min per
-  key, so appending the same batch twice changes nothing.
-* :func:`merge_by_key` merges change records into a current-state table with
-  one row per key, using per-key merge functions that are commutative and
-  idempotent (min, max, any-true).  The target is hash-bucketed; a merge
+* :func:`merge_by_key` merges change records (or running aggregates that only
+  grow) into a current-state table with one row per key, using per-key merge
+  functions that are commutative and idempotent (min, max, any-true).  The target is hash-bucketed; a merge
   rewrites only the buckets the batch touches, via dynamic partition
   overwrite.
 """
@@ -105,11 +102,6 @@ def append_and_roll_up(
     )
 
 
-def append_monotone(batch: DataFrame, target: str, fmt: str = "parquet") -> None:
-    """Append a micro-batch of running aggregates to a log read back with max/min per key."""
-    batch.write.mode("append").format(fmt).save(target)
-
-
 def merge_by_key(
     updates: DataFrame,
     target: str,
