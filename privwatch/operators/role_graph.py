@@ -108,16 +108,23 @@ def hop_table(dedges: DataFrame, hops: int = HOPS) -> DataFrame:
 
 
 def _search(
-    frontier: DataFrame, depth: int, jumps: DataFrame, keys: list[str], node: str, seen: list[DataFrame]
+    frontier: DataFrame,
+    depth: int,
+    jumps: DataFrame,
+    keys: list[str],
+    node: str,
+    seen: list[DataFrame],
+    stride: int = HOPS,
 ) -> list[DataFrame]:
-    """Breadth-first search in strides of ``HOPS`` levels.
+    """Breadth-first search in strides of ``stride`` levels (``jumps`` must
+    hold every pair up to ``stride`` edges apart, with the fewest edges).
 
     ``frontier`` holds (``keys``, ``node``, ``depth``) at the one exact
     distance ``depth`` from each search's start; ``seen`` the rows already found.  Each stride
     joins the frontier with the hop table: the shortest route to anything at
-    most ``HOPS`` levels further passes through the frontier, so the minimum
+    most ``stride`` levels further passes through the frontier, so the minimum
     over it is the true distance of every row not seen before.  The search
-    ends when no row lies exactly ``HOPS`` levels beyond the frontier.
+    ends when no row lies exactly ``stride`` levels beyond the frontier.
     """
     while True:
         found = (
@@ -128,7 +135,7 @@ def _search(
         known = reduce(DataFrame.unionByName, seen).select(*keys, node)
         new = materialize(found.join(known, [*keys, node], "left_anti"))
         seen.append(new)
-        depth += HOPS
+        depth += stride
         frontier = new.where(F.col("depth") == depth)
         if is_empty(frontier):
             return seen
@@ -425,17 +432,19 @@ def unreachable_roles(roles: DataFrame, grants_to_roles: DataFrame) -> DataFrame
 def ancestors_of(target: str, grants_to_roles: DataFrame) -> DataFrame:
     """Roles from which ``target`` is reachable by live edges, with the fewest edges (``role``, ``depth``).
 
-    A breadth-first search backwards from the one target over reversed edges:
-    far cheaper than the full closure when only one role matters.
+    A breadth-first search backwards from the one target, one level per
+    join: it touches only the target's ancestors, far less than the full
+    closure or a hop table of the whole hierarchy.
     """
-    reversed_edges = distinct_edges(grants_to_roles).select(
-        F.col("dst").alias("src"), F.col("src").alias("dst")
+    reversed_edges = materialize(
+        distinct_edges(grants_to_roles).select(
+            F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(1).cast("long").alias("hops")
+        )
     )
-    jumps = hop_table(materialize(reversed_edges))
     begin = materialize(
         grants_to_roles.sparkSession.createDataFrame([(target, 0)], "role string, depth long")
     )
-    seen = _search(begin, 0, jumps, [], "role", [begin])
+    seen = _search(begin, 0, reversed_edges, [], "role", [begin], stride=1)
     return reduce(DataFrame.unionByName, seen[1:]).select("role", "depth")
 
 
