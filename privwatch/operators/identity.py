@@ -113,6 +113,37 @@ def expiring_scim_tokens(
     )
 
 
+def dormant_privileged_users(
+    users: DataFrame, grants: DataFrame, as_of: _dt.datetime, days: int = 90, admin_role: str = "ACCOUNTADMIN"
+) -> DataFrame:
+    """Live users idle for more than ``days`` days who still hold live role grants.
+
+    Idle time runs from the last successful login, or from creation for a
+    user who never logged in, to ``as_of`` (calendar days).  Such accounts
+    keep their access without anyone using it, the classic target for
+    credential reuse.  ``live_grants`` counts the user's live grant rows
+    (names compared exactly); ``holds_admin`` tells whether one is
+    ``admin_role``.  The grants are aggregated per grantee before the join.
+    """
+    held = (
+        grants.where(F.col("deleted_on").isNull())
+        .groupBy(F.col("grantee_name").alias("name"))
+        .agg(
+            F.count(F.lit(1)).alias("live_grants"),
+            F.max(F.col("role") == admin_role).alias("holds_admin"),
+        )
+    )
+    idle = days_between(F.coalesce("last_success_login", "created_on"), as_of_lit(as_of))
+    return (
+        _live_users(users)
+        .select("user_id", "name", "last_success_login", idle.alias("idle_days"))
+        .where(F.col("idle_days") > days)
+        .join(held, "name")
+        .select("user_id", "name", "last_success_login", "idle_days", "live_grants", "holds_admin")
+        .orderBy(F.desc("holds_admin"), F.desc("idle_days"), "user_id")
+    )
+
+
 def folded_name(name: F.Column) -> F.Column:
     """Name without outer white space (Unicode), lower-cased by Unicode rules."""
     return F.lower(F.regexp_replace(name, r"(?U)^\s+|\s+$", ""))
@@ -206,3 +237,15 @@ WHERE deleted_on IS NULL
   AND NOT EXISTS (SELECT 1 FROM grants_to_users g
                   WHERE g.deleted_on IS NULL AND g.grantee_name = u.name)
 """
+
+DORMANT_PRIVILEGED_USERS_SQL = """
+SELECT u.user_id, u.name, u.last_success_login,
+       date_diff('day', CAST(coalesce(u.last_success_login, u.created_on) AS DATE), CAST({as_of} AS DATE))
+         AS idle_days,
+       g.live_grants, g.holds_admin
+FROM account_users u
+JOIN (SELECT grantee_name, count(*) AS live_grants, bool_or(role = 'ACCOUNTADMIN') AS holds_admin
+      FROM grants_to_users WHERE deleted_on IS NULL GROUP BY grantee_name) g ON g.grantee_name = u.name
+WHERE u.deleted_on IS NULL
+  AND date_diff('day', CAST(coalesce(u.last_success_login, u.created_on) AS DATE), CAST({as_of} AS DATE)) > 90
+"""

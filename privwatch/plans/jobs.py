@@ -200,6 +200,14 @@ def expiring_scim_tokens(spark: SparkSession, source: str, fmt: str = "parquet",
     return ident.expiring_scim_tokens(_statements(spark, source, fmt), resolve_as_of(as_of))
 
 
+def dormant_privileged_users(
+    spark: SparkSession, source: str, fmt: str = "parquet", as_of: AsOf = None
+) -> DataFrame:
+    return ident.dormant_privileged_users(
+        _users(spark, source, fmt), _user_grants(spark, source, fmt), resolve_as_of(as_of)
+    )
+
+
 def duplicate_user_names(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
     return ident.duplicate_user_names(_users(spark, source, fmt))
 

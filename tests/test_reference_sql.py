@@ -42,6 +42,7 @@ CASES = {
     "latest_scim_token_per_user": (jobs.latest_scim_token_per_user, ident.LATEST_SCIM_TOKEN_PER_USER_SQL, True),
     "expiring_scim_tokens": (jobs.expiring_scim_tokens, ident.EXPIRING_SCIM_TOKENS_SQL, True),
     "duplicate_user_names": (jobs.duplicate_user_names, ident.DUPLICATE_USER_NAMES_SQL, False),
+    "dormant_privileged_users": (jobs.dormant_privileged_users, ident.DORMANT_PRIVILEGED_USERS_SQL, True),
     "users_without_grants": (jobs.users_without_grants, ident.USERS_WITHOUT_GRANTS_SQL, False),
     "role_edges": (jobs.role_edges, rg.ROLE_EDGES_SQL, False),
     "root_roles": (jobs.root_roles, rg.ROOT_ROLES_SQL, False),
