@@ -342,7 +342,7 @@ def login_anomaly_scores(logins: DataFrame, min_days: int = 3) -> DataFrame:
     the same day.  A user-day's score is the largest of these z-scores; the
     user's ``anomaly_score`` is the largest over their days, reported with
     that day and its features.  Users active on fewer than ``min_days`` days
-    get no own-history z-score (too little history to judge).
+    get no own-history z-score (too little history for a baseline).
 
     Baselines are grouped aggregates joined back (never a window over all
     users of a day), so a busy day or a busy user costs no single task more
