@@ -111,6 +111,11 @@ def test_full_run_has_twenty_reports_and_one_reference_time(spark, sf001):
     privs = dict((r, n) for _, r, n in counts)
     changes = spark.read.parquet(f"{dest}/privileged_changes_by_user").agg(F.sum("num_of_changes")).first()[0]
     assert changes == privs["privileged_object_changes"]
+    written = {r: rows_of(spark.read.parquet(f"{dest}/{r}")) for _, r, _ in counts}
+    again = rows_of(suites.full_audit_run(t, dest, AS_OF))
+    assert same_multiset(again, counts)
+    for report, rows in written.items():
+        assert same_multiset(rows_of(spark.read.parquet(f"{dest}/{report}")), rows), report
 
 
 def test_sql_report_binds_tables_by_name(spark, sf001):
