@@ -45,12 +45,18 @@ def read_stream(
     table: str,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
+    file_pattern: str | None = None,
 ) -> DataFrame:
-    """A stream of the files ``<table>*.<fmt>`` arriving in ``folder``, with the declared schema."""
+    """A stream of the files arriving in ``folder``, read with the table's declared schema.
+
+    By default only files named ``<table>*.<fmt>`` are read, so one landing
+    folder can serve several tables; pass ``file_pattern="*"`` for a folder
+    that holds one table only.
+    """
     reader = (
         spark.readStream.format(fmt)
         .schema(SCHEMAS[table])
-        .option("pathGlobFilter", f"{table}*.{fmt}")
+        .option("pathGlobFilter", file_pattern or f"{table}*.{fmt}")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -68,14 +74,20 @@ def _start(df: DataFrame, sink, checkpoint: str, mode: str = "append", once: boo
 # Ingest: append every event once to a durable audit table.
 
 def start_login_ingest(
-    spark: SparkSession, folder: str, target: str, checkpoint: str, fmt: str = "parquet", once: bool = True
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    checkpoint: str,
+    fmt: str = "parquet",
+    once: bool = True,
+    file_pattern: str | None = None,
 ) -> StreamingQuery:
     """Append arriving login attempts to ``target``, once per ``event_id``.
 
     The table is partitioned by ``event_date``; repeated deliveries are
     dropped by key, late rows are kept like any other.
     """
-    stream = read_stream(spark, folder, "login_history", fmt)
+    stream = read_stream(spark, folder, "login_history", fmt, file_pattern=file_pattern)
     return _start(
         stream,
         lambda b: append_new_by_key(b, target, ["event_id"], "event_date", F.to_date("event_timestamp")),
@@ -90,10 +102,16 @@ def read_login_ingest(spark: SparkSession, target: str) -> DataFrame:
 
 
 def start_statement_ingest(
-    spark: SparkSession, folder: str, target: str, checkpoint: str, fmt: str = "parquet", once: bool = True
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    checkpoint: str,
+    fmt: str = "parquet",
+    once: bool = True,
+    file_pattern: str | None = None,
 ) -> StreamingQuery:
     """Append arriving statements to ``target``, once per ``query_id``, partitioned by ``start_date``."""
-    stream = read_stream(spark, folder, "query_history", fmt)
+    stream = read_stream(spark, folder, "query_history", fmt, file_pattern=file_pattern)
     return _start(
         stream,
         lambda b: append_new_by_key(b, target, ["query_id"], "start_date", F.to_date("start_time")),
@@ -110,7 +128,13 @@ def read_statement_ingest(spark: SparkSession, target: str) -> DataFrame:
 # Continuous reports over the login stream.
 
 def start_failed_login_bursts(
-    spark: SparkSession, folder: str, target: str, checkpoint: str, fmt: str = "parquet", once: bool = True
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    checkpoint: str,
+    fmt: str = "parquet",
+    once: bool = True,
+    file_pattern: str | None = None,
 ) -> StreamingQuery:
     """Failure counts per (exact user, clock hour), each ``event_id`` once, rows of any lateness.
 
@@ -124,7 +148,7 @@ def start_failed_login_bursts(
             F.count(F.lit(1)).alias("failures")
         )
 
-    failed = read_stream(spark, folder, "login_history", fmt).where(
+    failed = read_stream(spark, folder, "login_history", fmt, file_pattern=file_pattern).where(
         (F.col("is_success") == "NO") & F.col("user_name").isNotNull()
     ).select("event_id", "event_timestamp", "user_name")
     return _start(
@@ -153,7 +177,13 @@ def read_failed_login_bursts(spark: SparkSession, target: str, threshold: int =
 
 
 def start_login_failures_running(
-    spark: SparkSession, folder: str, target: str, checkpoint: str, fmt: str = "parquet", once: bool = True
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    checkpoint: str,
+    fmt: str = "parquet",
+    once: bool = True,
+    file_pattern: str | None = None,
 ) -> StreamingQuery:
     """Keep the failed-login report (per user and message, repeats counted) current.
 
@@ -162,7 +192,7 @@ def start_login_failures_running(
     table with ``max``: counts only grow, so a replayed batch changes nothing.
     """
     counts = (
-        read_stream(spark, folder, "login_history", fmt)
+        read_stream(spark, folder, "login_history", fmt, file_pattern=file_pattern)
         .where(F.col("is_success") == "NO")
         .groupBy("user_name", "error_message")
         .agg(F.count(F.lit(1)).alias("num_of_failures"))
@@ -188,7 +218,13 @@ def read_login_failures_running(spark: SparkSession, target: str) -> DataFrame:
 
 
 def start_first_seen_login_ips(
-    spark: SparkSession, folder: str, target: str, checkpoint: str, fmt: str = "parquet", once: bool = True
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    checkpoint: str,
+    fmt: str = "parquet",
+    once: bool = True,
+    file_pattern: str | None = None,
 ) -> StreamingQuery:
     """First successful login time and distinct successes per (user, address).
 
@@ -202,7 +238,7 @@ def start_first_seen_login_ips(
             F.min("event_timestamp").alias("first_seen"), F.count(F.lit(1)).alias("successes")
         )
 
-    ok = read_stream(spark, folder, "login_history", fmt).where(
+    ok = read_stream(spark, folder, "login_history", fmt, file_pattern=file_pattern).where(
         (F.col("is_success") == "YES") & F.col("user_name").isNotNull()
     ).select("event_id", "event_timestamp", "user_name", "client_ip")
     return _start(
@@ -231,7 +267,13 @@ ALERT_COLUMNS = ["query_id", "user_name", "role_name", "end_time", "query_text"]
 
 
 def start_privileged_change_alerts(
-    spark: SparkSession, folder: str, target: str, checkpoint: str, fmt: str = "parquet", once: bool = True
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    checkpoint: str,
+    fmt: str = "parquet",
+    once: bool = True,
+    file_pattern: str | None = None,
 ) -> StreamingQuery:
     """One alert per statement that changes a sensitive object or a network policy.
 
@@ -239,7 +281,7 @@ def start_privileged_change_alerts(
     already alerted (a repeated delivery, or a replayed batch) is skipped.
     """
     alerts = (
-        read_stream(spark, folder, "query_history", fmt)
+        read_stream(spark, folder, "query_history", fmt, file_pattern=file_pattern)
         .withColumn("object_change", F.coalesce(is_privileged_object_change(), F.lit(False)))
         .withColumn("network_policy_change", F.coalesce(is_network_policy_change(), F.lit(False)))
         .where(F.col("object_change") | F.col("network_policy_change"))
@@ -263,12 +305,17 @@ def read_privileged_change_alerts(spark: SparkSession, target: str) -> DataFrame
 
 
 def start_admin_grant_alerts(
-    spark: SparkSession, folder: str, target: str, checkpoint: str, fmt: str = "parquet", once: bool = True
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    checkpoint: str,
+    fmt: str = "parquet",
+    once: bool = True,
+    file_pattern: str | None = None,
 ) -> StreamingQuery:
     """One alert per successful grant of the administrator role."""
-    alerts = admin_grant_statements(read_stream(spark, folder, "query_history", fmt)).select(
-        *ALERT_COLUMNS, "start_time"
-    )
+    stream = read_stream(spark, folder, "query_history", fmt, file_pattern=file_pattern)
+    alerts = admin_grant_statements(stream).select(*ALERT_COLUMNS, "start_time")
     return _start(
         alerts,
         lambda b: append_new_by_key(b, target, ["query_id"], "alert_date", F.to_date("start_time")),
@@ -319,10 +366,16 @@ def merge_role_grants(updates: DataFrame, target: str, buckets: int = 64) -> Non
 
 
 def start_user_grant_merge(
-    spark: SparkSession, folder: str, target: str, checkpoint: str, fmt: str = "parquet", once: bool = True
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    checkpoint: str,
+    fmt: str = "parquet",
+    once: bool = True,
+    file_pattern: str | None = None,
 ) -> StreamingQuery:
     return _start(
-        read_stream(spark, folder, "grants_to_users", fmt),
+        read_stream(spark, folder, "grants_to_users", fmt, file_pattern=file_pattern),
         lambda b: merge_user_grants(b, target),
         checkpoint,
         once=once,
@@ -338,10 +391,16 @@ def read_user_grants(spark: SparkSession, target: str) -> DataFrame:
 
 
 def start_role_grant_merge(
-    spark: SparkSession, folder: str, target: str, checkpoint: str, fmt: str = "parquet", once: bool = True
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    checkpoint: str,
+    fmt: str = "parquet",
+    once: bool = True,
+    file_pattern: str | None = None,
 ) -> StreamingQuery:
     return _start(
-        read_stream(spark, folder, "grants_to_roles", fmt),
+        read_stream(spark, folder, "grants_to_roles", fmt, file_pattern=file_pattern),
         lambda b: merge_role_grants(b, target),
         checkpoint,
         once=once,
