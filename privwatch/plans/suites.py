@@ -134,9 +134,12 @@ def sql_report(t: AuditTables, sql: str, **params) -> DataFrame:
 
     Tables are bound by name: write ``{login_history}``, ``{query_history}``,
     ... in the text (the typed DataFrames are substituted, with no temporary
-    view left behind).  ``params`` binds further ``{name}`` values.
+    view left behind); ``{users}`` and ``{roles}`` are short for
+    ``{account_users}`` and ``{account_roles}``.  ``params`` binds further
+    ``{name}`` values.
     """
-    return t.spark.sql(sql, **t.as_dict(), **params)
+    tables = {**t.as_dict(), "users": t.account_users, "roles": t.account_roles}
+    return t.spark.sql(sql, **tables, **params)
 
 
 def _row_count(df: DataFrame, report: str) -> DataFrame:

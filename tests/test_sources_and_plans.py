@@ -124,6 +124,10 @@ def test_sql_report_binds_tables_by_name(spark, sf001):
         t, "SELECT count(*) AS n FROM {login_history} WHERE is_success = {ok}", ok="NO"
     ).first()["n"]
     assert got == t.login_history.where("is_success = 'NO'").count()
+    joined = suites.sql_report(
+        t, "SELECT count(*) AS n FROM {users} u JOIN {grants_to_users} g ON g.grantee_name = u.name"
+    ).first()["n"]
+    assert joined == t.account_users.join(t.grants_to_users, t.account_users.name == t.grants_to_users.grantee_name).count()
 
 
 def test_write_report_round_trip(spark, sf001):
