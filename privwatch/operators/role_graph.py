@@ -5,10 +5,13 @@ A live grant of ``USAGE`` on a ``ROLE`` is an edge from the holder
 that no live edge points to.  Everything here is a level-synchronous loop of
 DataFrame joins:
 
-* each level joins the current frontier with the edge list (a shuffle on the
-  role name, or a broadcast when adaptive execution finds the edge list small);
-* each level is checkpointed to the shared checkpoint folder, so the plan does
-  not grow with the depth and a lost executor only costs the current level;
+* runs of up to ``HOPS`` edges (with their path counts, the names they pass,
+  or their fewest edges) are joined once up front, so each step of a walk
+  joins the current frontier with them and advances up to ``HOPS`` levels (a
+  shuffle on the role name, or a broadcast when adaptive execution finds a
+  side small);
+* each step is checkpointed to the shared checkpoint folder, so the plan does
+  not grow with the depth and a lost executor only costs the current step;
 * the loop stops on an empty frontier, tested with ``isEmpty`` (one row read).
 
 Nothing is collected: the graph stays distributed whatever its size.  The
