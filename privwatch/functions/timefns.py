@@ -71,6 +71,13 @@ def millis_text(ts: Column | str) -> Column:
 
 
 def hour_start(ts: Column | str) -> Column:
-    """Start of the clock hour holding ``ts``."""
-    return F.date_trunc("hour", F.col(ts) if isinstance(ts, str) else ts).cast("timestamp_ntz")
+    """Start of the clock hour holding the ``timestamp_ntz`` value ``ts``.
+
+    Built from the value's own fields, so no session zone (or its
+    daylight-saving gaps) can move it.
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.make_timestamp_ntz(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
+    )
 

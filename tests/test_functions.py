@@ -66,3 +66,15 @@ def test_rounded_ratio_halves_up_exactly(spark, pairs):
             q = Fraction(n, d) * 10
             want = (q + Fraction(1, 2)).__floor__() / 10
             assert g == want
+
+
+def test_hour_start_ignores_the_session_zone(spark):
+    from privwatch.functions.timefns import hour_start
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:45 on 10 March 2024 does not exist in New York (clocks jump to 03:00).
+        got = one(spark, hour_start("a"), "a timestamp_ntz", (dt.datetime(2024, 3, 10, 2, 45, 12),))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == dt.datetime(2024, 3, 10, 2, 0)
