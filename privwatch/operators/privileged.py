@@ -58,6 +58,53 @@ def admin_grants(statements: DataFrame, pattern: str = ADMIN_GRANT_PATTERN) -> D
     )
 
 
+# A "grant role <role> to user|role <grantee>" statement, after leading blanks
+# and block comments; names are bare or double-quoted.
+ROLE_GRANT_TEXT = r'(?is)^\s*(?:/\*.*?\*/\s*)*grant\s+role\s+("[^"]+"|[^\s;"]+)\s+to\s+(user|role)\s+("[^"]+"|[^\s;"]+)'
+
+
+def _identifier(raw: str) -> F.Column:
+    """A quoted name without its quotes and case kept; a bare name upper-cased."""
+    quoted = F.col(raw).startswith('"')
+    return F.when(quoted, F.expr(f"substring({raw}, 2, length({raw}) - 2)")).otherwise(F.upper(raw))
+
+
+def role_grant_statements(statements: DataFrame) -> DataFrame:
+    """Who granted which role to which user or role, read from successful grant statements.
+
+    The statement log records the role a statement *ran under*, not the role
+    it granted; this report parses ``grant role <r> to user|role <g>`` (after
+    leading blanks and comments) so that an auditor sees the granted role and
+    its grantee.  Bare names are upper-cased, quoted names kept as written.
+    One row per distinct statement.
+    """
+    text = F.col("query_text")
+    parsed = (
+        statements.where((F.col("execution_status") == "SUCCESS") & (F.col("query_type") == "GRANT"))
+        .select("query_id", "user_name", "role_name", "end_time", "query_text")
+        .dropDuplicates(["query_id"])
+        .select(
+            "query_id",
+            "user_name",
+            "role_name",
+            "end_time",
+            F.regexp_extract(text, ROLE_GRANT_TEXT, 1).alias("_role"),
+            F.upper(F.regexp_extract(text, ROLE_GRANT_TEXT, 2)).alias("grantee_kind"),
+            F.regexp_extract(text, ROLE_GRANT_TEXT, 3).alias("_grantee"),
+        )
+        .where(F.col("_role") != "")
+    )
+    return parsed.select(
+        "query_id",
+        "user_name",
+        "role_name",
+        _identifier("_role").alias("granted_role"),
+        "grantee_kind",
+        _identifier("_grantee").alias("grantee"),
+        "end_time",
+    ).orderBy(F.col("end_time").desc_nulls_first(), "query_id")
+
+
 def admins_without_mfa(
     users: DataFrame, grants: DataFrame, as_of: _dt.datetime, admin_role: str = ADMIN_ROLE
 ) -> DataFrame:
@@ -262,3 +309,18 @@ FROM (SELECT user_name, count(DISTINCT query_id) AS admin_statements,
              min(start_time) AS first_use, max(start_time) AS last_use
       FROM query_history WHERE role_name = 'ACCOUNTADMIN' GROUP BY user_name)
 """
+
+_ROLE_GRANT_RE = ROLE_GRANT_TEXT.replace("'", "''")
+_IDENT = "CASE WHEN starts_with({x}, '\"') THEN {x}[2:-2] ELSE upper({x}) END"
+
+ROLE_GRANT_STATEMENTS_SQL = f"""
+SELECT query_id, user_name, role_name,
+       {_IDENT.format(x='r')} AS granted_role, upper(k) AS grantee_kind,
+       {_IDENT.format(x='g')} AS grantee, end_time
+FROM (SELECT DISTINCT query_id, user_name, role_name, end_time,
+             regexp_extract(query_text, '{_ROLE_GRANT_RE}', 1) AS r,
+             regexp_extract(query_text, '{_ROLE_GRANT_RE}', 2) AS k,
+             regexp_extract(query_text, '{_ROLE_GRANT_RE}', 3) AS g
+      FROM query_history WHERE execution_status = 'SUCCESS' AND query_type = 'GRANT')
+WHERE r <> ''
+"""

@@ -147,6 +147,10 @@ def admin_grants(spark: SparkSession, source: str, fmt: str = "parquet") -> Data
     return priv.admin_grants(_statements(spark, source, fmt))
 
 
+def role_grant_statements(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+    return priv.role_grant_statements(_statements(spark, source, fmt))
+
+
 def admins_without_mfa(spark: SparkSession, source: str, fmt: str = "parquet", as_of: AsOf = None) -> DataFrame:
     return priv.admins_without_mfa(
         _users(spark, source, fmt), _user_grants(spark, source, fmt), resolve_as_of(as_of)

@@ -30,6 +30,7 @@ CASES = {
     "unknown_user_login_failures": (jobs.unknown_user_login_failures, auth.UNKNOWN_USER_LOGIN_FAILURES_SQL, False),
     "password_spray_sources": (jobs.password_spray_sources, auth.PASSWORD_SPRAY_SOURCES_SQL, False),
     "admin_grants": (jobs.admin_grants, priv.ADMIN_GRANTS_SQL, False),
+    "role_grant_statements": (jobs.role_grant_statements, priv.ROLE_GRANT_STATEMENTS_SQL, False),
     "admins_without_mfa": (jobs.admins_without_mfa, priv.ADMINS_WITHOUT_MFA_SQL, True),
     "admin_default_roles": (jobs.admin_default_roles, priv.ADMIN_DEFAULT_ROLES_SQL, False),
     "admin_default_role_users": (jobs.admin_default_role_users, priv.ADMIN_DEFAULT_ROLE_USERS_SQL, False),
