@@ -272,3 +272,22 @@ def test_network_policy_changes_report_failed_set_statements(t):
 def test_inherited_admins(t):
     got = sorted(rows(lp.inherited_admin_users(t.grants_to_users, t.grants_to_roles)))
     assert got == [("ADA", True, 0), ("BO", True, 0), ("CY", True, 0)]
+
+
+def test_role_grant_statements_parse_the_granted_role(spark):
+    # Made-up statements: comments, quoted names, mixed case, a failed one and a privilege grant.
+    names = SCHEMAS["query_history"].fieldNames()
+    rows = [
+        dict(query_id="g1", query_text="/* job */ Grant role analyst to user bo", query_type="GRANT",
+             execution_status="SUCCESS", user_name="ADA", role_name="SECURITYADMIN", start_time=d(3, 1)),
+        dict(query_id="g2", query_text='grant role "Mixed Case" to ROLE "Team A";', query_type="GRANT",
+             execution_status="SUCCESS", user_name="ADA", role_name="USERADMIN", start_time=d(3, 2)),
+        dict(query_id="g3", query_text="grant role x to user y", query_type="GRANT",
+             execution_status="FAIL", user_name="CY", role_name="PUBLIC", start_time=d(3, 3)),
+        dict(query_id="g4", query_text="grant select on table t to role r", query_type="GRANT",
+             execution_status="SUCCESS", user_name="CY", role_name="SYSADMIN", start_time=d(3, 4)),
+    ]
+    df = spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], SCHEMAS["query_history"])
+    got = sorted((r["query_id"], r["granted_role"], r["grantee_kind"], r["grantee"])
+                 for r in priv.role_grant_statements(df).collect())
+    assert got == [("g1", "ANALYST", "USER", "BO"), ("g2", "Mixed Case", "ROLE", "Team A")]
