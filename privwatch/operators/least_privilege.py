@@ -251,13 +251,18 @@ def grant_churn_daily(grants_to_users: DataFrame, grants_to_roles: DataFrame) ->
     )
 
 
-def _held_roles(grants_to_users: DataFrame, closure: DataFrame) -> DataFrame:
-    """Distinct (grantee_name, held_role): roles granted directly plus all they reach."""
+def _held_roles(grants_to_users: DataFrame, grants_to_roles: DataFrame) -> DataFrame:
+    """Distinct (grantee_name, held_role): roles granted directly plus all they reach.
+
+    Only the roles some grantee holds directly are walked, not the whole
+    closure of the hierarchy.
+    """
     direct = _live(grants_to_users).select("grantee_name", F.col("role").alias("held_role")).distinct()
-    inherited = direct.join(closure, direct["held_role"] == closure["ancestor"]).select(
+    reach = role_graph.descendants(direct.select(F.col("held_role").alias("name")), grants_to_roles)
+    held = direct.join(reach, direct["held_role"] == reach["ancestor"]).select(
         "grantee_name", F.col("descendant").alias("held_role")
     )
-    return direct.unionByName(inherited).distinct()
+    return held.distinct()
 
 
 def effective_user_privileges(grants_to_users: DataFrame, grants_to_roles: DataFrame) -> DataFrame:
@@ -266,8 +271,7 @@ def effective_user_privileges(grants_to_users: DataFrame, grants_to_roles: DataF
     ``via_roles`` counts the distinct held roles carrying the privilege.
     Dropped roles are not excluded and ``PUBLIC`` is not implied.
     """
-    closure = role_graph.role_closure(grants_to_roles)
-    held = _held_roles(grants_to_users, closure)
+    held = _held_roles(grants_to_users, grants_to_roles)
     privs = (
         _live(grants_to_roles)
         .where(F.col("granted_on").isNotNull() & (F.col("granted_on") != "ROLE"))

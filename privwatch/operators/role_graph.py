@@ -399,6 +399,24 @@ def role_closure(grants_to_roles: DataFrame) -> DataFrame:
     )
 
 
+def descendants(starts: DataFrame, grants_to_roles: DataFrame) -> DataFrame:
+    """(ancestor, descendant, depth): every role reachable from each role in
+    ``starts.name``, the role itself included at depth 0.
+
+    The closure restricted to the roles that matter (for example, the roles
+    users hold directly), found by the same strided search as
+    :func:`role_closure`.
+    """
+    jumps = hop_table(materialize(distinct_edges(grants_to_roles)))
+    begin = materialize(
+        starts.select(
+            F.col("name").alias("ancestor"), F.col("name").alias("descendant"), F.lit(0).cast("long").alias("depth")
+        ).distinct()
+    )
+    seen = _search(begin, 0, jumps, ["ancestor"], "descendant", [begin])
+    return reduce(DataFrame.unionByName, seen)
+
+
 def role_cycles(grants_to_roles: DataFrame) -> DataFrame:
     """Roles that reach themselves through live edges, with the shortest cycle length.
 
