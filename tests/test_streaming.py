@@ -8,6 +8,7 @@ folder; its final sink must equal the batch answer over the whole table.
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 import tempfile
 from pathlib import Path
@@ -110,3 +111,38 @@ def test_merging_the_same_rows_again_changes_nothing(spark, odd):
     first = rows_of(sj.read_user_grants(spark, target))
     sj.merge_user_grants(updates, target, buckets=8)
     assert same_multiset(rows_of(sj.read_user_grants(spark, target)), first)
+
+
+def test_merges_in_random_batches_equal_one_grouping(spark):
+    # Made-up grant change records with NULL keys, repeats and revocations.
+    rng = random.Random(3)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for _ in range(60):
+        grantee = rng.choice(["u1", "u2", "u3 ", None])
+        role = rng.choice(["R1", "R2", None])
+        created = base + dt.timedelta(days=rng.randrange(3))
+        deleted = None if rng.random() < 0.6 else base + dt.timedelta(days=10 + rng.randrange(5))
+        by = rng.choice(["SECURITYADMIN", "USERADMIN", None])
+        rows.append((created, deleted, role, "USER", grantee, by))
+    rows += rows[:7]
+    schema = (
+        "created_on timestamp_ntz, deleted_on timestamp_ntz, role string, granted_to string, "
+        "grantee_name string, granted_by string"
+    )
+    want = {}
+    for created, deleted, role, _, grantee, by in rows:
+        k = (grantee, role, created)
+        d0, b0 = want.get(k, (None, None))
+        d1 = min(x for x in (d0, deleted) if x is not None) if (d0 or deleted) else None
+        b1 = max(x for x in (b0, by) if x is not None) if (b0 or by) else None
+        want[k] = (d1, b1)
+    target = tempfile.mkdtemp(prefix="privwatch-merge-") + "/grants"
+    order = rows[:]
+    rng.shuffle(order)
+    for start in range(0, len(order), 17):
+        sj.merge_user_grants(spark.createDataFrame(order[start:start + 17], schema), target, buckets=4)
+    sj.merge_user_grants(spark.createDataFrame(order[:20], schema), target, buckets=4)
+    got = {(r["grantee_name"], r["role"], r["created_on"]): (r["deleted_on"], r["granted_by"])
+           for r in sj.read_user_grants(spark, target).collect()}
+    assert got == want
