@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from privwatch.functions.timefns import hour_start
+from privwatch.runtime import materialize
 
 DEFAULT_EXCLUDED_USERS = ("WORKSHEETS_APP_USER",)
 
@@ -346,9 +347,11 @@ def login_anomaly_scores(logins: DataFrame, min_days: int = 3) -> DataFrame:
 
     Baselines are grouped aggregates joined back (never a window over all
     users of a day), so a busy day or a busy user costs no single task more
-    than its own aggregate rows.
+    than its own aggregate rows.  The daily table (one row per active user
+    and day) is checkpointed once and read by both baselines and the scoring
+    join, so the login log is scanned by a single job.
     """
-    daily = daily_login_features(logins)
+    daily = materialize(daily_login_features(logins))
     feats = list(ANOMALY_FEATURES)
     own = daily.groupBy("user_name").agg(
         F.count(F.lit(1)).alias("days_active"),
