@@ -1,0 +1 @@
+"""The audit reports, one module per area, and the role-hierarchy operators."""

@@ -1,0 +1 @@
+"""Ready-to-run jobs, report suites, ad-hoc SQL reports and result writing."""

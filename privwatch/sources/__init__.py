@@ -1,0 +1 @@
+"""Typed reads of the audit tables: declared schemas, scans and the table bundle."""
