@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 
 from privwatch.llm.collisions import near_top
 from privwatch.llm.kdtree import exact_top
+from privwatch.llm.licenses import recognise_licenses
+from privwatch.llm.main_text import extract_main_text, trained_field
+from privwatch.llm.near_duplicates import near_duplicate_classes
 from privwatch.llm.packing import pack, token_pieces
 from privwatch.llm.pieces import encode_pieces
+from privwatch.llm.surrogates import replace_personal
 from privwatch.llm.token_files import read_token_files, write_token_files
+from privwatch.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 from privwatch.llm.vectors import usable
 from privwatch.runtime import scratch_folder
 
@@ -29,6 +34,11 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def surrogate_key() -> str:
+    """The secret behind surrogates, from ``SURROGATE_KEY``; set your own for real data."""
+    return os.environ.get("SURROGATE_KEY", "example key")
+
+
 def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document; digests of the ids and of the decoded text."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
@@ -72,3 +82,32 @@ def exact_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     whole = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.floor(x * 256).cast("double"))
     rows = table(spark, folder, "embeddings").where(usable("embedding", allow_zero=True)).withColumn("embedding", whole)
     return exact_top(rows, F.col("vec_id") % 50 == 0, k=5).withColumn("score", F.col("score").cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by models fitted to the labelled ones."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    chain = fit_toxicity(documents, table(spark, folder, "labels"))
+    return score_toxicity(documents, chain).drop("text").withColumn("toxic", F.col("p_toxic") >= TOXIC_FROM)
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, trained_field()).drop("html").withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies that every document belongs to."""
+    return near_duplicate_classes(table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per licence notice in the documents."""
+    found = recognise_licenses(table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.explode("licenses").alias("found")).select("doc_id", "found.*")
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal data and secrets replaced by surrogates."""
+    return replace_personal(table(spark, folder, "documents").select("doc_id", "text"), surrogate_key())

@@ -14,9 +14,9 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField
 
 from privwatch.llm.batches import with_columns
 from privwatch.llm.bpe import MergeTable
+from privwatch.llm.words import WordCache
 
 SPACE = "▁"  # the visible space of SentencePiece vocabularies
-CACHED_WORDS = 400_000
 _WORD = re.compile(r" +[^ ]*")
 
 codecs.register_error("one_mark_per_byte", lambda e: ("�" * (e.end - e.start), e.end))
@@ -65,24 +65,18 @@ class PieceCodec:
             if name[:k] in plain and name[k:] in plain
         ]
         self.table = MergeTable(*np.array(rows, np.int64).reshape(-1, 4).T, n)
-        self.words: dict[str, bytes] = {}
+        self.words = WordCache(self._encode_words)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without begin or end ids."""
         texts = [text.replace(SPACE, " ") for text in texts]  # the library does not tell them apart
-        split = [
-            text.split(" ") if "  " not in text and text[:1] != " " else [w[1:] for w in _WORD.findall(" " + text)]
-            for text in texts
-        ]
-        if len(self.words) > CACHED_WORDS:
-            self.words = {}
-        cache = self.words
-        new = list({w for words in split for w in words if w not in cache})
-        cache.update(zip(new, self._encode_words(new), strict=True))
-        return [
-            np.frombuffer(b"".join(map(cache.__getitem__, words)), np.int32) if text else np.empty(0, np.int32)
-            for text, words in zip(texts, split, strict=True)
-        ]
+        # Spaces in a row may form one piece, so texts that have them are cut before each run.
+        plain = [text for text in texts if text and "  " not in text and text[0] != " "]
+        found = dict(zip(plain, self.words.join(plain), strict=True)) | {"": b""}
+        for text in texts:
+            if text not in found:
+                found[text] = b"".join(self._encode_words([w[1:] for w in _WORD.findall(" " + text)]))
+        return [np.frombuffer(found[text], np.int32) for text in texts]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         if not words:

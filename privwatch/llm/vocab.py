@@ -3,22 +3,18 @@
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
 
-CACHED_WORDS = 400_000
-# Characters that Python takes for white space but the tokenizers' patterns don't.
-_SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
-_WITH_SPACE = re.compile(r"\s*\S+|\s+$")
+from privwatch.llm.words import WordCache
 
 
 class WordTokenizer:
     """The ids of whole texts, with every distinct word encoded once.
 
-    Both supported vocabularies split a text where white space begins before
-    they merge, so a text's ids are those of its words in order.  The strings
+    Byte-level vocabularies and those that drop white space split a text at
+    its spaces before they merge, so its ids are those of its words in order.  The strings
     of special tokens in a text are ordinary text.
     """
 
@@ -31,27 +27,26 @@ class WordTokenizer:
         probe = self.tokenizer.encode("a b", add_special_tokens=False).ids
         apart = [i for w in ("a", "b") for i in self.tokenizer.encode(w, add_special_tokens=False).ids]
         self.drops_space = probe == apart
-        self.words: dict[str, bytes] = {}
+        self.words = WordCache(self._word_ids)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, np.uint32).tobytes() for e in encoded]
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        return self._ids(words if self.drops_space else [" " + w for w in words])
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers."""
-        split = [
-            [] if any(c in text for c in _SEPARATORS) else text.split() if self.drops_space else _WITH_SPACE.findall(text)
-            for text in texts
-        ]
-        if len(self.words) > CACHED_WORDS:
-            self.words = {}
-        cache = self.words
-        new = list({w for words in split for w in words if w not in cache})
-        cache.update(zip(new, self._ids(new), strict=True))
-        return [
-            b"".join(map(cache.__getitem__, words)) if words or not text else self._ids([text])[0]
-            for text, words in zip(texts, split, strict=True)
-        ]
+        if self.drops_space:
+            return self.words.join(texts)
+        # Here a single space belongs to the word after it; runs of spaces and
+        # spaces at the ends are left to the tokenizer.
+        plain = [text for text in texts if "  " not in text and text[:1] != " " and text[-1:] != " "]
+        first = self._ids([text.partition(" ")[0] for text in plain])
+        rest = self.words.join(plain, after_first=True)
+        found = dict(zip(plain, map(bytes.__add__, first, rest), strict=True))
+        return [found[text] if text in found else self._ids([text])[0] for text in texts]
 
 
 @lru_cache(maxsize=2)
