@@ -3,24 +3,27 @@
 Every text gets a BagMinHash signature: each shingle throws points of a Poisson
 process over time and weight, and a component keeps its earliest point below
 the shingle's count.  Two signatures agree in a component with the probability
-of the texts' weighted similarity.  Texts that agree in a whole band of
-components are compared exactly, and links join texts to classes.
+of the texts' weighted similarity.  In every band of
+components, the texts that agree are compared exactly with one of them, the
+leader, and links join texts to classes.  Further leaders follow in bands whose
+texts are not yet of one class, until a round finds no new link.  So the work
+grows with the number of texts, however many agree in a band.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
 from privwatch.llm.batches import with_columns, written_once
 from privwatch.llm.shingles import mix, shingle_bags
 
-BANDS, ROWS = 20, 5
+BANDS, ROWS = 24, 5
 SIMILARITY = 0.8
-LATER_LEADERS = 8  # texts of a band that meet all others in it, in each round after the first
+SHARED_BANDS = 2  # a text and a leader are compared if they meet in so many bands
 
 
 def signatures(texts: int, text: np.ndarray, shingle: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -148,28 +151,31 @@ def near_duplicate_classes(df: DataFrame, column: str = "text") -> DataFrame:
     once = rows.where("_print IS NOT NULL").groupBy("_print").agg(F.min(F.struct("_row", "_bands")).alias("x"))
     once = written_once(once.select("_print", "x._row", "x._bands"), "distinct-texts")
     members = once.select(F.explode("_bands").alias("band"), F.col("_row").alias("row"))
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = written_once(members.join(shared, "band").withColumn("class", F.col("row")), "bands")
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = members.join(shared, "band")
+    central = members.groupBy("row").agg(F.sum("n").alias("central"))
+    members = members.drop("n").join(central, "row").withColumn("class", F.col("row"))
+    members = written_once(members, "bands")
 
     links: DataFrame | None = None
     classes: DataFrame | None = None
-    leaders = 1
-    while not members.isEmpty():
-        # In each band, leaders of different classes meet every member and then leave.
-        heads = members.groupBy("band", "class").agg(F.min("row").alias("head"))
-        order = Window.partitionBy("band").orderBy("head")
-        heads = heads.withColumn("k", F.row_number().over(order)).where(F.col("k") <= leaders).drop("k")
-        heads = written_once(heads.withColumnRenamed("class", "head_class"), "heads")
+    while True:
+        # The text that shares most with others leads a band: near copies of one
+        # original may differ too much from each other, but not from it.
+        first = F.max(F.struct("central", -F.col("row"), "row", "class")).alias("head")
+        heads = members.groupBy("band").agg(first).select("band", F.col("head.row").alias("head"), F.col("head.class").alias("head_class"))
         met = members.join(heads, "band").where("class != head_class")
-        pairs = met.select(F.least("head", "row").alias("a"), F.greatest("head", "row").alias("b")).distinct()
-        found = written_once(similar(pairs, texts), "links")
+        pairs = met.groupBy(F.least("head", "row").alias("a"), F.greatest("head", "row").alias("b")).agg(F.count("*").alias("n"))
+        found = written_once(similar(pairs.where(F.col("n") >= SHARED_BANDS).drop("n"), texts), "links")
+        if found.isEmpty():
+            break
         links = found if links is None else links.union(found)
         classes = components(links)
-        members = members.join(heads.select("band", F.col("head").alias("row")), ["band", "row"], "left_anti").drop("class")
-        members = members.join(classes, "row", "left").withColumn("class", F.coalesce("class", "row"))
-        mixed = members.groupBy("band").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y").select("band")
-        members = written_once(members.join(mixed, "band").select("band", "row", "class"), "bands")
-        leaders = LATER_LEADERS
+        # Leaders have met everyone and leave; bands of one class are settled.
+        rest = members.join(heads, "band").where("row != head").select("band", "row", "central").join(classes, "row", "left")
+        rest = rest.withColumn("class", F.coalesce("class", "row"))
+        mixed = rest.groupBy("band").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y").select("band")
+        members = written_once(rest.join(mixed, "band").select("row", "band", "central", "class"), "bands")
 
     firsts = once.select("_print", F.col("_row").alias("row"))
     if classes is not None:
