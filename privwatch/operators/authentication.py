@@ -202,27 +202,23 @@ def password_spray_sources(logins: DataFrame, min_users: int = 10) -> DataFrame:
     )
 
 
-def approx_distinct_login_ips(logins: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_login_ips(logins: DataFrame, log_registers: int = 14) -> DataFrame:
     """Per user: exact distinct attempts and an estimate of distinct addresses.
 
-    The estimate is a HyperLogLog++ sketch (``approx_count_distinct``) with
-    relative standard deviation ``rsd``; sketches merge map-side, so a user
-    with a huge address set costs one fixed-size sketch per task.  The
-    default 1% (16,384 registers per sketch) keeps a 5% error at five
-    standard deviations; at 2% small address sets were already seen off by
-    more than 15%.  Copies are
-    removed by ``event_id`` first: mixing an exact distinct count with the
-    sketch in one aggregate would make Spark keep a sketch per (user, event).
+    The estimate is a HyperLogLog sketch of ``2 ** log_registers`` registers,
+    which starts small, counts small address sets exactly and stays within a
+    few percent for large ones.  Sketches merge map-side, so a user with a
+    huge address set costs one sketch per task.  Copies are removed by
+    ``event_id`` first: mixing an exact distinct count with the sketch in one
+    aggregate would make Spark keep a sketch per (user, event).
     """
+    addresses = F.hll_sketch_estimate(F.hll_sketch_agg("client_ip", F.lit(log_registers)))
     return (
         logins.where(F.col("user_name").isNotNull())
         .select("event_id", "user_name", "client_ip")
         .dropDuplicates(["event_id"])
         .groupBy("user_name")
-        .agg(
-            F.count(F.lit(1)).alias("attempts"),
-            F.approx_count_distinct("client_ip", rsd).alias("approx_addresses"),
-        )
+        .agg(F.count(F.lit(1)).alias("attempts"), F.coalesce(addresses, F.lit(0)).alias("approx_addresses"))
         .orderBy("user_name")
     )
 

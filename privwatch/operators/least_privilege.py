@@ -366,24 +366,18 @@ def user_role_clusters(grants_to_users: DataFrame, min_users: int = 2) -> DataFr
     Each group of at least ``min_users`` grantees is a candidate for one
     consolidated role.  Grantees are grouped by the id of their role set, so
     no two grantees are ever compared and no group's members are gathered in
-    one place (:func:`user_role_cluster_members` lists them as rows).
+    one place.
     """
     return (
         user_role_sets(grants_to_users)
-        .groupBy("cluster_id")
-        .agg(F.count(F.lit(1)).alias("users"), F.first("roles").alias("roles"))
+        .groupBy("cluster_id", "roles")
+        .agg(F.count(F.lit(1)).alias("users"))
         .where(F.col("users") >= min_users)
         .select("cluster_id", F.size("roles").alias("num_of_roles"), "roles", "users")
         .orderBy(F.desc("users"), F.desc("num_of_roles"), "cluster_id")
     )
 
 
-def user_role_cluster_members(grants_to_users: DataFrame, min_users: int = 2) -> DataFrame:
-    """(grantee_name, cluster_id) for every grantee in a :func:`user_role_clusters` group."""
-    clusters = user_role_clusters(grants_to_users, min_users).select("cluster_id")
-    return user_role_sets(grants_to_users).join(clusters, "cluster_id").select("grantee_name", "cluster_id")
-
-
 # Reference SQL (DuckDB dialect).  {as_of} is a TIMESTAMP literal.
 GRANTS_TO_PUBLIC_SQL = """
 SELECT user_name, role_name, query_text, end_time FROM query_history

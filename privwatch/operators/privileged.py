@@ -59,8 +59,8 @@ def admin_grants(statements: DataFrame, pattern: str = ADMIN_GRANT_PATTERN) -> D
 
 
 # A "grant role <role> to user|role <grantee>" statement, after leading blanks
-# and block comments; names are bare or double-quoted.
-ROLE_GRANT_TEXT = r'(?is)^\s*(?:/\*.*?\*/\s*)*grant\s+role\s+("[^"]+"|[^\s;"]+)\s+to\s+(user|role)\s+("[^"]+"|[^\s;"]+)'
+# and comments; names are bare or double-quoted.
+ROLE_GRANT_TEXT = r'(?is)^\s*(?:(?:/\*.*?\*/|--[^\n]*)\s*)*grant\s+role\s+("[^"]+"|[^\s;"]+)\s+to\s+(user|role)\s+("[^"]+"|[^\s;"]+)'
 
 
 def _identifier(raw: str) -> F.Column:

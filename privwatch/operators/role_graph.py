@@ -19,10 +19,8 @@ per-root totals never enumerate paths; they carry a path *count* per
 (root, role) pair down the levels, as exact ``decimal(38,0)`` numbers, so
 astronomically many paths (stacked diamonds) still give exact totals.
 
-Walks that follow paths refuse a cycle reachable from a root and raise
-:class:`RoleCycleError`: a walk still going after ``DEEP_HIERARCHY`` levels
-checks the graph once (:func:`assert_no_reachable_cycle`), so the usual
-shallow hierarchy pays nothing for the check.  Closure and cycle detection
+Reports that follow paths first check for a cycle reachable from a root and
+raise :class:`RoleCycleError` if there is one.  Closure and cycle detection
 accept cycles.
 """
 
@@ -37,10 +35,6 @@ from privwatch.runtime import is_empty, materialize
 
 COUNT = "decimal(38,0)"
 PATH_SEPARATOR = " -> "
-# Walks from the roots check for a reachable cycle once they pass this many
-# levels: an acyclic hierarchy that shallow needs no check, and a cycle keeps
-# a walk going, so it is always caught here.
-DEEP_HIERARCHY = 32
 # Edges followed per join by the walks from the roots: runs of up to HOPS
 # edges are joined once up front, so a hierarchy of depth H costs about H/HOPS
 # checkpointed levels instead of H.
@@ -179,17 +173,35 @@ def cycle_core(dedges: DataFrame) -> DataFrame:
     return core
 
 
+def has_cycle(dedges: DataFrame) -> bool:
+    """True if ``dedges`` holds a cycle.
+
+    The roles from which a path of n edges leads down become fewer with every
+    n until none is left, unless there is a cycle to follow for ever.
+    """
+    above = materialize(dedges.select(F.col("src").alias("v")).distinct())
+    size = above.count()
+    while size:
+        for _ in range(HOPS):
+            above = dedges.join(above, dedges["dst"] == above["v"], "left_semi").select(F.col("src").alias("v")).distinct()
+        above = materialize(above)
+        left = above.count()
+        if left == size:
+            return True
+        size = left
+    return False
+
+
 def assert_no_reachable_cycle(roots: DataFrame, dedges: DataFrame) -> None:
     """Raise :class:`RoleCycleError` if a cycle of ``dedges`` is reachable from ``roots``.
 
-    The cycle core of the whole edge list is computed first; in the usual,
-    acyclic case it is empty and no reachability walk is needed.  Otherwise a
-    core edge whose holder is reachable from a root proves a reachable cycle:
-    core edges can be followed forever, so from it a cycle is reached.
+    Only if the hierarchy has a cycle at all are the edges on or between
+    cycles looked for below the roots.
     """
-    core = cycle_core(dedges)
-    if is_empty(core):
+    dedges = materialize(dedges)
+    if not has_cycle(dedges):
         return
+    core = cycle_core(dedges)
     reach = reachable_roles(roots, dedges)
     hit = core.join(reach, core["src"] == reach["name"], "left_semi")
     if not is_empty(hit):
@@ -207,6 +219,7 @@ def role_paths(roles: DataFrame, grants_to_roles: DataFrame) -> DataFrame:
     Repeated edge rows repeat paths; the root alone is a path of level 1.
     """
     roots = materialize(root_roles(roles, grants_to_roles))
+    assert_no_reachable_cycle(roots, distinct_edges(grants_to_roles))
     edges = role_edges(grants_to_roles).select(
         F.col("grantee_name").alias("_src"), F.col("name").alias("_dst"), F.array("name").alias("_seq")
     )
@@ -235,10 +248,7 @@ def role_paths(roles: DataFrame, grants_to_roles: DataFrame) -> DataFrame:
         )
     )
     levels = [level]
-    depth = 1
     while True:
-        if depth >= DEEP_HIERARCHY and depth - HOPS < DEEP_HIERARCHY:
-            assert_no_reachable_cycle(roots, distinct_edges(grants_to_roles))
         nxt = materialize(
             level.join(jumps, level["name"] == jumps["_src"]).select(
                 "root",
@@ -250,7 +260,6 @@ def role_paths(roles: DataFrame, grants_to_roles: DataFrame) -> DataFrame:
         )
         levels.append(nxt.drop("_hops"))
         level = nxt.where(F.col("_hops") == HOPS).drop("_hops")
-        depth += HOPS
         if is_empty(level):
             break
     paths = reduce(DataFrame.unionByName, levels)
@@ -304,78 +313,64 @@ def role_path_privileges(roles: DataFrame, grants_to_roles: DataFrame) -> DataFr
     )
 
 
-def path_counts(roots: DataFrame, grants_to_roles: DataFrame) -> DataFrame:
-    """Number of distinct paths from each root to each role: (root, name, n_paths).
+def privilege_totals(roots: DataFrame, grants_to_roles: DataFrame) -> DataFrame:
+    """(name, total) of each root: the (path, live non-role privilege) entries from it down.
 
-    Level by level, the count arriving at a role is the sum over its incoming
-    edge rows of the count at the holder, so repeated edges and diamonds
-    multiply counts exactly as they multiply paths.  Each level holds at most
-    one row per (root, role) pair, whatever the number of paths.
+    Each role starts with its own privileges, or 1 if it has none.  These
+    amounts move up the edges, one level a step and times the number of
+    repeated edge rows, and every role adds up what reaches it.  A step keeps
+    one row per role, whatever the number of paths.
     """
-    mult = (
-        role_edges(grants_to_roles)
-        .groupBy(F.col("grantee_name").alias("_src"), F.col("name").alias("_dst"))
-        .agg(F.count(F.lit(1)).cast(COUNT).alias("_mult"))
+    dedges = materialize(distinct_edges(grants_to_roles))
+    assert_no_reachable_cycle(roots, dedges)
+    own = (
+        _held_privileges(grants_to_roles)
+        .groupBy(F.col("grantee_name").alias("name"))
+        .agg(F.count(F.lit(1)).cast(COUNT).alias("_w"))
     )
-    mult = materialize(mult)
-    # Hops of 1..HOPS edges with their path counts, so one join advances the
-    # walk by up to HOPS levels.
-    hop = mult.select("_src", "_dst", "_mult", F.lit(1).alias("_hops"))
-    hops = [hop]
-    for _ in range(HOPS - 1):
-        hop = materialize(
-            hop.join(mult.select(F.col("_src").alias("_via"), F.col("_dst").alias("_to"), F.col("_mult").alias("_m")),
-                     F.col("_dst") == F.col("_via"))
-            .groupBy("_src", F.col("_to").alias("_dst"), "_hops")
-            .agg(F.sum(F.col("_mult") * F.col("_m")).cast(COUNT).alias("_mult"))
-            .select("_src", "_dst", "_mult", (F.col("_hops") + 1).alias("_hops"))
-        )
-        hops.append(hop)
-    jumps = materialize(reduce(DataFrame.unionByName, hops))
-    level = materialize(
-        roots.select(F.col("name").alias("root"), "name", F.lit(1).cast(COUNT).alias("n_paths"))
+    # Only roles below the roots matter: unreachable cycles would never end.
+    names = reachable_roles(roots, dedges)
+    state = names.join(own, "name", "left").select(
+        "name", F.coalesce("_w", F.lit(1).cast(COUNT)).alias("moving"), F.coalesce("_w", F.lit(1).cast(COUNT)).alias("total")
     )
-    reached = [level]
-    depth = 1
-    while True:
-        if depth >= DEEP_HIERARCHY and depth - HOPS < DEEP_HIERARCHY:
-            assert_no_reachable_cycle(roots, distinct_edges(grants_to_roles))
-        nxt = materialize(
-            level.join(jumps, level["name"] == jumps["_src"])
-            .groupBy("root", F.col("_dst").alias("name"), "_hops")
-            .agg(F.sum(F.col("n_paths") * F.col("_mult")).cast(COUNT).alias("n_paths"))
-        )
-        reached.append(nxt.select("root", "name", "n_paths"))
-        level = nxt.where(F.col("_hops") == HOPS).select("root", "name", "n_paths")
-        depth += HOPS
-        if is_empty(level):
-            break
-    allp = reduce(DataFrame.unionByName, reached)
-    return allp.groupBy("root", "name").agg(F.sum("n_paths").cast(COUNT).alias("n_paths"))
+    state = materialize(state)
+    names = state.select("name")
+    steps = (
+        role_edges(grants_to_roles)
+        .join(names.withColumnRenamed("name", "_held"), F.col("name") == F.col("_held"), "left_semi")
+        .groupBy(F.col("name").alias("_from"), F.col("grantee_name").alias("_to"))
+        .agg(F.count(F.lit(1)).cast(COUNT).alias("_times"))
+        # A role also hands its total on to itself.
+        .unionByName(names.select(F.col("name").alias("_from"), F.col("name").alias("_to"), F.lit(None).cast(COUNT).alias("_times")))
+    )
+    steps = materialize(steps)
+    zero = F.lit(0).cast(COUNT)
+    while not is_empty(state.where(F.col("moving") > 0)):
+        for _ in range(HOPS):
+            moved = F.coalesce(F.col("moving") * F.col("_times"), zero)
+            kept = F.when(F.col("_times").isNull(), F.col("total")).otherwise(moved)
+            state = (
+                state.join(steps, state["name"] == steps["_from"])
+                .groupBy(F.col("_to").alias("name"))
+                .agg(F.sum(moved).cast(COUNT).alias("moving"), F.sum(kept).cast(COUNT).alias("total"))
+            )
+        state = materialize(state)
+    return state.select("name", "total")
 
 
 def root_privilege_counts(roles: DataFrame, grants_to_roles: DataFrame) -> DataFrame:
     """Per root role, the number of (path, live non-role privilege) entries beneath it.
 
     Equal to counting the rows of :func:`role_path_privileges` per root, where
-    a path whose last role holds nothing counts once; computed without listing
-    a single path as ``sum(paths(root, v) * max(1, privileges(v)))``.
+    a path whose last role holds nothing counts once, but without listing a
+    path.  Live roles that share a name keep a row each.
     """
     roots = materialize(root_roles(roles, grants_to_roles))
-    counts = path_counts(roots, grants_to_roles)
-    weight = (
-        _held_privileges(grants_to_roles)
-        .groupBy(F.col("grantee_name").alias("name"))
-        .agg(F.count(F.lit(1)).cast(COUNT).alias("_w"))
-    )
+    totals = privilege_totals(roots, grants_to_roles)
     return (
-        counts.join(weight, "name", "left")
-        .groupBy(F.col("root").alias("role"))
-        .agg(
-            F.sum(F.col("n_paths") * F.greatest(F.coalesce("_w", F.lit(1).cast(COUNT)), F.lit(1)))
-            .cast("long")
-            .alias("num_of_privs")
-        )
+        roots.select("name")
+        .join(totals, "name")
+        .select(F.col("name").alias("role"), F.col("total").cast("long").alias("num_of_privs"))
         .orderBy(F.desc("num_of_privs"), "role")
     )
 

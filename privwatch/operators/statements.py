@@ -236,7 +236,7 @@ def leading_words(text: F.Column) -> tuple[F.Column, F.Column]:
     """The first and the first two words of a statement, lower-cased, after
     removing comments and leading blanks."""
     s = F.lower(text)
-    s = F.regexp_replace(s, r"/\*.*?\*/", " ")
+    s = F.regexp_replace(s, r"(?s)/\*.*?\*/", " ")
     s = F.regexp_replace(s, r"--[^\n]*", " ")
     s = F.regexp_replace(s, r"\s+", " ")
     s = F.trim(s)

@@ -39,28 +39,26 @@ from privwatch.streaming.sinks import (
     read_or_empty,
 )
 
+FILES_PER_BATCH = 200
+
+
 def read_stream(
     spark: SparkSession,
     folder: str,
     table: str,
     fmt: str = "parquet",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     file_pattern: str | None = None,
 ) -> DataFrame:
     """A stream of the files arriving in ``folder``, read with the table's declared schema.
 
-    By default only files named ``<table>*.<fmt>`` are read, so one landing
-    folder can serve several tables; pass ``file_pattern="*"`` for a folder
-    that holds one table only.
+    By default the files named ``<table>*.<fmt>`` are read, and those inside
+    folders of such names, so one landing folder can serve several tables;
+    pass ``file_pattern="*"`` for a folder that holds one table only.  A batch
+    takes ``max_files_per_trigger`` files at most, so a backlog comes in parts.
     """
-    reader = (
-        spark.readStream.format(fmt)
-        .schema(SCHEMAS[table])
-        .option("pathGlobFilter", file_pattern or f"{table}*.{fmt}")
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder)
+    reader = spark.readStream.format(fmt).schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(f"{folder}/{file_pattern or f'{table}*.{fmt}'}")
 
 
 def _start(df: DataFrame, sink, checkpoint: str, mode: str = "append", once: bool = True) -> StreamingQuery:

@@ -31,7 +31,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType, fmt: str =
     """The table at ``path``, or an empty frame of ``schema`` if nothing was written yet."""
     try:
         return spark.read.format(fmt).schema(schema).load(path)
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -62,7 +64,7 @@ def append_new_by_key(
         fresh = rows.join(existing.select(*key, partition_col), [*key, partition_col], "left_anti")
         # Range-partitioning on (day, key) keeps each day in few files while a
         # day holding most of the batch is still split across tasks.
-        fresh = fresh.repartitionByRange(spark.sparkContext.defaultParallelism, partition_col, *key)
+        fresh = fresh.repartitionByRange(partition_col, *key)
         fresh.write.mode("append").format(fmt).partitionBy(partition_col).save(target)
         return days
     finally:

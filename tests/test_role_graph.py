@@ -151,7 +151,7 @@ def test_unreachable_cycle_is_ignored_and_revoked_edges_do_not_count(spark):
 
 
 def test_deep_chain_passes_the_cycle_check(spark):
-    n = rg.DEEP_HIERARCHY + 3
+    n = 35
     names = [f"C{i}" for i in range(n)]
     edges = [(names[i], names[i + 1]) for i in range(n - 1)]
     g = grants_frame(spark, edges)
@@ -178,3 +178,25 @@ def test_ancestors_of_a_role(spark):
     g = grants_frame(spark, edges)
     got = {r["role"]: r["depth"] for r in rg.ancestors_of("ADMIN", g).collect()}
     assert got == {"B": 1, "C": 1, "A": 2, "D": 3}
+
+
+def test_cycle_with_repeated_edges_fails_before_any_path_is_listed(spark):
+    # Two roles below a root hold each other, each grant row twice: the paths would double for ever.
+    edges = [("ROOT", "A")] + [("A", "B"), ("B", "A")] * 2
+    roles = spark.createDataFrame([(1, "ROOT", None), (2, "A", None), (3, "B", None)], "role_id long, name string, deleted_on timestamp")
+    grants = spark.createDataFrame(
+        [(None, "USAGE", "ROLE", held, holder) for holder, held in edges],
+        "deleted_on timestamp, privilege string, granted_on string, name string, grantee_name string",
+    )
+    for report in (rg.role_paths, rg.role_path_privileges, rg.root_privilege_counts):
+        with pytest.raises(rg.RoleCycleError):
+            report(roles, grants).collect()
+
+
+def test_live_roots_that_share_a_name_keep_a_row_each(spark):
+    roles = spark.createDataFrame([(1, "X", None), (2, "X", None)], "role_id long, name string, deleted_on timestamp")
+    grants = spark.createDataFrame(
+        [(None, "SELECT", "TABLE", f"T{i}", "X") for i in range(3)],
+        "deleted_on timestamp, privilege string, granted_on string, name string, grantee_name string",
+    )
+    assert [tuple(r) for r in rg.root_privilege_counts(roles, grants).collect()] == [("X", 3), ("X", 3)]
