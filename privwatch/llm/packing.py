@@ -100,13 +100,20 @@ def plan_sequences(histogram: np.ndarray) -> list[np.ndarray]:
 
     Returns columns length, count, sequence, offset: the next ``count``
     documents of that length go to the sequences from ``sequence`` on, one in
-    each, at ``offset``.
+    each, at ``offset``.  Patterns of up to three documents suit most
+    histograms, those of two flat ones; the plan with fewer sequences counts.
     """
+    patterns = fill_patterns(np.flatnonzero(histogram), len(histogram) - 1)
+    plans = [_plan_with(histogram, p) for p in (patterns, patterns[patterns[:, 0] == 0])]
+    return min(plans, key=lambda plan: (plan[2] + plan[1]).max(initial=0))
+
+
+def _plan_with(histogram: np.ndarray, patterns: np.ndarray) -> list[np.ndarray]:
+    """The plan that repeats ``patterns`` and packs what they leave."""
     capacity = len(histogram) - 1
     left = histogram.astype(np.int64).copy()
     slots: list[tuple[int, int, int, int]] = []
     sequences = 0
-    patterns = fill_patterns(np.flatnonzero(left), capacity)
     repeats = fit_repeats(patterns, left)
     # Rounding carries the fractions on to the next pattern, so sums stay right.
     rounded = np.diff(np.floor(np.cumsum(repeats) + 0.5), prepend=0).astype(np.int64)

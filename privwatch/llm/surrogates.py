@@ -28,7 +28,7 @@ PATTERNS = (
     r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",  # social security number
     r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",  # bank account
     r"(?<=\bA[KS]IA)[A-Z0-9]{16}\b",  # cloud access key, after its prefix
-    r"(?<=[=:]|[=:][ \"']|[=:] [\"'])(?<=\b(?i:password|passwd|pwd|secret|token|api[_-]?key) ?[=:] ?[\"']?)[^\s\"']{6,200}",  # assigned secret
+    r"(?<=[=:]|[=:][ \"']|[=:] [\"'])(?<=\b(?i:password|passwd|pwd|secret|token|api[_-]?key) ?[=:] ?[\"']?)[^\s\"']{5,200}[^\s\"'.,;:!?)]",  # assigned secret
     rf"(?<= )(?=\p{{Lu}})(?<={_TITLE}){_NAME}",  # the name after a title
     rf"(?<= )(?=\p{{Lu}})(?<={_TITLE}{_NAME} ){_NAME}",  # and the one after that
 )

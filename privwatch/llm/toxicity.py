@@ -73,7 +73,7 @@ class ToxicityChain:
                 if found:
                     row[list(found)] = 1
             rows.append(row)
-        return np.array(rows, np.float32).reshape(-1, len(self.columns))
+        return np.array(rows, np.float32).reshape(len(rows), len(self.columns))
 
     def predict(self, texts: Iterable[Iterable[str]]) -> np.ndarray:
         """Probability of each category (columns) for each text (rows)."""
