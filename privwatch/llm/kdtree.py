@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from privwatch.llm.batches import written_once
 from privwatch.llm.vectors import best, search_shards, sharded, usable
 
 LEAF_ROWS = 128
@@ -96,7 +97,7 @@ def exact_top(vectors: DataFrame, is_query: Column, k: int, id_column: str = "ve
             yield i, ids[found[top]], scores[top]
 
     asked = rows.where("asks").withColumn("shards", F.array("shard")).withColumn("floor", F.lit(float("-inf")))
-    near = best(search_shards(rows, asked, search), k)
+    near = written_once(best(search_shards(rows, asked, search), k), "own-shard")
     reached = near.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("reached"))
     others = F.filter(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>"), lambda s: s != F.col("shard"))
     onward = asked.drop("floor").withColumn("shards", others).join(reached, "vec_id", "left")
