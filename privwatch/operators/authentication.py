@@ -10,7 +10,7 @@ aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from privwatch.functions.timefns import hour_start
@@ -19,6 +19,22 @@ from privwatch.runtime import materialize
 DEFAULT_EXCLUDED_USERS = ("WORKSHEETS_APP_USER",)
 
 
+def login_summary(logins: DataFrame) -> DataFrame:
+    """Attempts counted per user, outcome, message and factors.
+
+    :func:`login_failures`, :func:`login_failures_by_user`, :func:`auth_by_method`
+    and :func:`keypair_bypass` give the same rows on this summary as on the log,
+    so a run of all four reads the log once.
+    """
+    keys = ("user_name", "is_success", "error_message", "first_authentication_factor", "second_authentication_factor")
+    return logins.groupBy(*keys).agg(F.count(F.lit(1)).alias("attempts"))
+
+
+def _attempts(logins: DataFrame) -> Column:
+    """Counts attempts: one per row of the log, or those a summary row stands for."""
+    return F.sum("attempts") if "attempts" in logins.columns else F.count(F.lit(1))
+
+
 def login_failures(logins: DataFrame) -> DataFrame:
     """Failed attempts per exact (user_name, error_message), largest first.
 
@@ -28,7 +44,7 @@ def login_failures(logins: DataFrame) -> DataFrame:
     return (
         logins.where(F.col("is_success") == "NO")
         .groupBy("user_name", "error_message")
-        .agg(F.count(F.lit(1)).alias("num_of_failures"))
+        .agg(_attempts(logins).alias("num_of_failures"))
         .orderBy(F.desc("num_of_failures"), "user_name", "error_message")
     )
 
@@ -76,7 +92,7 @@ def auth_by_method(logins: DataFrame, exclude_users=DEFAULT_EXCLUDED_USERS) -> D
     return (
         _successes_by_named_users(logins, exclude_users)
         .groupBy(_method_label().alias("authentication_method"))
-        .agg(F.count(F.lit(1)).alias("num_of_events"))
+        .agg(_attempts(logins).alias("num_of_events"))
         .orderBy(F.desc("num_of_events"), "authentication_method")
     )
 
@@ -116,7 +132,7 @@ def keypair_bypass(logins: DataFrame, users: DataFrame, service_pattern: str = "
             & F.col("user_name").ilike(service_pattern)
         )
         .groupBy("user_name", "first_authentication_factor", "second_authentication_factor")
-        .agg(F.count(F.lit(1)).alias("attempts"))
+        .agg(_attempts(logins).alias("attempts"))
     )
     key_holders = (
         users.where(F.col("has_rsa_public_key"))
@@ -330,18 +346,28 @@ def daily_login_features(logins: DataFrame, night_hours: tuple[int, int] = (0, 6
     return daily.join(new_addresses, ["user_name", "day"], "left").fillna(0, ["new_addresses"])
 
 
-def login_anomaly_scores(logins: DataFrame, min_days: int = 3) -> DataFrame:
+def _deviation(value: str, group: str) -> Column:
+    """How far a value lies above the mean of the other rows of its group, in their
+    standard deviations, or in events where they deviate by less than one; 0
+    where there are no other rows."""
+    x, others = F.col(value), F.nullif(F.col(f"{group}_rows") - 1, F.lit(0))
+    mean = (F.col(f"{group}_sum_{value}") - x) / others
+    variance = (F.col(f"{group}_squares_{value}") - x * x) / others - mean * mean
+    return F.coalesce((x - mean) / F.sqrt(F.greatest(variance, F.lit(1.0))), F.lit(0.0))
+
+
+def login_anomaly_scores(logins: DataFrame) -> DataFrame:
     """Score each user's login behaviour against their own history and their peers.
 
-    For every user-day, each feature of :func:`daily_login_features` is turned
-    into two z-scores: against the user's own days (mean and standard
-    deviation over all of that user's active days) and against all users on
-    the same day.  A user-day's score is the largest of these z-scores; the
-    user's ``anomaly_score`` is the largest over their days, reported with
-    that day and its features.  Users active on fewer than ``min_days`` days
-    get no own-history z-score (too little history for a baseline).
+    For every user-day, each feature of :func:`daily_login_features` is compared
+    with the user's other active days and with the other users of the same day.
+    The day scored is never part of its own baseline, so a spike can't hide
+    itself.  Differences are counted in standard deviations of the baseline, of
+    at least one event, so quiet and even histories give finite scores.  A
+    user-day's score is the largest of these; the user's ``anomaly_score`` is
+    the largest over their days, reported with that day and its features.
 
-    Baselines are grouped aggregates joined back (never a window over all
+    Baselines are sums and sums of squares joined back (never a window over all
     users of a day), so a busy day or a busy user costs no single task more
     than its own aggregate rows.  The daily table (one row per active user
     and day) is checkpointed once and read by both baselines and the scoring
@@ -349,31 +375,24 @@ def login_anomaly_scores(logins: DataFrame, min_days: int = 3) -> DataFrame:
     """
     daily = materialize(daily_login_features(logins))
     feats = list(ANOMALY_FEATURES)
-    own = daily.groupBy("user_name").agg(
-        F.count(F.lit(1)).alias("days_active"),
-        *[F.avg(f).alias(f"_own_mean_{f}") for f in feats],
-        *[F.stddev_pop(f).alias(f"_own_sd_{f}") for f in feats],
-    )
-    peers = daily.groupBy("day").agg(
-        *[F.avg(f).alias(f"_peer_mean_{f}") for f in feats],
-        *[F.stddev_pop(f).alias(f"_peer_sd_{f}") for f in feats],
-    )
 
-    def z(value: str, mean: str, sd: str) -> F.Column:
-        return F.when(F.col(sd) > 0, (F.col(value) - F.col(mean)) / F.col(sd)).otherwise(F.lit(0.0))
+    def baseline(by: str, group: str) -> DataFrame:
+        return daily.groupBy(by).agg(
+            F.count(F.lit(1)).alias(f"{group}_rows"),
+            *[F.sum(f).alias(f"{group}_sum_{f}") for f in feats],
+            *[F.sum(F.col(f) * F.col(f)).alias(f"{group}_squares_{f}") for f in feats],
+        )
 
-    own_z = F.greatest(*[z(f, f"_own_mean_{f}", f"_own_sd_{f}") for f in feats])
-    peer_z = F.greatest(*[z(f, f"_peer_mean_{f}", f"_peer_sd_{f}") for f in feats])
     scored = (
-        daily.join(own, "user_name")
-        .join(peers, "day")
+        daily.join(baseline("user_name", "own"), "user_name")
+        .join(baseline("day", "peer"), "day")
         .select(
             "user_name",
             "day",
-            "days_active",
+            F.col("own_rows").alias("days_active"),
             *feats,
-            F.when(F.col("days_active") >= min_days, own_z).otherwise(F.lit(0.0)).alias("own_z"),
-            peer_z.alias("peer_z"),
+            F.greatest(*[_deviation(f, "own") for f in feats]).alias("own_z"),
+            F.greatest(*[_deviation(f, "peer") for f in feats]).alias("peer_z"),
         )
         .withColumn("score", F.greatest("own_z", "peer_z"))
     )

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from privwatch.functions.timefns import ago
 from privwatch.operators import role_graph
 from privwatch.operators.privileged import ADMIN_ROLE, rounded_ratio
+from privwatch.runtime import materialize
 
 TRUSTED_GRANTORS = ("ACCOUNTADMIN", "SECURITYADMIN")
 PUBLIC_GRANT_PATTERN = "%to%public%"
@@ -128,7 +129,7 @@ def least_used_role_grants(
 ) -> DataFrame:
     """For every live user grant: last use and number of statements run under it.
 
-    Usage is aggregated per (user, role) before the left join.  An unused
+    Usage is aggregated per (user, role) and kept, so the log is read once.  An unused
     grant, or one whose statements never ended, gets the log's earliest start
     time (a scalar subquery, computed once) as ``last_used``; only
     ``times_used = 0`` marks it unused.  ``age``
@@ -136,8 +137,9 @@ def least_used_role_grants(
     """
     usage = statements.groupBy(
         F.col("user_name").alias("grantee_name"), F.col("role_name").alias("role")
-    ).agg(F.max("end_time").alias("_last"), F.count(F.lit(1)).alias("_times"))
-    earliest = statements.agg(F.min("start_time")).scalar()
+    ).agg(F.max("end_time").alias("_last"), F.count(F.lit(1)).alias("_times"), F.min("start_time").alias("_first"))
+    usage = materialize(usage)
+    earliest = usage.agg(F.min("_first")).scalar()
     return (
         _live(grants_to_users)
         .select("grantee_name", "role", "created_on")
@@ -345,35 +347,66 @@ def inherited_admins_without_mfa(
     )
 
 
-def user_role_sets(grants_to_users: DataFrame) -> DataFrame:
-    """Per grantee: the sorted set of live directly granted roles and its cluster id.
-
-    The set is bounded by the number of distinct roles a grantee holds (its
-    ``collect_set`` combines map-side); the id is the first 16 hex digits of
-    the SHA-256 of the sorted names joined by U+0001.
-    """
+def role_sets(grants_to_users: DataFrame) -> DataFrame:
+    """Distinct sets of live directly granted roles: (set_id, roles, users holding exactly this set)."""
     return (
         _live(grants_to_users)
         .groupBy("grantee_name")
         .agg(F.array_sort(F.collect_set("role")).alias("roles"))
-        .withColumn("cluster_id", F.sha2(F.array_join("roles", "\u0001"), 256).substr(1, 16))
+        .groupBy("roles")
+        .agg(F.count(F.lit(1)).alias("users"))
+        .select(F.sha2(F.to_json("roles"), 256).alias("set_id"), "roles", "users")
     )
 
 
-def user_role_clusters(grants_to_users: DataFrame, min_users: int = 2) -> DataFrame:
-    """Groups of grantees holding exactly the same set of live directly granted roles.
+def user_role_clusters(grants_to_users: DataFrame, similarity: float = 0.6, bands: int = 24) -> DataFrame:
+    """Groups of grantees whose sets of live directly granted roles are alike.
 
-    Each group of at least ``min_users`` grantees is a candidate for one
-    consolidated role.  Grantees are grouped by the id of their role set, so
-    no two grantees are ever compared and no group's members are gathered in
-    one place.
+    Each group is a candidate for one consolidated role.  Two sets are alike when
+    they share at least ``similarity`` of their joint roles.  A set follows the
+    set held by most users among those alike that it meets, and a group is
+    everything that follows one set in the end; ``roles`` is that set,
+    ``role_sets`` the number of different sets and ``users`` the number of
+    grantees.  Every grantee is in exactly one group.
+
+    Grantees are first reduced to distinct sets.  Sets meet in ``bands`` of two
+    minimum hashes (two sets at the threshold share one with a probability of
+    over 99.99%), where each is compared with the most common set only, so no
+    group is ever paired up with itself.
     """
+    sets = materialize(role_sets(grants_to_users))
+
+    def smallest(seed: int) -> Column:
+        return F.array_min(F.transform("roles", lambda role: F.xxhash64(role, F.lit(seed))))
+
+    keys = [F.xxhash64(F.lit(b), smallest(2 * b), smallest(2 * b + 1)) for b in range(bands)]
+    banded = sets.select("*", F.explode(F.array(*keys)).alias("band"))
+    leaders = banded.groupBy("band").agg(F.max(F.struct("users", "set_id", "roles")).alias("leader"))
+    shared = F.size(F.array_intersect("roles", "leader.roles"))
+    alike = shared >= similarity * F.size(F.array_union("roles", "leader.roles"))
+    follows = (
+        banded.join(leaders, "band")
+        .where(alike)
+        .groupBy("set_id")
+        .agg(F.max(F.struct("leader.users", "leader.set_id")).alias("most"))
+        .select("set_id", F.col("most.set_id").alias("head"))
+    )
+    # Each set follows itself or a more common one, so the heads' heads lead to the top.
+    heads = materialize(sets.select("set_id").join(follows, "set_id", "left").select("set_id", F.coalesce("head", "set_id").alias("head")))
+    while True:
+        above = heads.select(F.col("set_id").alias("head"), F.col("head").alias("top"))
+        raised = materialize(heads.join(above, "head").select("set_id", "head", "top"))
+        if raised.where(F.col("head") != F.col("top")).isEmpty():
+            break
+        heads = raised.select("set_id", F.col("top").alias("head"))
+    groups = (
+        sets.join(heads, "set_id")
+        .groupBy(F.col("head").alias("cluster_id"))
+        .agg(F.count(F.lit(1)).alias("role_sets"), F.sum("users").alias("users"))
+    )
     return (
-        user_role_sets(grants_to_users)
-        .groupBy("cluster_id", "roles")
-        .agg(F.count(F.lit(1)).alias("users"))
-        .where(F.col("users") >= min_users)
-        .select("cluster_id", F.size("roles").alias("num_of_roles"), "roles", "users")
+        groups.join(sets.select(F.col("set_id").alias("cluster_id"), "roles"), "cluster_id")
+        .select("cluster_id", F.size("roles").alias("num_of_roles"), "roles", "role_sets", "users")
         .orderBy(F.desc("users"), F.desc("num_of_roles"), "cluster_id")
     )
 
@@ -511,12 +544,3 @@ SELECT u.user_id, u.name, a.direct,
 FROM account_users u JOIN ({INHERITED_ADMIN_USERS_SQL}) a ON a.grantee_name = u.name
 WHERE u.deleted_on IS NULL AND u.has_password AND NOT u.ext_authn_duo
 """
-
-USER_ROLE_CLUSTERS_SQL = """
-WITH sets AS (
-  SELECT grantee_name, list_sort(list(DISTINCT role) FILTER (WHERE role IS NOT NULL)) AS roles
-  FROM grants_to_users WHERE deleted_on IS NULL GROUP BY grantee_name)
-SELECT substr(sha256(array_to_string(roles, chr(1))), 1, 16) AS cluster_id,
-       len(roles) AS num_of_roles, roles, count(*) AS users
-FROM sets GROUP BY roles HAVING count(*) >= 2
-"""

@@ -55,13 +55,13 @@ def failed_statements_by_user(statements: DataFrame) -> DataFrame:
 def statement_fingerprints(statements: DataFrame) -> DataFrame:
     """Statements grouped by normalised text shape (see :func:`fingerprint`).
 
-    Copies are removed by ``query_id`` before the (regular-expression) text
-    normalisation, which then runs once per statement.
+    Texts are normalised where they are read, so only their shapes are moved
+    to remove copies by ``query_id``.
     """
     return (
-        statements.select("query_id", "query_text", "user_name", "start_time")
+        statements.select("query_id", fingerprint(F.col("query_text")).alias("fingerprint"), "user_name", "start_time")
         .dropDuplicates(["query_id"])
-        .groupBy(fingerprint(F.col("query_text")).alias("fingerprint"))
+        .groupBy("fingerprint")
         .agg(
             F.count(F.lit(1)).alias("statements"),
             F.count_distinct("user_name").alias("users"),
@@ -253,15 +253,15 @@ def statement_type_model(statements: DataFrame) -> DataFrame:
     the number of typed statements with the key and ``confidence`` the share
     that has the chosen type (ties go to the alphabetically first type).
     """
+    one, two = leading_words(F.col("query_text"))
     typed = (
         statements.where(F.col("query_type").isNotNull() & (F.col("query_type") != "UNKNOWN"))
-        .select("query_id", "query_text", "query_type")
+        .select("query_id", "query_type", one.alias("one"), two.alias("two"))
         .dropDuplicates(["query_id"])
     )
-    one, two = leading_words(F.col("query_text"))
     keyed = typed.select(
-        "query_type", F.explode(F.array(F.struct(F.lit(2).alias("key_words"), two.alias("key")),
-                                        F.struct(F.lit(1).alias("key_words"), one.alias("key")))).alias("k")
+        "query_type", F.explode(F.array(F.struct(F.lit(2).alias("key_words"), F.col("two").alias("key")),
+                                        F.struct(F.lit(1).alias("key_words"), F.col("one").alias("key")))).alias("k")
     ).select("query_type", "k.key_words", "k.key").where(F.col("key").isNotNull())
     counts = keyed.groupBy("key_words", "key", "query_type").agg(F.count(F.lit(1)).alias("n"))
     # The smallest (-n, type) is the most frequent type, ties to the first name.

@@ -2,7 +2,9 @@
 returns one report as a lazy DataFrame.
 
 ``source`` is a folder holding ``<table>.parquet`` (or another format, given
-by ``fmt``), or a catalog database name with ``fmt="table"``.  Jobs that
+by ``fmt``), a catalog database name with ``fmt="table"``, or a mapping from
+table names to places.  Further keyword arguments (``settings``) go to the
+report, for example ``trusted_grantors`` or ``service_pattern``.  Jobs that
 depend on a reference time take ``as_of``; it defaults to the current time,
 read once per call.  Nothing is collected: the caller decides whether to
 show, write or count the result.
@@ -27,13 +29,13 @@ from privwatch.operators import (
 from privwatch.plans import suites
 from privwatch.runtime import scratch_folder
 from privwatch.sources import tables
-from privwatch.sources.tables import AuditTables
+from privwatch.sources.tables import AuditTables, Source
 from privwatch.streaming import jobs as sj
 
 AsOf = _dt.datetime | str | None
 
 
-def _t(spark: SparkSession, source: str, table: str, fmt: str) -> DataFrame:
+def _t(spark: SparkSession, source: Source, table: str, fmt: str) -> DataFrame:
     return tables.scan(spark, source, table, fmt)
 
 
@@ -68,314 +70,314 @@ def _schemata(spark, source, fmt):
 # Typed scans and the load check.
 
 
-def load_audit_tables(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def load_audit_tables(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     """Row counts of the seven audit tables, after checking their declared columns."""
     return tables.load_audit_tables(AuditTables.load(spark, source, fmt))
 
 
-def scan_login_history(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    return _logins(spark, source, fmt).select(*tables.SCAN_COLUMNS["login_history"])
+def scan_login_history(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
+    return tables.scan(spark, source, "login_history", fmt, tables.SCAN_COLUMNS["login_history"])
 
 
-def scan_query_history(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    return _statements(spark, source, fmt).select(*tables.SCAN_COLUMNS["query_history"])
+def scan_query_history(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
+    return tables.scan(spark, source, "query_history", fmt, tables.SCAN_COLUMNS["query_history"])
 
 
-def scan_users(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    return _users(spark, source, fmt).select(*tables.SCAN_COLUMNS["account_users"])
+def scan_users(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
+    return tables.scan(spark, source, "account_users", fmt, tables.SCAN_COLUMNS["account_users"])
 
 
-def scan_roles(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    return _roles(spark, source, fmt).select(*tables.SCAN_COLUMNS["account_roles"])
+def scan_roles(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
+    return tables.scan(spark, source, "account_roles", fmt, tables.SCAN_COLUMNS["account_roles"])
 
 
-def scan_grants_to_users(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    return _user_grants(spark, source, fmt).select(*tables.SCAN_COLUMNS["grants_to_users"])
+def scan_grants_to_users(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
+    return tables.scan(spark, source, "grants_to_users", fmt, tables.SCAN_COLUMNS["grants_to_users"])
 
 
-def scan_grants_to_roles(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    return _role_grants(spark, source, fmt).select(*tables.SCAN_COLUMNS["grants_to_roles"])
+def scan_grants_to_roles(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
+    return tables.scan(spark, source, "grants_to_roles", fmt, tables.SCAN_COLUMNS["grants_to_roles"])
 
 
-def scan_schemata(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    return _schemata(spark, source, fmt).select(*tables.SCAN_COLUMNS["schemata"])
+def scan_schemata(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
+    return tables.scan(spark, source, "schemata", fmt, tables.SCAN_COLUMNS["schemata"])
 
 
 # Authentication.
 
 
-def login_failures(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def login_failures(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return auth.login_failures(_logins(spark, source, fmt))
 
 
-def login_failures_by_user(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def login_failures_by_user(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return auth.login_failures_by_user(_logins(spark, source, fmt))
 
 
-def auth_by_method(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    return auth.auth_by_method(_logins(spark, source, fmt))
+def auth_by_method(spark: SparkSession, source: Source, fmt: str = "parquet", **settings) -> DataFrame:
+    return auth.auth_by_method(_logins(spark, source, fmt), **settings)
 
 
-def auth_method_trend_daily(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    return auth.auth_method_trend_daily(_logins(spark, source, fmt))
+def auth_method_trend_daily(spark: SparkSession, source: Source, fmt: str = "parquet", **settings) -> DataFrame:
+    return auth.auth_method_trend_daily(_logins(spark, source, fmt), **settings)
 
 
-def keypair_bypass(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    return auth.keypair_bypass(_logins(spark, source, fmt), _users(spark, source, fmt))
+def keypair_bypass(spark: SparkSession, source: Source, fmt: str = "parquet", **settings) -> DataFrame:
+    return auth.keypair_bypass(_logins(spark, source, fmt), _users(spark, source, fmt), **settings)
 
 
-def login_outcomes_daily(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def login_outcomes_daily(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return auth.login_outcomes_daily(_logins(spark, source, fmt))
 
 
-def unknown_user_login_failures(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def unknown_user_login_failures(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return auth.unknown_user_login_failures(_logins(spark, source, fmt), _users(spark, source, fmt))
 
 
-def password_spray_sources(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    return auth.password_spray_sources(_logins(spark, source, fmt))
+def password_spray_sources(spark: SparkSession, source: Source, fmt: str = "parquet", **settings) -> DataFrame:
+    return auth.password_spray_sources(_logins(spark, source, fmt), **settings)
 
 
-def approx_distinct_login_ips(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    return auth.approx_distinct_login_ips(_logins(spark, source, fmt))
+def approx_distinct_login_ips(spark: SparkSession, source: Source, fmt: str = "parquet", **settings) -> DataFrame:
+    return auth.approx_distinct_login_ips(_logins(spark, source, fmt), **settings)
 
 
 # Privileged access.
 
 
-def admin_grants(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    return priv.admin_grants(_statements(spark, source, fmt))
+def admin_grants(spark: SparkSession, source: Source, fmt: str = "parquet", **settings) -> DataFrame:
+    return priv.admin_grants(_statements(spark, source, fmt), **settings)
 
 
-def role_grant_statements(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def role_grant_statements(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return priv.role_grant_statements(_statements(spark, source, fmt))
 
 
-def admins_without_mfa(spark: SparkSession, source: str, fmt: str = "parquet", as_of: AsOf = None) -> DataFrame:
+def admins_without_mfa(spark: SparkSession, source: Source, fmt: str = "parquet", as_of: AsOf = None, **settings) -> DataFrame:
     return priv.admins_without_mfa(
-        _users(spark, source, fmt), _user_grants(spark, source, fmt), resolve_as_of(as_of)
+        _users(spark, source, fmt), _user_grants(spark, source, fmt), resolve_as_of(as_of), **settings
     )
 
 
-def admin_default_roles(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    return priv.admin_default_roles(_users(spark, source, fmt), _user_grants(spark, source, fmt))
+def admin_default_roles(spark: SparkSession, source: Source, fmt: str = "parquet", **settings) -> DataFrame:
+    return priv.admin_default_roles(_users(spark, source, fmt), _user_grants(spark, source, fmt), **settings)
 
 
-def admin_default_role_users(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    return priv.admin_default_role_users(_users(spark, source, fmt), _user_grants(spark, source, fmt))
+def admin_default_role_users(spark: SparkSession, source: Source, fmt: str = "parquet", **settings) -> DataFrame:
+    return priv.admin_default_role_users(_users(spark, source, fmt), _user_grants(spark, source, fmt), **settings)
 
 
-def stale_admins(spark: SparkSession, source: str, fmt: str = "parquet", as_of: AsOf = None) -> DataFrame:
+def stale_admins(spark: SparkSession, source: Source, fmt: str = "parquet", as_of: AsOf = None, **settings) -> DataFrame:
     return priv.stale_admins(
-        _users(spark, source, fmt), _user_grants(spark, source, fmt), resolve_as_of(as_of)
+        _users(spark, source, fmt), _user_grants(spark, source, fmt), resolve_as_of(as_of), **settings
     )
 
 
-def admin_role_routine_use(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    return priv.admin_role_routine_use(_statements(spark, source, fmt))
+def admin_role_routine_use(spark: SparkSession, source: Source, fmt: str = "parquet", **settings) -> DataFrame:
+    return priv.admin_role_routine_use(_statements(spark, source, fmt), **settings)
 
 
-def mfa_coverage_summary(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def mfa_coverage_summary(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return priv.mfa_coverage_summary(_users(spark, source, fmt))
 
 
 # Identity.
 
 
-def oldest_passwords(spark: SparkSession, source: str, fmt: str = "parquet", as_of: AsOf = None) -> DataFrame:
+def oldest_passwords(spark: SparkSession, source: Source, fmt: str = "parquet", as_of: AsOf = None) -> DataFrame:
     return ident.oldest_passwords(_users(spark, source, fmt), resolve_as_of(as_of))
 
 
-def stale_users(spark: SparkSession, source: str, fmt: str = "parquet", as_of: AsOf = None) -> DataFrame:
+def stale_users(spark: SparkSession, source: Source, fmt: str = "parquet", as_of: AsOf = None) -> DataFrame:
     return ident.stale_users(_users(spark, source, fmt), resolve_as_of(as_of))
 
 
-def scim_token_lifecycle(spark: SparkSession, source: str, fmt: str = "parquet", as_of: AsOf = None) -> DataFrame:
-    return ident.scim_token_lifecycle(_statements(spark, source, fmt), resolve_as_of(as_of))
+def scim_token_lifecycle(spark: SparkSession, source: Source, fmt: str = "parquet", as_of: AsOf = None, **settings) -> DataFrame:
+    return ident.scim_token_lifecycle(_statements(spark, source, fmt), resolve_as_of(as_of), **settings)
 
 
 def latest_scim_token_per_user(
-    spark: SparkSession, source: str, fmt: str = "parquet", as_of: AsOf = None
+    spark: SparkSession, source: Source, fmt: str = "parquet", as_of: AsOf = None, **settings
 ) -> DataFrame:
-    return ident.latest_scim_token_per_user(_statements(spark, source, fmt), resolve_as_of(as_of))
+    return ident.latest_scim_token_per_user(_statements(spark, source, fmt), resolve_as_of(as_of), **settings)
 
 
-def expiring_scim_tokens(spark: SparkSession, source: str, fmt: str = "parquet", as_of: AsOf = None) -> DataFrame:
-    return ident.expiring_scim_tokens(_statements(spark, source, fmt), resolve_as_of(as_of))
+def expiring_scim_tokens(spark: SparkSession, source: Source, fmt: str = "parquet", as_of: AsOf = None, **settings) -> DataFrame:
+    return ident.expiring_scim_tokens(_statements(spark, source, fmt), resolve_as_of(as_of), **settings)
 
 
 def dormant_privileged_users(
-    spark: SparkSession, source: str, fmt: str = "parquet", as_of: AsOf = None
+    spark: SparkSession, source: Source, fmt: str = "parquet", as_of: AsOf = None, **settings
 ) -> DataFrame:
     return ident.dormant_privileged_users(
-        _users(spark, source, fmt), _user_grants(spark, source, fmt), resolve_as_of(as_of)
+        _users(spark, source, fmt), _user_grants(spark, source, fmt), resolve_as_of(as_of), **settings
     )
 
 
-def duplicate_user_names(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def duplicate_user_names(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return ident.duplicate_user_names(_users(spark, source, fmt))
 
 
-def users_without_grants(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def users_without_grants(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return ident.users_without_grants(_users(spark, source, fmt), _user_grants(spark, source, fmt))
 
 
 # Least privilege and the role graph.
 
 
-def role_edges(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def role_edges(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return rg.role_edges(_role_grants(spark, source, fmt))
 
 
-def root_roles(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def root_roles(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return rg.root_roles(_roles(spark, source, fmt), _role_grants(spark, source, fmt))
 
 
-def role_hierarchy(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def role_hierarchy(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return rg.role_hierarchy(_roles(spark, source, fmt), _role_grants(spark, source, fmt))
 
 
-def role_paths(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def role_paths(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return rg.role_paths(_roles(spark, source, fmt), _role_grants(spark, source, fmt))
 
 
-def role_path_privileges(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def role_path_privileges(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return rg.role_path_privileges(_roles(spark, source, fmt), _role_grants(spark, source, fmt))
 
 
-def root_privilege_counts(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def root_privilege_counts(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return rg.root_privilege_counts(_roles(spark, source, fmt), _role_grants(spark, source, fmt))
 
 
-def role_closure(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def role_closure(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return rg.role_closure(_role_grants(spark, source, fmt))
 
 
-def role_cycles(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def role_cycles(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return rg.role_cycles(_role_grants(spark, source, fmt))
 
 
-def unreachable_roles(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def unreachable_roles(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return rg.unreachable_roles(_roles(spark, source, fmt), _role_grants(spark, source, fmt))
 
 
-def user_privilege_totals(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def user_privilege_totals(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     counts = root_privilege_counts(spark, source, fmt)
     return lp.user_privilege_totals(_user_grants(spark, source, fmt), counts)
 
 
-def bloated_roles(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def bloated_roles(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return lp.bloated_roles(root_privilege_counts(spark, source, fmt))
 
 
-def grants_to_public(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    return lp.grants_to_public(_statements(spark, source, fmt))
+def grants_to_public(spark: SparkSession, source: Source, fmt: str = "parquet", **settings) -> DataFrame:
+    return lp.grants_to_public(_statements(spark, source, fmt), **settings)
 
 
-def unmanaged_schema_grants(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    return lp.unmanaged_schema_grants(_role_grants(spark, source, fmt), _schemata(spark, source, fmt))
+def unmanaged_schema_grants(spark: SparkSession, source: Source, fmt: str = "parquet", **settings) -> DataFrame:
+    return lp.unmanaged_schema_grants(_role_grants(spark, source, fmt), _schemata(spark, source, fmt), **settings)
 
 
-def user_role_ratio(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def user_role_ratio(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return lp.user_role_ratio(_users(spark, source, fmt), _roles(spark, source, fmt))
 
 
-def avg_role_grants_per_user(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def avg_role_grants_per_user(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return lp.avg_role_grants_per_user(_user_grants(spark, source, fmt))
 
 
-def least_used_role_grants(spark: SparkSession, source: str, fmt: str = "parquet", as_of: AsOf = None) -> DataFrame:
+def least_used_role_grants(spark: SparkSession, source: Source, fmt: str = "parquet", as_of: AsOf = None) -> DataFrame:
     return lp.least_used_role_grants(
         _user_grants(spark, source, fmt), _statements(spark, source, fmt), resolve_as_of(as_of)
     )
 
 
-def unused_roles(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def unused_roles(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return lp.unused_roles(
         _roles(spark, source, fmt), _user_grants(spark, source, fmt), _statements(spark, source, fmt)
     )
 
 
-def dangling_grants(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def dangling_grants(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return lp.dangling_grants(
         _user_grants(spark, source, fmt), _users(spark, source, fmt), _roles(spark, source, fmt)
     )
 
 
-def grantable_privileges(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def grantable_privileges(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return lp.grantable_privileges(_role_grants(spark, source, fmt))
 
 
-def public_role_privileges(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def public_role_privileges(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return lp.public_role_privileges(_role_grants(spark, source, fmt))
 
 
-def grant_churn_daily(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def grant_churn_daily(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return lp.grant_churn_daily(_user_grants(spark, source, fmt), _role_grants(spark, source, fmt))
 
 
-def effective_user_privileges(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def effective_user_privileges(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return lp.effective_user_privileges(_user_grants(spark, source, fmt), _role_grants(spark, source, fmt))
 
 
-def inherited_admin_users(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    return lp.inherited_admin_users(_user_grants(spark, source, fmt), _role_grants(spark, source, fmt))
+def inherited_admin_users(spark: SparkSession, source: Source, fmt: str = "parquet", **settings) -> DataFrame:
+    return lp.inherited_admin_users(_user_grants(spark, source, fmt), _role_grants(spark, source, fmt), **settings)
 
 
 def inherited_admins_without_mfa(
-    spark: SparkSession, source: str, fmt: str = "parquet", as_of: AsOf = None
+    spark: SparkSession, source: Source, fmt: str = "parquet", as_of: AsOf = None, **settings
 ) -> DataFrame:
     return lp.inherited_admins_without_mfa(
         _users(spark, source, fmt),
         _user_grants(spark, source, fmt),
         _role_grants(spark, source, fmt),
-        resolve_as_of(as_of),
+        resolve_as_of(as_of), **settings
     )
 
 
-def user_role_clusters(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    return lp.user_role_clusters(_user_grants(spark, source, fmt))
+def user_role_clusters(spark: SparkSession, source: Source, fmt: str = "parquet", **settings) -> DataFrame:
+    return lp.user_role_clusters(_user_grants(spark, source, fmt), **settings)
 
 
 # Configuration.
 
 
-def privileged_object_changes(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    return conf.privileged_object_changes(_statements(spark, source, fmt))
+def privileged_object_changes(spark: SparkSession, source: Source, fmt: str = "parquet", **settings) -> DataFrame:
+    return conf.privileged_object_changes(_statements(spark, source, fmt), **settings)
 
 
-def network_policy_changes(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def network_policy_changes(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return conf.network_policy_changes(_statements(spark, source, fmt))
 
 
-def privileged_changes_by_user(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    return conf.privileged_changes_by_user(_statements(spark, source, fmt))
+def privileged_changes_by_user(spark: SparkSession, source: Source, fmt: str = "parquet", **settings) -> DataFrame:
+    return conf.privileged_changes_by_user(_statements(spark, source, fmt), **settings)
 
 
 # Statement log.
 
 
-def failed_statements_by_user(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def failed_statements_by_user(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return stm.failed_statements_by_user(_statements(spark, source, fmt))
 
 
-def statement_fingerprints(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def statement_fingerprints(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return stm.statement_fingerprints(_statements(spark, source, fmt))
 
 
-def top_statement_users(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    return stm.top_statement_users(_statements(spark, source, fmt))
+def top_statement_users(spark: SparkSession, source: Source, fmt: str = "parquet", **settings) -> DataFrame:
+    return stm.top_statement_users(_statements(spark, source, fmt), **settings)
 
 
-def role_usage_summary(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def role_usage_summary(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return stm.role_usage_summary(_statements(spark, source, fmt), _roles(spark, source, fmt))
 
 
-def approx_statement_duration_quantiles(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    return stm.approx_statement_duration_quantiles(_statements(spark, source, fmt))
+def approx_statement_duration_quantiles(spark: SparkSession, source: Source, fmt: str = "parquet", **settings) -> DataFrame:
+    return stm.approx_statement_duration_quantiles(_statements(spark, source, fmt), **settings)
 
 
-def review_sample_statements(spark: SparkSession, source: str, fmt: str = "parquet", seed: int = 0) -> DataFrame:
+def review_sample_statements(spark: SparkSession, source: Source, fmt: str = "parquet", seed: int = 0) -> DataFrame:
     return stm.review_sample_statements(_statements(spark, source, fmt), seed=seed)
 
 
@@ -383,47 +385,53 @@ def review_sample_statements(spark: SparkSession, source: str, fmt: str = "parqu
 # go to a new folder under the session's shared checkpoint folder.
 
 
-def _suite(spark: SparkSession, source: str, suite: str, dest, as_of: AsOf, fmt: str) -> DataFrame:
-    t = AuditTables.load(spark, source, fmt)
+def _suite(spark: SparkSession, source: Source, suite: str, dest, as_of: AsOf, fmt: str, settings) -> DataFrame:
+    t = AuditTables.load(spark, source, fmt, suites.SUITE_TABLES[suite])
     out = dest or scratch_folder(spark, suite)
-    return suites.run_suite(t, suite, out, resolve_as_of(as_of))
+    return suites.run_suite(t, suite, out, resolve_as_of(as_of), settings=settings)
 
 
 def authentication_suite(
-    spark: SparkSession, source: str, fmt: str = "parquet", dest: str | None = None, as_of: AsOf = None
+    spark: SparkSession, source: Source, fmt: str = "parquet", dest: str | None = None, as_of: AsOf = None,
+    settings: suites.Settings = None,
 ) -> DataFrame:
-    return _suite(spark, source, "authentication", dest, as_of, fmt)
+    return _suite(spark, source, "authentication", dest, as_of, fmt, settings)
 
 
 def privileged_access_suite(
-    spark: SparkSession, source: str, fmt: str = "parquet", dest: str | None = None, as_of: AsOf = None
+    spark: SparkSession, source: Source, fmt: str = "parquet", dest: str | None = None, as_of: AsOf = None,
+    settings: suites.Settings = None,
 ) -> DataFrame:
-    return _suite(spark, source, "privileged_access", dest, as_of, fmt)
+    return _suite(spark, source, "privileged_access", dest, as_of, fmt, settings)
 
 
 def identity_suite(
-    spark: SparkSession, source: str, fmt: str = "parquet", dest: str | None = None, as_of: AsOf = None
+    spark: SparkSession, source: Source, fmt: str = "parquet", dest: str | None = None, as_of: AsOf = None,
+    settings: suites.Settings = None,
 ) -> DataFrame:
-    return _suite(spark, source, "identity", dest, as_of, fmt)
+    return _suite(spark, source, "identity", dest, as_of, fmt, settings)
 
 
 def least_privilege_suite(
-    spark: SparkSession, source: str, fmt: str = "parquet", dest: str | None = None, as_of: AsOf = None
+    spark: SparkSession, source: Source, fmt: str = "parquet", dest: str | None = None, as_of: AsOf = None,
+    settings: suites.Settings = None,
 ) -> DataFrame:
-    return _suite(spark, source, "least_privilege", dest, as_of, fmt)
+    return _suite(spark, source, "least_privilege", dest, as_of, fmt, settings)
 
 
 def configuration_suite(
-    spark: SparkSession, source: str, fmt: str = "parquet", dest: str | None = None, as_of: AsOf = None
+    spark: SparkSession, source: Source, fmt: str = "parquet", dest: str | None = None, as_of: AsOf = None,
+    settings: suites.Settings = None,
 ) -> DataFrame:
-    return _suite(spark, source, "configuration", dest, as_of, fmt)
+    return _suite(spark, source, "configuration", dest, as_of, fmt, settings)
 
 
 def full_audit_run(
-    spark: SparkSession, source: str, fmt: str = "parquet", dest: str | None = None, as_of: AsOf = None
+    spark: SparkSession, source: Source, fmt: str = "parquet", dest: str | None = None, as_of: AsOf = None,
+    settings: suites.Settings = None,
 ) -> DataFrame:
     t = AuditTables.load(spark, source, fmt)
-    return suites.full_audit_run(t, dest or scratch_folder(spark, "full-audit"), resolve_as_of(as_of))
+    return suites.full_audit_run(t, dest or scratch_folder(spark, "full-audit"), resolve_as_of(as_of), settings=settings)
 
 
 # An ad-hoc report: statements and users per statement type and outcome.
@@ -439,13 +447,13 @@ STATEMENT_OUTCOMES_REFERENCE_SQL = STATEMENT_OUTCOMES_SQL.format(query_history="
 
 
 def sql_report(
-    spark: SparkSession, source: str, fmt: str = "parquet", sql: str = STATEMENT_OUTCOMES_SQL
+    spark: SparkSession, source: Source, fmt: str = "parquet", sql: str = STATEMENT_OUTCOMES_SQL
 ) -> DataFrame:
     return suites.sql_report(AuditTables.load(spark, source, fmt), sql)
 
 
 def write_report(
-    spark: SparkSession, source: str, fmt: str = "parquet", dest: str | None = None, out_fmt: str = "parquet"
+    spark: SparkSession, source: Source, fmt: str = "parquet", dest: str | None = None, out_fmt: str = "parquet"
 ) -> DataFrame:
     """Write the failed-login report and return it as read back from storage."""
     report = auth.login_failures(_logins(spark, source, fmt))
@@ -510,9 +518,9 @@ def grants_to_roles_upsert(spark: SparkSession, source: str, fmt: str = "parquet
     return _run_stream(spark, "role-grants", sj.start_role_grant_merge, sj.read_role_grants, source, fmt)
 
 
-def login_anomaly_scores(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def login_anomaly_scores(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
     return auth.login_anomaly_scores(_logins(spark, source, fmt))
 
 
-def query_type_inference(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    return stm.query_type_inference(_statements(spark, source, fmt))
+def query_type_inference(spark: SparkSession, source: Source, fmt: str = "parquet", **settings) -> DataFrame:
+    return stm.query_type_inference(_statements(spark, source, fmt), **settings)

@@ -34,7 +34,8 @@ from privwatch.operators import (
 from privwatch.runtime import materialize
 from privwatch.sources.tables import AuditTables
 
-Report = Callable[[AuditTables, _dt.datetime, dict], DataFrame]
+Report = Callable[[AuditTables, _dt.datetime, dict, dict], DataFrame]
+Settings = dict[str, dict] | None
 
 
 def _text_rows(t: AuditTables, shared: dict) -> DataFrame:
@@ -43,6 +44,11 @@ def _text_rows(t: AuditTables, shared: dict) -> DataFrame:
     return shared.get("flagged_statements", t.query_history)
 
 
+def _logins(t: AuditTables, shared: dict) -> DataFrame:
+    """The login attempts, summarised when the run did so, else the whole log."""
+    return shared.get("login_summary", t.login_history)
+
+
 def _root_counts(t: AuditTables, shared: dict) -> DataFrame:
     if "root_counts" not in shared:
         shared["root_counts"] = materialize(rg.root_privilege_counts(t.account_roles, t.grants_to_roles))
@@ -56,40 +62,51 @@ TEXT_REPORTS = frozenset({
 })
 
 # Reports of each suite, in page order.  Each takes the tables, the run's
-# reference time and a dict of results shared within the run.
+# reference time, a dict of results shared within the run and the report's settings.
 SUITES: dict[str, dict[str, Report]] = {
     "authentication": {
-        "login_failures": lambda t, a, s: auth.login_failures(t.login_history),
-        "auth_by_method": lambda t, a, s: auth.auth_by_method(t.login_history),
-        "keypair_bypass": lambda t, a, s: auth.keypair_bypass(t.login_history, t.account_users),
-        "login_failures_by_user": lambda t, a, s: auth.login_failures_by_user(t.login_history),
+        "login_failures": lambda t, a, s, k: auth.login_failures(_logins(t, s), **k),
+        "auth_by_method": lambda t, a, s, k: auth.auth_by_method(_logins(t, s), **k),
+        "keypair_bypass": lambda t, a, s, k: auth.keypair_bypass(_logins(t, s), t.account_users, **k),
+        "login_failures_by_user": lambda t, a, s, k: auth.login_failures_by_user(_logins(t, s), **k),
     },
     "privileged_access": {
-        "admin_grants": lambda t, a, s: priv.admin_grants(_text_rows(t, s)),
-        "admins_without_mfa": lambda t, a, s: priv.admins_without_mfa(t.account_users, t.grants_to_users, a),
-        "admin_default_roles": lambda t, a, s: priv.admin_default_roles(t.account_users, t.grants_to_users),
+        "admin_grants": lambda t, a, s, k: priv.admin_grants(_text_rows(t, s), **k),
+        "admins_without_mfa": lambda t, a, s, k: priv.admins_without_mfa(t.account_users, t.grants_to_users, a, **k),
+        "admin_default_roles": lambda t, a, s, k: priv.admin_default_roles(t.account_users, t.grants_to_users, **k),
     },
     "identity": {
-        "oldest_passwords": lambda t, a, s: ident.oldest_passwords(t.account_users, a),
-        "stale_users": lambda t, a, s: ident.stale_users(t.account_users, a),
-        "scim_token_lifecycle": lambda t, a, s: ident.scim_token_lifecycle(_text_rows(t, s), a),
+        "oldest_passwords": lambda t, a, s, k: ident.oldest_passwords(t.account_users, a, **k),
+        "stale_users": lambda t, a, s, k: ident.stale_users(t.account_users, a, **k),
+        "scim_token_lifecycle": lambda t, a, s, k: ident.scim_token_lifecycle(_text_rows(t, s), a, **k),
     },
     "least_privilege": {
-        "user_privilege_totals": lambda t, a, s: lp.user_privilege_totals(t.grants_to_users, _root_counts(t, s)),
-        "bloated_roles": lambda t, a, s: lp.bloated_roles(_root_counts(t, s)),
-        "grants_to_public": lambda t, a, s: lp.grants_to_public(_text_rows(t, s)),
-        "unmanaged_schema_grants": lambda t, a, s: lp.unmanaged_schema_grants(t.grants_to_roles, t.schemata),
-        "user_role_ratio": lambda t, a, s: lp.user_role_ratio(t.account_users, t.account_roles),
-        "avg_role_grants_per_user": lambda t, a, s: lp.avg_role_grants_per_user(t.grants_to_users),
-        "least_used_role_grants": lambda t, a, s: lp.least_used_role_grants(t.grants_to_users, t.query_history, a),
+        "user_privilege_totals": lambda t, a, s, k: lp.user_privilege_totals(t.grants_to_users, _root_counts(t, s), **k),
+        "bloated_roles": lambda t, a, s, k: lp.bloated_roles(_root_counts(t, s), **k),
+        "grants_to_public": lambda t, a, s, k: lp.grants_to_public(_text_rows(t, s), **k),
+        "unmanaged_schema_grants": lambda t, a, s, k: lp.unmanaged_schema_grants(t.grants_to_roles, t.schemata, **k),
+        "user_role_ratio": lambda t, a, s, k: lp.user_role_ratio(t.account_users, t.account_roles, **k),
+        "avg_role_grants_per_user": lambda t, a, s, k: lp.avg_role_grants_per_user(t.grants_to_users, **k),
+        "least_used_role_grants": lambda t, a, s, k: lp.least_used_role_grants(t.grants_to_users, t.query_history, a, **k),
     },
     "configuration": {
-        "privileged_object_changes": lambda t, a, s: conf.privileged_object_changes(_text_rows(t, s)),
-        "network_policy_changes": lambda t, a, s: conf.network_policy_changes(_text_rows(t, s)),
-        "privileged_changes_by_user": lambda t, a, s: conf.privileged_changes_by_user(_text_rows(t, s)),
+        "privileged_object_changes": lambda t, a, s, k: conf.privileged_object_changes(_text_rows(t, s), **k),
+        "network_policy_changes": lambda t, a, s, k: conf.network_policy_changes(_text_rows(t, s), **k),
+        "privileged_changes_by_user": lambda t, a, s, k: conf.privileged_changes_by_user(_text_rows(t, s), **k),
     },
 }
 
+# Tables that each suite reads.
+SUITE_TABLES: dict[str, tuple[str, ...]] = {
+    "authentication": ("login_history", "account_users"),
+    "privileged_access": ("query_history", "account_users", "grants_to_users"),
+    "identity": ("query_history", "account_users"),
+    "least_privilege": (
+        "query_history", "account_users", "account_roles", "grants_to_users", "grants_to_roles", "schemata",
+    ),
+    "configuration": ("query_history",),
+}
+
 
 # Text formats would otherwise cut times to milliseconds (and CSV would drop the header).
 _FULL_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -156,6 +173,7 @@ def _write_reports(
     fmt: str,
     shared: dict,
     parallelism: int,
+    settings: Settings,
 ) -> DataFrame:
     """Write each (suite, report) under ``dest`` and return (suite, report, row_count).
 
@@ -163,9 +181,14 @@ def _write_reports(
     submitted at once from separate threads; Spark interleaves their tasks,
     which keeps the cluster busy while small reports finish.  Results shared
     between reports are computed before any report starts: the root privilege
-    totals, and, when several reports match statement text, the flagged
-    statements, so the log's large text column is scanned once per run.
+    totals, the login summary, and, when several reports match statement text,
+    the flagged statements, so each log's large columns are scanned once per run.
     """
+    unknown = set(settings or {}) - {report for _, report in planned}
+    if unknown:
+        raise ValueError(f"settings for reports that this run does not have: {sorted(unknown)}")
+    if any(suite == "authentication" for suite, _ in planned):
+        shared.setdefault("login_summary", materialize(auth.login_summary(t.login_history)))
     if any(suite == "least_privilege" for suite, _ in planned):
         _root_counts(t, shared)
     if sum(report in TEXT_REPORTS for _, report in planned) > 1 and "flagged_statements" not in shared:
@@ -174,7 +197,7 @@ def _write_reports(
 
     def write(item: tuple[str, str]) -> DataFrame:
         suite, report = item
-        written = write_report(SUITES[suite][report](t, when, shared), f"{base}/{report}", fmt)
+        written = write_report(SUITES[suite][report](t, when, shared, (settings or {}).get(report, {})), f"{base}/{report}", fmt)
         return _row_count(written, report).select(F.lit(suite).alias("suite"), "report", "row_count")
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -190,16 +213,19 @@ def run_suite(
     fmt: str = "parquet",
     shared: dict | None = None,
     parallelism: int = 4,
+    settings: Settings = None,
 ) -> DataFrame:
     """Run one report group, write every report under ``dest``, return row counts.
 
-    ``as_of`` is read once and used by every report of the suite.  The result
+    ``as_of`` is read once and used by every report of the suite.  ``settings``
+    holds keyword arguments by report name, for example
+    ``{"unmanaged_schema_grants": {"trusted_grantors": ["SECURITYADMIN"]}}``.  The result
     has one row per report, (report, row_count), counted from what was
     written; it is a lazy DataFrame over the written folders.
     """
     when = resolve_as_of(as_of)
     planned = [(suite, report) for report in SUITES[suite]]
-    out = _write_reports(t, planned, dest, when, fmt, {} if shared is None else shared, parallelism)
+    out = _write_reports(t, planned, dest, when, fmt, {} if shared is None else shared, parallelism, settings)
     return out.select("report", "row_count")
 
 
@@ -209,6 +235,7 @@ def full_audit_run(
     as_of: _dt.datetime | str | None = None,
     fmt: str = "parquet",
     parallelism: int = 4,
+    settings: Settings = None,
 ) -> DataFrame:
     """All five suites with one reference time; every report written under ``dest``.
 
@@ -218,7 +245,7 @@ def full_audit_run(
     """
     when = resolve_as_of(as_of)
     planned = [(suite, report) for suite, reports in SUITES.items() for report in reports]
-    return _write_reports(t, planned, dest, when, fmt, {}, parallelism)
+    return _write_reports(t, planned, dest, when, fmt, {}, parallelism, settings)
 
 
 def _suite_counts_sql(reports: dict[str, str], suite: str | None = None) -> str:

@@ -17,6 +17,7 @@ does not use and pushes its filters into the Parquet (or ORC, Delta, ...) scan.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -118,47 +119,57 @@ class MissingColumnError(ValueError):
         self.column = column
 
 
-def _typed(field_in: StructField | None, target: StructField, session_tz: str) -> Column:
-    col = F.col(f"`{target.name}`")
-    if isinstance(target.dataType, TimestampNTZType) and field_in is not None:
-        if isinstance(field_in.dataType, TimestampType):
-            # An instant: keep its UTC wall clock, whatever the session's zone.
-            col = F.to_utc_timestamp(col, session_tz).cast(T)
-            return col.alias(target.name)
-    return col.cast(target.dataType).alias(target.name)
+def _typed(field_in: StructField, target: StructField) -> Column:
+    if isinstance(target.dataType, TimestampNTZType) and isinstance(field_in.dataType, TimestampType):
+        # An instant: keep its UTC wall clock, whatever the session's zone.
+        since = f"make_dt_interval(0, 0, 0, cast(unix_micros(`{field_in.name}`) AS decimal(20, 0)) / 1000000)"
+        return F.expr(f"timestamp_ntz'1970-01-01 00:00:00' + {since}").alias(target.name)
+    return F.col(f"`{field_in.name}`").cast(target.dataType).alias(target.name)
 
 
 def conform(df: DataFrame, table: str, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Check ``df`` against the declared schema of ``table`` and cast it.
 
-    Raises :class:`MissingColumnError` naming the first missing column.  Extra
-    columns are dropped; values are not changed beyond the type cast.
+    ``columns`` are those wanted, by default all declared ones.  Their names
+    match in any case, since account exports write them in upper case.  Raises
+    :class:`MissingColumnError` naming the first missing one.  Extra columns
+    are dropped; values are not changed beyond the type cast.
     """
     schema = SCHEMAS[table]
-    present = {f.name: f for f in df.schema.fields}
-    for f in schema.fields:
-        if f.name not in present:
-            raise MissingColumnError(table, f.name)
-    wanted = columns or tuple(f.name for f in schema.fields)
-    tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
-    return df.select([_typed(present.get(n), schema[n], tz) for n in wanted])
+    present = {f.name.lower(): f for f in df.schema.fields}
+    wanted = columns or schema.fieldNames()
+    for name in wanted:
+        if name not in present:
+            raise MissingColumnError(table, name)
+    return df.select([_typed(present[name], schema[name]) for name in wanted])
 
 
-def read_raw(spark: SparkSession, source: str, table: str, fmt: str = "parquet") -> DataFrame:
+Source = str | Mapping[str, str]
+
+
+def read_raw(spark: SparkSession, source: Source, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw audit table.
 
-    ``source`` is either a folder holding ``<table>.<fmt>`` files or folders
-    (``fmt`` a file format), or, with ``fmt="table"``, a catalog database name
-    whose table ``<table>`` is read.
+    ``source`` is a folder holding ``<table>.<fmt>`` files or folders (``fmt`` a
+    file format), or, with ``fmt="table"``, a catalog database whose table
+    ``<table>`` is read.  Where tables have other names, pass a mapping from
+    table name to file path or catalog table, for example
+    ``{"account_users": "usage.users", "account_roles": "usage.roles"}``.
     """
-    if fmt == "table":
-        return spark.table(f"{source}.{table}" if source else table)
-    return spark.read.format(fmt).load(f"{source.rstrip('/')}/{table}.{fmt}")
+    if isinstance(source, Mapping):
+        place = source[table]
+    elif fmt == "table":
+        place = f"{source}.{table}" if source else table
+    else:
+        place = f"{source.rstrip('/')}/{table}.{fmt}"
+    return spark.table(place) if fmt == "table" else spark.read.format(fmt).load(place)
 
 
-def scan(spark: SparkSession, source: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read ``table`` from ``source`` with its declared schema (all columns)."""
-    return conform(read_raw(spark, source, table, fmt), table)
+def scan(
+    spark: SparkSession, source: Source, table: str, fmt: str = "parquet", columns: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Read ``table`` from ``source`` with its declared types (all columns unless ``columns`` names some)."""
+    return conform(read_raw(spark, source, table, fmt), table, columns)
 
 
 @dataclass
@@ -168,21 +179,23 @@ class AuditTables:
     Build it with :meth:`load` (files or a catalog database) or from raw
     DataFrames with :meth:`from_frames`.  Every table is checked against its
     declared schema when the bundle is built, so a missing column fails before
-    any report runs.
+    any report runs.  A bundle for some reports may hold only their tables.
     """
 
-    login_history: DataFrame
-    query_history: DataFrame
-    account_users: DataFrame
-    account_roles: DataFrame
-    grants_to_users: DataFrame
-    grants_to_roles: DataFrame
-    schemata: DataFrame
+    login_history: DataFrame | None = None
+    query_history: DataFrame | None = None
+    account_users: DataFrame | None = None
+    account_roles: DataFrame | None = None
+    grants_to_users: DataFrame | None = None
+    grants_to_roles: DataFrame | None = None
+    schemata: DataFrame | None = None
 
     @classmethod
-    def load(cls, spark: SparkSession, source: str, fmt: str = "parquet") -> "AuditTables":
-        """Read and type all seven tables from ``source`` (see :func:`read_raw`)."""
-        return cls(**{t: scan(spark, source, t, fmt) for t in TABLE_NAMES})
+    def load(
+        cls, spark: SparkSession, source: Source, fmt: str = "parquet", only: Iterable[str] = TABLE_NAMES
+    ) -> "AuditTables":
+        """Read and type the tables (all seven, or ``only`` some) from ``source`` (see :func:`read_raw`)."""
+        return cls(**{t: scan(spark, source, t, fmt) for t in only})
 
     @classmethod
     def from_frames(cls, frames: dict[str, DataFrame]) -> "AuditTables":
@@ -190,50 +203,11 @@ class AuditTables:
         return cls(**{t: conform(frames[t], t) for t in TABLE_NAMES})
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {t: getattr(self, t) for t in TABLE_NAMES}
+        return {t: df for t in TABLE_NAMES if (df := getattr(self, t)) is not None}
 
     @property
     def spark(self) -> SparkSession:
-        return self.login_history.sparkSession
-
-
-def _scan_report(df: DataFrame, table: str) -> DataFrame:
-    return df.select(*SCAN_COLUMNS[table])
-
-
-def scan_login_history(t: AuditTables) -> DataFrame:
-    """All login attempts, repeats included, typed; nothing trimmed or filtered."""
-    return _scan_report(t.login_history, "login_history")
-
-
-def scan_query_history(t: AuditTables) -> DataFrame:
-    """All executed statements, repeats included; text and times unchanged."""
-    return _scan_report(t.query_history, "query_history")
-
-
-def scan_users(t: AuditTables) -> DataFrame:
-    """All user objects, live and dropped, with the three flags as booleans."""
-    return _scan_report(t.account_users, "account_users")
-
-
-def scan_roles(t: AuditTables) -> DataFrame:
-    """All role objects, live and dropped."""
-    return _scan_report(t.account_roles, "account_roles")
-
-
-def scan_grants_to_users(t: AuditTables) -> DataFrame:
-    """All grants of roles to users, live and revoked, repeats included."""
-    return _scan_report(t.grants_to_users, "grants_to_users")
-
-
-def scan_grants_to_roles(t: AuditTables) -> DataFrame:
-    """All privileges granted to roles (the role hierarchy included), repeats kept."""
-    return _scan_report(t.grants_to_roles, "grants_to_roles")
-
-
-def scan_schemata(t: AuditTables) -> DataFrame:
-    """All schemas, live and dropped, with owner and managed-access flag."""
-    return _scan_report(t.schemata, "schemata")
+        return next(iter(self.as_dict().values())).sparkSession
 
 
 def load_audit_tables(t: AuditTables) -> DataFrame:

@@ -36,6 +36,7 @@ from privwatch.streaming.sinks import (
     append_and_roll_up,
     append_new_by_key,
     merge_by_key,
+    read_merged,
     read_or_empty,
 )
 
@@ -174,6 +175,10 @@ def read_failed_login_bursts(spark: SparkSession, target: str, threshold: int =
     )
 
 
+FAILURE_KEY = ["user_name", "error_message"]
+FAILURE_MERGES = {"num_of_failures": "max"}
+
+
 def start_login_failures_running(
     spark: SparkSession,
     folder: str,
@@ -197,9 +202,7 @@ def start_login_failures_running(
     )
     return _start(
         counts,
-        lambda b: merge_by_key(
-            b, target, ["user_name", "error_message"], {"num_of_failures": F.max("num_of_failures")}
-        ),
+        lambda b: merge_by_key(b, target, FAILURE_KEY, FAILURE_MERGES),
         checkpoint,
         mode="update",
         once=once,
@@ -207,12 +210,9 @@ def start_login_failures_running(
 
 
 def read_login_failures_running(spark: SparkSession, target: str) -> DataFrame:
-    schema = "user_name string, error_message string, num_of_failures long, bucket int"
-    return (
-        read_or_empty(spark, target, StructType.fromDDL(schema))
-        .select("user_name", "error_message", "num_of_failures")
-        .orderBy(F.desc("num_of_failures"), "user_name", "error_message")
-    )
+    schema = StructType.fromDDL("user_name string, error_message string, num_of_failures long")
+    counts = read_merged(spark, target, schema, FAILURE_KEY, FAILURE_MERGES)
+    return counts.orderBy(F.desc("num_of_failures"), "user_name", "error_message")
 
 
 def start_first_seen_login_ips(
@@ -334,33 +334,19 @@ def read_admin_grant_alerts(spark: SparkSession, target: str) -> DataFrame:
 
 USER_GRANT_KEY = ["grantee_name", "role", "created_on"]
 ROLE_GRANT_KEY = ["grantee_name", "privilege", "granted_on", "name", "table_catalog", "table_schema", "created_on"]
+# A revocation is final: the earliest one counts.  Of the other values the greatest is kept.
+USER_GRANT_MERGES = {"deleted_on": "min", "granted_by": "max"}
+ROLE_GRANT_MERGES = {"modified_on": "max", "deleted_on": "min", "grant_option": "max", "granted_by": "max"}
 
 
-def merge_user_grants(updates: DataFrame, target: str, buckets: int = 64) -> None:
+def merge_user_grants(updates: DataFrame, target: str) -> None:
     """Merge user-grant rows: earliest revocation wins, greatest grantor kept."""
-    merge_by_key(
-        updates,
-        target,
-        USER_GRANT_KEY,
-        {"deleted_on": F.min("deleted_on"), "granted_by": F.max("granted_by")},
-        buckets,
-    )
+    merge_by_key(updates, target, USER_GRANT_KEY, USER_GRANT_MERGES)
 
 
-def merge_role_grants(updates: DataFrame, target: str, buckets: int = 64) -> None:
+def merge_role_grants(updates: DataFrame, target: str) -> None:
     """Merge role-grant rows: earliest revocation, latest modification, any grant option."""
-    merge_by_key(
-        updates,
-        target,
-        ROLE_GRANT_KEY,
-        {
-            "modified_on": F.max("modified_on"),
-            "deleted_on": F.min("deleted_on"),
-            "grant_option": F.max("grant_option"),
-            "granted_by": F.max("granted_by"),
-        },
-        buckets,
-    )
+    merge_by_key(updates, target, ROLE_GRANT_KEY, ROLE_GRANT_MERGES)
 
 
 def start_user_grant_merge(
@@ -383,9 +369,9 @@ def start_user_grant_merge(
 def read_user_grants(spark: SparkSession, target: str) -> DataFrame:
     schema = (
         "grantee_name string, role string, created_on timestamp_ntz, deleted_on timestamp_ntz, "
-        "granted_by string, bucket int"
+        "granted_by string"
     )
-    return read_or_empty(spark, target, StructType.fromDDL(schema)).drop("bucket")
+    return read_merged(spark, target, StructType.fromDDL(schema), USER_GRANT_KEY, USER_GRANT_MERGES)
 
 
 def start_role_grant_merge(
@@ -410,9 +396,9 @@ def read_role_grants(spark: SparkSession, target: str) -> DataFrame:
         "grantee_name string, privilege string, granted_on string, name string, "
         "table_catalog string, table_schema string, created_on timestamp_ntz, "
         "modified_on timestamp_ntz, deleted_on timestamp_ntz, grant_option boolean, "
-        "granted_by string, bucket int"
+        "granted_by string"
     )
-    return read_or_empty(spark, target, StructType.fromDDL(schema)).drop("bucket")
+    return read_merged(spark, target, StructType.fromDDL(schema), ROLE_GRANT_KEY, ROLE_GRANT_MERGES)
 
 
 # Reference SQL (DuckDB dialect) for the final content of each sink.

@@ -9,15 +9,16 @@ makes a replay harmless:
 * :func:`append_and_roll_up` keeps a per-day rollup of such an event table
   exact for rows of any lateness, recomputing only the days a batch touched.
 * :func:`merge_by_key` merges change records (or running aggregates that only
-  grow) into a current-state table with one row per key, using per-key merge
-  functions that are commutative and idempotent (min, max, any-true).  The target is hash-bucketed; a merge
-  rewrites only the buckets the batch touches, via dynamic partition
-  overwrite.
+  grow) into a current-state table, taking the smallest or greatest value per
+  key.  It only ever appends the keys whose state changed, and
+  :func:`read_merged` combines them, so a write that stops halfway loses nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,42 +105,37 @@ def append_and_roll_up(
     )
 
 
+def _combined(rows: DataFrame, key: list[str], merges: dict[str, str]) -> DataFrame:
+    return rows.groupBy(*key).agg(*[F.expr(f"{how}(`{name}`)").alias(name) for name, how in merges.items()])
+
+
 def merge_by_key(
-    updates: DataFrame,
-    target: str,
-    key: list[str],
-    merges: dict[str, Column],
-    buckets: int = 64,
-    fmt: str = "parquet",
+    updates: DataFrame, target: str, key: list[str], merges: dict[str, str], fmt: str = "parquet"
 ) -> None:
-    """Merge ``updates`` into the current-state table at ``target``, one row per ``key``.
-
-    ``merges`` maps each value column to its merge aggregate (for example
-    ``F.min("deleted_on")``); each must be commutative and idempotent so that
-    any order and any repetition of merges gives the same table.  NULL key
-    values compare equal.  Only the hash buckets the updates touch are read
-    and rewritten; the merged buckets are materialised first, so the rewrite
-    never reads the files it replaces.
+    """Merge ``updates`` into the current-state table at ``target`` (see :func:`read_merged`).
+
+    ``merges`` maps each value column to ``"min"`` or ``"max"``, so any order and
+    any repetition of merges gives the same state.  NULL key values compare
+    equal.  Only keys whose state changes are appended, and no stored file is
+    ever replaced: if a write stops halfway, the replayed batch appends what is
+    missing.  To compact a table, write what :func:`read_merged` returns to a
+    new folder and go on there.
     """
     spark = updates.sparkSession
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
-    values = list(merges)
-    fresh = updates.select(*key, *values).withColumn("bucket", bucket)
-    touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    current = read_or_empty(spark, target, fresh.schema, fmt).where(F.col("bucket").isin(touched))
-    merged = (
-        current.unionByName(fresh)
-        .groupBy("bucket", *key)
-        .agg(*[expr.alias(name) for name, expr in merges.items()])
-        .select(*key, *values, "bucket")
-    )
-    merged = materialize(merged)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .format(fmt)
-        .partitionBy("bucket")
-        .save(target)
-    )
+    fresh = _combined(updates, key, merges).persist()
+    try:
+        keys = fresh.select(*[F.col(k).alias(f"_{k}") for k in key])
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key])
+        stored = read_or_empty(spark, target, fresh.schema, fmt).join(keys, same, "left_semi")
+        known = _combined(stored, key, merges)
+        changed = _combined(known.unionByName(fresh), key, merges).subtract(known)
+        changed.write.mode("append").format(fmt).save(target)
+    finally:
+        fresh.unpersist()
+
+
+def read_merged(
+    spark: SparkSession, target: str, schema: StructType, key: list[str], merges: dict[str, str], fmt: str = "parquet"
+) -> DataFrame:
+    """The current state kept by :func:`merge_by_key`: one row per key, columns as in ``schema``."""
+    return _combined(read_or_empty(spark, target, schema, fmt), key, merges).select(*schema.fieldNames())

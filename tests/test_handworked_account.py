@@ -19,6 +19,7 @@ from privwatch.operators import (
     least_privilege as lp,
     privileged as priv,
     role_graph as rg,
+    statements as stm,
 )
 from privwatch.sources.tables import SCHEMAS, AuditTables
 
@@ -291,3 +292,122 @@ def test_role_grant_statements_parse_the_granted_role(spark):
     got = sorted((r["query_id"], r["granted_role"], r["grantee_kind"], r["grantee"])
                  for r in priv.role_grant_statements(df).collect())
     assert got == [("g1", "ANALYST", "USER", "BO"), ("g2", "Mixed Case", "ROLE", "Team A")]
+
+
+def test_user_role_clusters_join_near_identical_sets_only(spark):
+    # Made-up users: a team sharing eight roles with small differences, an unrelated pair, one loner.
+    team = [f"TEAM_{i}" for i in range(8)]
+    held = {f"t{i}": team for i in range(5)}
+    held |= {"t5": team[:-1], "t6": [*team, "EXTRA"], "p0": ["X", "Y"], "p1": ["X", "Y"], "lone": ["TEAM_0", "Z", "W"]}
+    grants = [dict(grantee_name=u, role=r) for u, roles in held.items() for r in roles]
+    got = rows(lp.user_role_clusters(frame(spark, "grants_to_users", grants)))
+    assert [(roles, sets, users) for _, _, roles, sets, users in got] == [
+        (team, 3, 7), (["X", "Y"], 1, 2), (["TEAM_0", "W", "Z"], 1, 1)
+    ]
+
+
+def test_daily_login_reports(t):
+    day = dt.date(2024, 3, 1)
+    assert set(rows(auth.auth_method_trend_daily(t.login_history))) == {
+        (day, "PASSWORD PUSH", 1), (day, "OAUTH ", 1), (day, "RSA_KEYPAIR ", 1), (day, None, 1)
+    }
+    assert rows(auth.login_outcomes_daily(t.login_history)) == [(day, "WEB", 8, 5, 3)]
+
+
+def test_failures_of_unknown_names_and_spraying_addresses(t):
+    assert rows(auth.unknown_user_login_failures(t.login_history, t.account_users)) == []
+    others = t.account_users.where("name <> 'ADA'")
+    assert rows(auth.unknown_user_login_failures(t.login_history, others)) == [("ADA", 3, 1, d(3, 1), d(3, 1, 2))]
+    per_hour = [("10.0.0.1", d(3, 1, h), 1, 1) for h in range(3)]
+    assert rows(auth.password_spray_sources(t.login_history, min_users=1)) == per_hour
+    assert rows(auth.password_spray_sources(t.login_history, min_users=2)) == []
+
+
+def test_administrators_by_default_role_and_last_login(t):
+    got = rows(priv.admin_default_role_users(t.account_users, t.grants_to_users))
+    assert got == [(2, "BO", None), (3, "CY", "ACCOUNTADMIN")]
+    got = rows(priv.stale_admins(t.account_users, t.grants_to_users, AS_OF, stale_days=0))
+    assert got == [(2, "BO", None, None), (1, "ADA", d(3, 9, 23), 1)]
+    # An unknown enrolment (CY) counts on neither side.
+    assert rows(priv.mfa_coverage_summary(t.account_users)) == [(4, 3, 0, 2, 0.0)]
+
+
+def test_routine_work_as_administrator(t):
+    assert rows(priv.admin_role_routine_use(t.query_history)) == [
+        ("ADA", 2, 2, 1.0, d(2, 29, 23, 59, 59), d(3, 2)), ("CY", 4, 0, 0.0, d(3, 4), d(3, 7))
+    ]
+
+
+def test_latest_and_expiring_tokens(t):
+    latest = [("ADA", "q1", d(2, 29, 23, 59, 59), d(8, 31, 23, 59, 59), 175)]
+    assert rows(ident.latest_scim_token_per_user(t.query_history, AS_OF)) == latest
+    assert rows(ident.expiring_scim_tokens(t.query_history, AS_OF, horizon_days=174)) == []
+    assert rows(ident.expiring_scim_tokens(t.query_history, AS_OF, horizon_days=175)) == latest
+
+
+def test_idle_users_and_users_without_grants(t):
+    assert rows(ident.dormant_privileged_users(t.account_users, t.grants_to_users, AS_OF, days=0)) == [
+        (2, "BO", None, 9, 1, True), (1, "ADA", d(3, 9, 23), 1, 2, True), (4, "ETL_SVC", d(3, 8, 12), 2, 1, False)
+    ]
+    assert rows(ident.users_without_grants(t.account_users, t.grants_to_users)) == []
+    # BO's grant of EMPTY was revoked.
+    empty_only = t.grants_to_users.where("role = 'EMPTY'")
+    assert rows(ident.users_without_grants(t.account_users, empty_only)) == [(2, "BO"), (3, "CY"), (4, "ETL_SVC")]
+
+
+def test_unused_roles_and_dangling_grants(t):
+    assert rows(lp.unused_roles(t.account_roles, t.grants_to_users, t.query_history)) == [(3, "LEAF"), (5, "ORPHAN")]
+    assert rows(lp.dangling_grants(t.grants_to_users, t.account_users, t.account_roles)) == []
+    no_bo, no_a = t.account_users.where("name <> 'BO'"), t.account_roles.where("name <> 'A'")
+    assert sorted(rows(lp.dangling_grants(t.grants_to_users, no_bo, no_a))) == [
+        ("BO", "ACCOUNTADMIN", d(3, 1), True, False), ("ETL_SVC", "A", d(2, 1), False, True)
+    ]
+
+
+LEAF_GRANTS = {("SELECT", "TABLE", "T2", "DB", "OPEN"), ("INSERT", "TABLE", "T2", "DB", "OPEN"),
+               ("SELECT", "TABLE", "T3", "DB", "MANAGED")}
+
+
+def test_grantable_and_public_privileges_leave_out_revoked_ones(t):
+    assert rows(lp.grantable_privileges(t.grants_to_roles)) == []
+    optional = t.grants_to_roles.selectExpr("* EXCEPT (grant_option)", "grantee_name = 'LEAF' AS grant_option")
+    twice = optional.union(optional)
+    assert set(rows(lp.grantable_privileges(twice))) == {("LEAF", *g, 2) for g in LEAF_GRANTS}
+    public = t.grants_to_roles.replace("LEAF", "PUBLIC", ["grantee_name"])
+    assert set(rows(lp.public_role_privileges(public))) == {(*g, d(1, 1), 1) for g in LEAF_GRANTS}
+
+
+def test_grant_churn_counts_each_grant_once(t):
+    got = rows(lp.grant_churn_daily(t.grants_to_users.union(t.grants_to_users), t.grants_to_roles))
+    assert [((day.month, day.day), *rest) for day, *rest in got] == [
+        ((1, 1), "role_grant", 12, 0), ((1, 1), "user_grant", 2, 0), ((2, 1), "role_grant", 0, 2),
+        ((2, 1), "user_grant", 1, 0), ((2, 29), "user_grant", 1, 0), ((3, 1), "user_grant", 2, 0),
+        ((3, 2), "user_grant", 0, 1),
+    ]
+
+
+def test_effective_privileges_include_inherited_ones(t):
+    everything = LEAF_GRANTS | {("SELECT", "TABLE", "T1", "DB", "OPEN")}
+    got = rows(lp.effective_user_privileges(t.grants_to_users, t.grants_to_roles))
+    assert len(got) == 16
+    assert set(got) == {(u, *g, 1) for u in ("ADA", "BO", "CY", "ETL_SVC") for g in everything}
+
+
+def test_an_administrator_by_inheritance(spark, t):
+    boss = frame(spark, "grants_to_roles", [dict(grantee_name="BOSS", privilege="USAGE", granted_on="ROLE", name="ACCOUNTADMIN")])
+    held = frame(spark, "grants_to_users", [dict(grantee_name="DI", role="BOSS"), dict(grantee_name="ADA", role="BOSS")])
+    roles, users = t.grants_to_roles.union(boss), t.grants_to_users.where("grantee_name = 'ADA'").union(held)
+    assert rows(lp.inherited_admin_users(users, roles)) == [("ADA", True, 0), ("DI", False, 1)]
+    people = t.account_users.replace("BO", "DI", ["name"])
+    assert rows(lp.inherited_admins_without_mfa(people, users, roles, AS_OF)) == [
+        (1, "ADA", True, "1 days ago", "69 days ago"), (2, "DI", False, None, "9 days ago")
+    ]
+
+
+def test_failed_statements_and_role_usage_count_copies_once(t):
+    log = t.query_history.union(t.query_history)
+    assert rows(stm.failed_statements_by_user(log)) == [("CY", None, 2, d(3, 5))]
+    assert rows(stm.role_usage_summary(log, t.account_roles)) == [
+        ("ACCOUNTADMIN", 6, 2, d(2, 29, 23, 59, 59), d(3, 7), True),
+        ("A", 1, 1, d(3, 3), d(3, 3), True), ("B", 1, 1, d(3, 1), d(3, 1), True),
+    ]

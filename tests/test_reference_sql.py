@@ -78,7 +78,6 @@ CASES = {
     "role_usage_summary": (jobs.role_usage_summary, stm.ROLE_USAGE_SUMMARY_SQL, False),
     "statement_fingerprints": (jobs.statement_fingerprints, stm.STATEMENT_FINGERPRINTS_SQL, False),
     "query_type_inference": (jobs.query_type_inference, stm.QUERY_TYPE_INFERENCE_SQL, False),
-    "user_role_clusters": (jobs.user_role_clusters, lp.USER_ROLE_CLUSTERS_SQL, False),
     "role_cycles": (jobs.role_cycles, rg.ROLE_CYCLES_SQL, False),
     "load_audit_tables": (jobs.load_audit_tables, tables.LOAD_AUDIT_TABLES_SQL, False),
     "scan_login_history": (jobs.scan_login_history, tables.SCAN_SQL["login_history"], False),

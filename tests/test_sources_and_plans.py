@@ -65,6 +65,46 @@ def test_instant_timestamps_keep_their_utc_wall_clock(spark):
     assert got == dt.datetime(2024, 1, 1)
 
 
+def test_instants_in_a_skipped_hour_are_not_shifted(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        raw = spark.sql("SELECT TIMESTAMP '2024-03-10 02:30:00.000001+00:00' AS created_on, 1L AS role_id, 'R' AS name, "
+                        "TIMESTAMP '1960-05-01 02:30:00+00:00' AS deleted_on")
+        got = tables.conform(raw, "account_roles").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got["created_on"] == dt.datetime(2024, 3, 10, 2, 30, 0, 1)
+    assert got["deleted_on"] == dt.datetime(1960, 5, 1, 2, 30)
+
+
+def test_an_account_export_with_its_own_names_and_upper_case_columns(spark, odd):
+    places = {}
+    base = tempfile.mkdtemp(prefix="privwatch-export-")
+    for table, name in {"account_users": "users", "account_roles": "roles"}.items():
+        raw = spark.read.parquet(f"{odd}/{table}.parquet")
+        places[table] = f"{base}/{name}"
+        raw.toDF(*[c.upper() for c in raw.columns]).write.parquet(places[table])
+    assert rows_of(jobs.user_role_ratio(spark, places)) == rows_of(jobs.user_role_ratio(spark, odd))
+    assert same_multiset(rows_of(jobs.scan_users(spark, places)), rows_of(jobs.scan_users(spark, odd)))
+
+
+def test_settings_reach_the_reports_of_a_suite(spark, sf001):
+    everyone = [r[0] for r in jobs.scan_grants_to_roles(spark, sf001).select("granted_by").distinct().collect() if r[0]]
+    trust = {"unmanaged_schema_grants": {"trusted_grantors": everyone}}
+    assert jobs.unmanaged_schema_grants(spark, sf001).count() > 0
+    assert dict(rows_of(jobs.least_privilege_suite(spark, sf001, settings=trust)))["unmanaged_schema_grants"] == 0
+    with pytest.raises(ValueError, match="stale_users"):
+        jobs.configuration_suite(spark, sf001, settings={"stale_users": {}})
+
+
+def test_login_reports_are_the_same_on_the_summary(spark, odd):
+    logins, users = tables.scan(spark, odd, "login_history"), tables.scan(spark, odd, "account_users")
+    summary = auth.login_summary(logins)
+    for report in (auth.login_failures, auth.login_failures_by_user, auth.auth_by_method,
+                   lambda log: auth.keypair_bypass(log, users)):
+        assert same_multiset(rows_of(report(summary)), rows_of(report(logins)))
+
+
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 

@@ -164,6 +164,14 @@ def test_login_anomaly_scores_flag_a_sudden_spike(spark):
     assert {r["user_name"] for r in got} == {"steady", "spiky", "other"}
 
 
+def test_a_spike_after_five_quiet_days_stands_out(spark):
+    rows = [(day * 100 + i, dt.datetime(2025, 3, 1 + day, 12, i), "solo", "10.0.0.1", "YES")
+            for day in range(6) for i in range(40 if day == 5 else 2)]
+    df = spark.createDataFrame(rows, "event_id long, event_timestamp timestamp_ntz, user_name string, client_ip string, is_success string")
+    got = auth.login_anomaly_scores(df).first()
+    assert (got["worst_day"], got["own_z"], got["peer_z"]) == (dt.date(2025, 3, 6), 38.0, 0.0)
+
+
 def test_login_anomaly_scores_match_plain_pandas(spark, odd):
     import pandas as pd
 
@@ -186,15 +194,16 @@ def test_login_anomaly_scores_match_plain_pandas(spark, odd):
     daily = daily.reset_index()
     feats = ["attempts", "failures", "addresses", "new_addresses", "night_attempts"]
 
-    def zscores(frame, by):
-        g = frame.groupby(by)[feats]
-        mean, sd = g.transform("mean"), g.transform(lambda s: s.std(ddof=0))
-        z = (frame[feats] - mean) / sd.where(sd > 0)
-        return z.fillna(0.0).max(axis=1)
+    def deviations(by):
+        # Every row against the others of its group, one by one.
+        out = pd.Series(0.0, index=daily.index)
+        for _, group in daily.groupby(by):
+            for row in group.index if len(group) > 1 else []:
+                others = group.drop(row)[feats].astype(float)
+                out[row] = ((group.loc[row, feats].astype(float) - others.mean()) / others.std(ddof=0).clip(lower=1)).max()
+        return out
 
-    daily["days"] = daily.groupby("user_name").day.transform("size")
-    own = zscores(daily, "user_name").where(daily.days >= 3, 0.0)
-    daily["score"] = pd.concat([own, zscores(daily, "day")], axis=1).max(axis=1)
+    daily["score"] = pd.concat([deviations("user_name"), deviations("day")], axis=1).max(axis=1)
     want = daily.groupby("user_name").score.max()
     assert set(got) == set(want.index)
     for user, score in want.items():

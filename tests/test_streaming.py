@@ -107,12 +107,35 @@ def test_grant_merges_in_any_order(spark, odd, table, start, read, sql):
 def test_merging_the_same_rows_again_changes_nothing(spark, odd):
     target = tempfile.mkdtemp(prefix="privwatch-merge-") + "/grants"
     updates = spark.read.parquet(f"{odd}/grants_to_users.parquet")
-    sj.merge_user_grants(updates, target, buckets=8)
+    sj.merge_user_grants(updates, target)
     first = rows_of(sj.read_user_grants(spark, target))
-    sj.merge_user_grants(updates, target, buckets=8)
+    sj.merge_user_grants(updates, target)
     assert same_multiset(rows_of(sj.read_user_grants(spark, target)), first)
 
 
+def test_a_merge_that_stopped_halfway_is_completed_by_its_replay(spark, odd):
+    target = Path(tempfile.mkdtemp(prefix="privwatch-merge-")) / "grants"
+    updates = spark.read.parquet(f"{odd}/grants_to_users.parquet")
+    early, late = updates.where("deleted_on IS NULL"), updates.where("deleted_on IS NOT NULL")
+    sj.merge_user_grants(early.repartition(6), str(target))
+    before = {f.name for f in target.glob("part-*.parquet")}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sj.merge_user_grants(late, str(target))
+        written = sorted(f for f in target.glob("part-*.parquet") if f.name not in before)
+        assert len(written) > 1
+        # As after a stop in the middle of the commit: half of the new files never arrived.
+        half = Path(tempfile.mkdtemp(prefix="privwatch-merge-")) / "grants"
+        half.mkdir()
+        for f in target.glob("part-*.parquet"):
+            if f.name in before or f in written[::2]:
+                (half / f.name).write_bytes(f.read_bytes())
+        sj.merge_user_grants(late, str(half))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert same_multiset(rows_of(sj.read_user_grants(spark, str(half))), sql_rows(duck(odd), sj.USER_GRANT_MERGE_SQL))
+
+
 def test_merges_in_random_batches_equal_one_grouping(spark):
     # Made-up grant change records with NULL keys, repeats and revocations.
     rng = random.Random(3)
@@ -141,8 +164,8 @@ def test_merges_in_random_batches_equal_one_grouping(spark):
     order = rows[:]
     rng.shuffle(order)
     for start in range(0, len(order), 17):
-        sj.merge_user_grants(spark.createDataFrame(order[start:start + 17], schema), target, buckets=4)
-    sj.merge_user_grants(spark.createDataFrame(order[:20], schema), target, buckets=4)
+        sj.merge_user_grants(spark.createDataFrame(order[start:start + 17], schema), target)
+    sj.merge_user_grants(spark.createDataFrame(order[:20], schema), target)
     got = {(r["grantee_name"], r["role"], r["created_on"]): (r["deleted_on"], r["granted_by"])
            for r in sj.read_user_grants(spark, target).collect()}
     assert got == want
