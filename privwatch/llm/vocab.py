@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
-import numpy as np
-
 from privwatch.llm.words import WordCache
 
 
@@ -31,7 +30,7 @@ class WordTokenizer:
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, np.uint32).tobytes() for e in encoded]
+        return [array("I", e.ids).tobytes() for e in encoded]
 
     def _word_ids(self, words: list[str]) -> list[bytes]:
         return self._ids(words if self.drops_space else [" " + w for w in words])

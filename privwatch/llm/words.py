@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 900_000  # about 150 MB in each Python process
 
 
 class WordCache:
@@ -22,11 +22,11 @@ class WordCache:
         """Per text the encoded words back to back, optionally without its first word."""
         if not texts:
             return []
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
         words = pc.split_pattern(pa.array(texts, pa.string()), " ")
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
+        if len(self.known) > CACHED_WORDS:  # frequent words are in this part too, and stay
+            self.known = {w: self.known[w] for w in distinct if w in self.known}
         new = [w for w in distinct if w not in self.known]
         self.known.update(zip(new, self.encode(new), strict=True))
         joined = pa.array([self.known[w] for w in distinct], pa.binary()).take(coded.indices)
