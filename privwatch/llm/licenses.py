@@ -15,6 +15,16 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from privwatch.llm.batches import with_columns
 
+_PUBLISHED = r"free software[:;,]? you can redistribute it and/or modify it under the terms of the gnu {}general public license as published by the free software foundation[,;]? "
+_OR_LATER = r"either version ([123](?:\.[01])?) of the license,? or \(?at your option\)? any later version"
+_ONLY = r"version ([123](?:\.[01])?)"
+#: What Creative Commons notices call the parts of a licence's identifier.
+_CC_PARTS = {"BY": "(?:by|attribution)", "NC": "(?:nc|non[ -]?commercial)", "ND": "(?:nd|no[ -]?deriv(?:ative)?(?:s| works))", "SA": "(?:sa|share[ -]?alike)"}
+CREATIVE_COMMONS = {
+    kind: "[ ,/-]+".join(_CC_PARTS[part] for part in kind.split("-")) for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+}
+_CC_VERSION = r"(?:[ ,/-]+(?:license,? )?(?:version |v\.? ?)?([1-4]\.[05])|[ -](?:international |public )?license)"
+
 #: Identifier and normalised wording of known sentences; ``(...)`` may vary.
 SENTENCES = (
     ("apache-notice", r"licensed under the apache license,? version (2\.0|1\.1)"),
@@ -23,8 +33,12 @@ SENTENCES = (
     ("gpl-notice", r"licensed under the (?:terms of the )?gnu general public license,? (?:version |v)([23])(?:\.0)?"),
     ("lgpl-notice", r"licensed under the (?:terms of the )?gnu lesser general public license,? (?:version |v)(2\.1|3)(?:\.0)?"),
     ("agpl-notice", r"licensed under the (?:terms of the )?gnu affero general public license,? (?:version |v)(3)(?:\.0)?"),
-    ("gpl-free", r"free software[:;,]? you can redistribute it and/or modify it under the terms of the gnu general public license as published by the free software foundation[,;]? either version ([23]) of the license,? or \(?at your option\)? any later version"),
-    ("gpl-only", r"free software[:;,]? you can redistribute it and/or modify it under the terms of the gnu general public license as published by the free software foundation[,;]? version ([23])"),
+    ("gpl-free", _PUBLISHED.format("") + _OR_LATER),
+    ("gpl-only", _PUBLISHED.format("") + _ONLY),
+    ("lgpl-free", _PUBLISHED.format("(?:lesser|library) ") + _OR_LATER),
+    ("lgpl-only", _PUBLISHED.format("(?:lesser|library) ") + _ONLY),
+    ("agpl-free", _PUBLISHED.format("affero ") + _OR_LATER),
+    ("agpl-only", _PUBLISHED.format("affero ") + _ONLY),
     ("gpl-warranty", r"distributed in the hope that it will be useful,? but without any warranty"),
     ("mit-notice", r"(?:released|licensed|distributed|available) under the (?:terms of the )?(?:mit|expat) license"),
     ("mit-grant", r"permission is hereby granted,? free of charge,? to any person obtaining a copy of this software and associated documentation files"),
@@ -36,16 +50,19 @@ SENTENCES = (
     ("bsd-binary", r"redistributions in binary form must reproduce the above copyright notice"),
     ("bsd-endorse", r"neither the name of .{1,200}? may be used to endorse or promote products"),
     ("mpl-notice", r"subject to the terms of the mozilla public license,? (?:version |v)\W{0,2}(2\.0)"),
-    ("cc-notice", r"licensed under (?:a |the )?creative commons attribution ([1-4]\.0)"),
-    ("cc-sharealike", r"licensed under (?:a |the )?creative commons attribution-sharealike ([1-4]\.0)"),
+    *((f"cc-{kind}", rf"\b(?:creative commons|cc)[ ,-]+{wording}{_CC_VERSION}") for kind, wording in CREATIVE_COMMONS.items()),
+    *((f"cc-{kind}-link", rf"creativecommons\.org/licenses/{kind.lower()}/([1-4]\.[05])") for kind in CREATIVE_COMMONS),
+    ("cc-zero", r"\b(?:cc0|cc[ -]zero|creative commons (?:zero|cc0))(?:,? (?:version |v\.? ?)?1\.0| universal| license|$)"),
+    ("cc-zero-link", r"creativecommons\.org/publicdomain/zero/1\.0"),
+    ("reserved", r"\ball rights (?:are )?reserved\b"),
 )
 #: Sentences in order (``?``: may be missing) and their licence; ``{}`` is the part that varies.
 RULES = (
     ("apache-notice apache-compliance? apache-warranty?", "Apache-{}"),
     ("lgpl-notice", "LGPL-{}"),
     ("agpl-notice", "AGPL-{}"),
-    ("gpl-free gpl-warranty?", "GPL-{}-or-later"),
-    ("gpl-only gpl-warranty?", "GPL-{}-only"),
+    *((f"{kind.lower()}-free gpl-warranty?", f"{kind}-{{}}-or-later") for kind in ("GPL", "LGPL", "AGPL")),
+    *((f"{kind.lower()}-only gpl-warranty?", f"{kind}-{{}}-only") for kind in ("GPL", "LGPL", "AGPL")),
     ("gpl-notice gpl-warranty?", "GPL-{}-only"),
     ("mit-notice? mit-grant mit-warranty?", "MIT"),
     ("mit-notice", "MIT"),
@@ -54,11 +71,14 @@ RULES = (
     ("bsd-grant bsd-source bsd-binary bsd-endorse", "BSD-3-Clause"),
     ("bsd-grant bsd-source bsd-binary", "BSD-2-Clause"),
     ("mpl-notice", "MPL-{}"),
-    ("cc-sharealike", "CC-BY-SA-{}"),
-    ("cc-notice", "CC-BY-{}"),
+    *((f"cc-{kind} cc-{kind}-link?", f"CC-{kind}-{{}}") for kind in CREATIVE_COMMONS),
+    *((f"cc-{kind}-link", f"CC-{kind}-{{}}") for kind in CREATIVE_COMMONS),
+    ("cc-zero cc-zero-link?", "CC0-1.0"),
+    ("cc-zero-link", "CC0-1.0"),
+    ("reserved", "All-Rights-Reserved"),
 )
 FULL_VERSION = {"2": "2.0", "3": "3.0"}  # GNU licences are named with both numbers
-_HINTS = ("licen", "permission", "redistribut", "copyright notice", "warranty", "endorse")
+_HINTS = ("licen", "permission", "redistribut", "copyright notice", "warranty", "endorse", "free software", "reserved", "creative", "cc")
 _SENTENCE = re.compile(r"(?:[^.!?;]|[.!?;](?!\s|$))+", re.S)
 _KNOWN = tuple((name, re.compile(wording)) for name, wording in SENTENCES)
 _MARKS = re.compile(r"[\s#*/>|-]*[\s]+[\s#*/>|-]*")  # white space with comment marks around it
@@ -75,7 +95,7 @@ def known_sentences(text: str) -> list[tuple[str, str, int, int]]:
         plain = _MARKS.sub(" ", plain).replace("licence", "license").strip()
         for name, wording in _KNOWN:
             if match := wording.search(plain):
-                found.append((name, match[1] if wording.groups else "", *sentence.span()))
+                found.append((name, (match[1] or "") if wording.groups else "", *sentence.span()))
                 break
     return found
 
@@ -85,6 +105,9 @@ def licenses(text: str) -> list[dict]:
     if not any(hint in text.lower() for hint in _HINTS):
         return []
     sentences, out, at = known_sentences(text), [], 0
+    # Many notices open with reserved rights and then grant some: the grant counts.
+    following = [*sentences[1:], ("reserved", "", 0, 0)]
+    sentences = [a for a, b in zip(sentences, following) if a[0] != "reserved" or b[0] == "reserved" or b[2] > a[3] + 1]
     while at < len(sentences):
         taken = 1
         for order, name in RULES:
@@ -97,7 +120,7 @@ def licenses(text: str) -> list[dict]:
                     break
             else:
                 version = FULL_VERSION.get(version, version) if "GPL" in name else version
-                out.append({"license": name.format(version), "start": sentences[at][2], "end": sentences[end - 1][3]})
+                out.append({"license": name.format(version).rstrip("-"), "start": sentences[at][2], "end": sentences[end - 1][3]})
                 taken = end - at
                 break
         at += taken

@@ -100,6 +100,27 @@ def test_licence_rules_follow_the_order_of_sentences():
     assert names("A driving licence and the warranty of a car.") == names("") == []
 
 
+def test_licence_lines_of_every_family_are_known():
+    lines = {
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "All rights reserved.": "All-Rights-Reserved",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
+        "Released under the MIT License.": "MIT",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "Photo: CC-BY-SA 3.0": "CC-BY-SA-3.0",
+        "Licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "Licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 2.5 License.": "CC-BY-NC-SA-2.5",
+        "An article under the CC BY-NC-ND license.": "CC-BY-NC-ND",
+        "Creative Commons Attribution - NoDerivatives 4.0": "CC-BY-ND-4.0",
+        "Licensed under CC BY 4.0. To view a copy, visit https://creativecommons.org/licenses/by/4.0/.": "CC-BY-4.0",
+        "Dedicated to the public under CC0 1.0.": "CC0-1.0",
+        "Copyright 2020 Somebody. All rights reserved. Released under the MIT License.": "MIT",
+    }
+    header = "This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version."
+    lines |= {header.format("Lesser"): "LGPL-3.0-or-later", header.format("Affero"): "AGPL-3.0-or-later"}
+    assert {line: [x["license"] for x in licenses(f"Text before.\n{line}\nText after.")] for line in lines} == {k: [v] for k, v in lines.items()}
+
+
 def test_surrogates_are_consistent_distinct_and_keep_their_form(spark):
     # Every name, number and secret here is invented for the test.
     text = "Mrs Anna Smith, a.b1@mail.example.com, +1 (456) 555-2186, 4111 1111 1111 1111, 42.144.35.254, password=b7db7aa4a5fc."
