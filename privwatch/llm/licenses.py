@@ -79,24 +79,28 @@ RULES = (
 )
 FULL_VERSION = {"2": "2.0", "3": "3.0"}  # GNU licences are named with both numbers
 _HINTS = ("licen", "permission", "redistribut", "copyright notice", "warranty", "endorse", "free software", "reserved", "creative", "cc")
-_SENTENCE = re.compile(r"(?:[^.!?;]|[.!?;](?!\s|$))+", re.S)
+_SENTENCE = re.compile(r"(?:[^.!?]|[.!?](?!\s|$))+", re.S)  # notices go on after a semicolon
 _KNOWN = tuple((name, re.compile(wording)) for name, wording in SENTENCES)
 _MARKS = re.compile(r"[\s#*/>|-]*[\s]+[\s#*/>|-]*")  # white space with comment marks around it
 MATCH = StructType([StructField("license", StringType()), StructField("start", IntegerType()), StructField("end", IntegerType())])
 
 
 def known_sentences(text: str) -> list[tuple[str, str, int, int]]:
-    """Identifier, varying part, start and end of each known sentence, in order."""
+    """Identifier and varying part of each known wording, in order, with its sentence's start and end."""
     found = []
     for sentence in _SENTENCE.finditer(text):
         plain = sentence[0].lower()
         if not any(hint in plain for hint in _HINTS):
             continue
         plain = _MARKS.sub(" ", plain).replace("licence", "license").strip()
+        places: dict[tuple[str, str], int] = {}  # a wording repeated within a sentence counts once
         for name, wording in _KNOWN:
-            if match := wording.search(plain):
-                found.append((name, (match[1] or "") if wording.groups else "", *sentence.span()))
-                break
+            for match in wording.finditer(plain):
+                places.setdefault((name, (match[1] or "") if wording.groups else ""), match.start())
+        exact = {name for name, part in places if part}
+        for name, part in sorted(places, key=places.__getitem__):
+            if part or name not in exact:
+                found.append((name, part, *sentence.span()))
     return found
 
 

@@ -121,6 +121,46 @@ def test_licence_lines_of_every_family_are_known():
     assert {line: [x["license"] for x in licenses(f"Text before.\n{line}\nText after.")] for line in lines} == {k: [v] for k, v in lines.items()}
 
 
+def test_licence_texts_with_semicolons_and_bullets():
+    gnu = """/* This {} is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU {}General Public License
+ * as published by the Free Software Foundation; {}.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU General Public License for more details. */"""
+    later = "either version {}\n * of the License, or (at your option) any later version"
+    bsd = """Copyright (c) 2001, Somebody
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+* Redistributions of source code must retain the above copyright notice, this
+  list of conditions and the following disclaimer{}
+
+* Redistributions in binary form must reproduce the above copyright notice,
+  this list of conditions and the following disclaimer in the documentation
+  and/or other materials provided with the distribution.
+"""
+    endorse = """
+* Neither the name of the copyright holder nor the names of its
+  contributors may be used to endorse or promote products derived from
+  this software without specific prior written permission.
+"""
+
+    def names(text: str) -> list[str]:
+        return [x["license"] for x in licenses(text)]
+
+    assert names(gnu.format("program", "", later.format(2))) == ["GPL-2.0-or-later"]
+    assert names(gnu.format("program", "", "version 2 of the License")) == ["GPL-2.0-only"]
+    assert names(gnu.format("library", "Lesser ", later.format("2.1"))) == ["LGPL-2.1-or-later"]
+    assert names(bsd.format(".")) == names(bsd.format("; and")) == ["BSD-2-Clause"]
+    assert names(bsd.format(".") + endorse) == ["BSD-3-Clause"]
+    assert names("Licensed under the MIT License; parts are licensed under the Apache License, Version 2.0.") == ["MIT", "Apache-2.0"]
+
+
 def test_surrogates_are_consistent_distinct_and_keep_their_form(spark):
     # Every name, number and secret here is invented for the test.
     text = "Mrs Anna Smith, a.b1@mail.example.com, +1 (456) 555-2186, 4111 1111 1111 1111, 42.144.35.254, password=b7db7aa4a5fc."
