@@ -6,8 +6,10 @@ the shingle's count.  Two signatures agree in a component with the probability
 of the texts' weighted similarity.  In every band of
 components, the texts that agree are compared exactly with one of them, the
 leader, and links join texts to classes.  Further leaders follow in bands whose
-texts are not yet of one class, until a round finds no new link.  So the work
-grows with the number of texts, however many agree in a band.
+texts are not yet of one class, until a round finds no new link.  That settles
+most copies with few comparisons.  The texts of bands that still hold several
+classes are then joined on their rarest shingles, which finds every similar
+pair among them, however many texts share a long passage.
 """
 
 from __future__ import annotations
@@ -18,12 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
-from privwatch.llm.batches import with_columns, written_once
+from privwatch.llm.batches import text_slices, with_columns, written_once
 from privwatch.llm.shingles import mix, shingle_bags
 
 BANDS, ROWS = 24, 5
 SIMILARITY = 0.8
-SHARED_BANDS = 2  # a text and a leader are compared if they meet in so many bands
+SHARED_BANDS = 2  # a text and a leader are compared at once if they meet in so many bands
 
 
 def signatures(texts: int, text: np.ndarray, shingle: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -105,6 +107,56 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def shingle_rows(texts: DataFrame) -> DataFrame:
+    """One row per shingle of each text (``row``, ``text``): ``row``, ``size`` (their number) and ``shingle``.
+
+    A shingle's second, third ... occurrence in a text gets a hash of its own,
+    so that what two texts have in common is the number of equal hashes.
+    """
+
+    def run(batches):
+        for batch in text_slices(batches, "text"):
+            text, shingle, count, _ = shingle_bags(batch.column("text").to_pylist())
+            nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            hashes = mix(np.repeat(shingle, count) + nth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            text = np.repeat(text, count)
+            size = np.bincount(text, minlength=len(batch))
+            rows = batch.column("row").to_numpy()
+            for i in range(0, len(text), 100_000):
+                t = text[i : i + 100_000]
+                columns = [pa.array(rows[t]), pa.array(size[t]), pa.array(hashes[i : i + 100_000].view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, names=["row", "size", "shingle"])
+
+    return texts.select("row", "text").mapInArrow(run, "row long, size long, shingle long")
+
+
+def rare_shingle_pairs(texts: DataFrame) -> DataFrame:
+    """All pairs (``a``, ``b``) of texts of different classes that can be similar enough, and few others.
+
+    With the shingles of all texts in one order, rarest first, two similar
+    texts share one so early in both that enough others can follow it.
+    ``texts`` has ``row``, ``text`` and ``class``.
+    """
+    shingles = written_once(shingle_rows(texts), "shingles")
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = shingles.join(common, "shingle").groupBy("row", "size").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("x"))
+    # Shingles of one text only come first in it and can't be shared.
+    alone = F.col("size") - F.size("x")
+    early = F.floor(F.col("size") * (1 - SIMILARITY) + 1e-6) + 1 - alone
+    ordered = ordered.where(early > 0).select("row", "size", alone.alias("alone"), F.posexplode(F.slice("x", F.lit(1), early.cast("int"))).alias("at", "x"))
+    ordered = ordered.select("row", "size", F.col("x.shingle").alias("shingle"), (F.col("size") - F.col("alone") - F.col("at")).alias("left"))
+    ordered = written_once(ordered.join(texts.select("row", "class"), "row"), "rare-shingles")
+
+    # Texts of a shingle's largest class only meet those of other classes.
+    held = ordered.groupBy("shingle", "class").agg(F.count("*").alias("n")).groupBy("shingle")
+    held = held.agg(F.max(F.struct("n", "class")).alias("most"), F.count("*").alias("classes")).where("classes > 1")
+    ordered = ordered.join(held.select("shingle", F.col("most.class").alias("largest")), "shingle")
+    x, y = ordered.where("class != largest").alias("x"), ordered.alias("y")
+    needed = (F.col("x.size") + F.col("y.size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") != F.col("y.class")) & (F.least("x.left", "y.left") >= needed))
+    return met.select(F.least("x.row", "y.row").alias("a"), F.greatest("x.row", "y.row").alias("b")).distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``row`` and ``class`` (its smallest row) for every row in ``links`` (``a``, ``b``).
 
@@ -155,7 +207,7 @@ def near_duplicate_classes(df: DataFrame, column: str = "text") -> DataFrame:
     members = members.join(shared, "band")
     central = members.groupBy("row").agg(F.sum("n").alias("central"))
     members = members.drop("n").join(central, "row").withColumn("class", F.col("row"))
-    members = written_once(members, "bands")
+    members = everyone = written_once(members, "bands")
 
     links: DataFrame | None = None
     classes: DataFrame | None = None
@@ -177,6 +229,15 @@ def near_duplicate_classes(df: DataFrame, column: str = "text") -> DataFrame:
         mixed = rest.groupBy("band").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y").select("band")
         members = written_once(rest.join(mixed, "band").select("row", "band", "central", "class"), "bands")
 
+    if classes is not None:
+        everyone = everyone.drop("class").join(classes, "row", "left").withColumn("class", F.coalesce("class", "row"))
+    mixed = everyone.groupBy("band").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y").select("band")
+    unsettled = everyone.join(mixed, "band").select("row", "class").distinct()
+    unsettled = written_once(texts.join(unsettled, "row"), "unsettled-texts")
+    found = written_once(similar(rare_shingle_pairs(unsettled), texts), "links")
+    if not found.isEmpty():
+        classes = components(found if links is None else links.union(found))
+
     firsts = once.select("_print", F.col("_row").alias("row"))
     if classes is not None:
         firsts = firsts.join(classes, "row", "left").withColumn("class", F.coalesce("class", "row"))

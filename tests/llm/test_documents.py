@@ -86,6 +86,18 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert near_duplicate_classes(df.limit(0)).count() == 0
 
 
+def test_near_copies_are_found_among_texts_that_share_a_long_passage(spark):
+    r = random.Random(8)
+    passage, texts = sentence(r, 255), []
+    for _ in range(150):  # pairs 0.82 similar; other texts only 0.74
+        both = sentence(r, 17)
+        texts += [" ".join([*passage, *both, *sentence(r, 28)]) for _ in range(2)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {x.doc_id: x["class"] for x in near_duplicate_classes(df).collect()}
+    assert all(found[i] == found[i + 1] for i in range(0, 300, 2))
+    assert len(set(found.values())) == 150
+
+
 def test_licence_rules_follow_the_order_of_sentences():
     bsd = """Redistribution and use in source and binary forms, with or without
     # modification, are permitted provided that the following conditions are met. Redistributions of source code must
