@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 _TITLE = r"\b(?:Mrs?|Ms|Miss|Dr|Prof|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?|Господин|Госпожа)\.? "
 _NAME = r"\p{Lu}[\p{L}'’-]{1,30}"
+_BARE_NAME = r"\p{Lu}[\p{L}'’-]{0,29}\p{L}(?<!['’]s)"  # without a possessive ending
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: What counts as personal or secret, in order of precedence.  Short checks
 #: stand before long look-behinds, which would else be tried at every character.
@@ -25,14 +26,17 @@ PATTERNS = (
     rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\w]|\.\d)",  # network address
     r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",  # payment card
     r"(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?![\w-])",  # phone
+    r"(?<![\w.-])\+[1-9](?:[ .-]?(?:\(\d{1,4}\)|\d)){7,14}(?![\w-])",  # phone with country code, in any grouping
+    r"(?<![\w.-])0[1-9](?:[ .-]?\d{2}){4}(?![\w-])",  # French phone
     r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",  # social security number
     r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",  # bank account
     r"(?<=\bA[KS]IA)[A-Z0-9]{16}\b",  # cloud access key, after its prefix
     r"(?<=[=:]|[=:][ \"']|[=:] [\"'])(?<=\b(?i:password|passwd|pwd|secret|token|api[_-]?key) ?[=:] ?[\"']?)[^\s\"']{5,200}[^\s\"'.,;:!?)]",  # assigned secret
-    rf"(?<= )(?=\p{{Lu}})(?<={_TITLE}){_NAME}",  # the name after a title
-    rf"(?<= )(?=\p{{Lu}})(?<={_TITLE}{_NAME} ){_NAME}",  # and the one after that
+    rf"(?<= )(?=\p{{Lu}})(?<={_TITLE}){_BARE_NAME}",  # the name after a title
+    rf"(?<= )(?=\p{{Lu}})(?<={_TITLE}{_NAME} ){_BARE_NAME}",  # and the one after that
 )
 PATTERN = "|".join(PATTERNS)
+_TITLED = "|".join(PATTERNS[-2:])
 #: A text without any of these holds nothing to replace; far quicker to test.
 _HINT = rf"\d|@|[=:]|{_TITLE}"
 
@@ -42,6 +46,8 @@ _ALPHABETS = (
     "äëïöüáéíóúàèìòùâêîôûåæøœ", "ÄËÏÖÜÁÉÍÓÚÀÈÌÒÙÂÊÎÔÛÅÆØŒ", "çñß",
     "аеиоуыэюяё", "бвгджзйклмнпрстфхцчшщ", "АЕИОУЫЭЮЯЁ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ",
 )
+#: The country code of a phone number: what stands before a separator, or else as the codes are dealt out.
+_COUNTRY = r"^\+(?:\d{1,3}(?=\D)|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _CARD = r"^\d(?:[ -]?\d){12,18}$"
 _HEX = "0123456789abcdef"
 _BYTES = "".join(map(chr, range(0x100, 0x200)))  # stands for the numbers 0 to 255
@@ -93,7 +99,7 @@ def _by_character(value: Column, key: str) -> Column:
     """
     is_card = value.rlike(_CARD)
     kept = F.struct(
-        F.length(F.when(is_card, F.left(value, F.lit(1))).otherwise(F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0))).alias("head"),
+        F.length(F.when(is_card, F.left(value, F.lit(1))).otherwise(F.regexp_extract(value, _COUNTRY, 0))).alias("head"),
         F.when(is_card | value.rlike(r"^\p{Lu}[\p{L}'’-]+$"), 1).otherwise(F.length(F.regexp_extract(value, r"\.[A-Za-z]+$", 0))).alias("tail"),
         (value.rlike("^[0-9a-f]{8,}$") & value.rlike("[a-f]")).alias("hex"),
     )
@@ -135,9 +141,22 @@ def surrogate(value: Column, key: str) -> Column:
     return F.when(value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"), address).otherwise(by_character)
 
 
-def detected(text: Column) -> Column:
-    """All personal and secret values of a text, in order."""
-    found = F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0))
+def pattern(text: Column) -> Column:
+    """What to replace in a text: ``PATTERN``, and every other mention of the names that follow a title in it."""
+
+    def with_names(names: Column) -> Column:
+        # Longer names first; in capitals, a name gets the same surrogate in capitals.
+        every = F.array_distinct(F.concat(names, F.transform(names, F.upper)))
+        ordered = F.transform(F.sort_array(F.transform(every, lambda n: F.struct(F.length(n), n.alias("name"))), asc=False), lambda x: x["name"])
+        mentions = F.concat(F.lit(PATTERN + r"|(?<![\p{L}\p{N}_])(?:"), F.array_join(ordered, "|"), F.lit(r")(?![\p{L}\p{N}_])"))
+        return F.when(F.size(names) > 0, mentions).otherwise(F.lit(PATTERN))
+
+    return F.when(text.rlike(_TITLE), _let(F.regexp_extract_all(text, F.lit(_TITLED), F.lit(0)), with_names)).otherwise(F.lit(PATTERN))
+
+
+def detected(text: Column, wanted: Column | None = None) -> Column:
+    """All personal and secret values of a text, in order (``wanted``: its ``pattern``, if at hand)."""
+    found = F.regexp_extract_all(text, pattern(text) if wanted is None else wanted, F.lit(0))
     return F.when(text.rlike(_HINT), found).otherwise(F.array().cast("array<string>"))
 
 
@@ -163,8 +182,8 @@ def replace_personal(df: DataFrame, key: str, column: str = "text") -> DataFrame
     else:
         raise ValueError("different values keep sharing a surrogate")
     text = F.col(column)
-    rows = df.drop("n_replaced").withColumn("_found", detected(text))
+    rows = df.drop("n_replaced").withColumn("_pattern", pattern(text)).withColumn("_found", detected(text, F.col("_pattern")))
     made = F.concat(F.transform("_found", lambda v: surrogate(v, tried)), F.array(F.lit("")))
-    joined = F.array_join(F.zip_with(F.split(text, PATTERN, -1), made, lambda a, b: F.concat(a, b)), "")
+    joined = F.array_join(F.zip_with(F.split(text, F.col("_pattern"), -1), made, lambda a, b: F.concat(a, b)), "")
     rows = rows.withColumn("n_replaced", F.greatest(F.size("_found"), F.lit(0)))
-    return rows.withColumn(column, F.when(F.size("_found") > 0, joined).otherwise(text)).drop("_found")
+    return rows.withColumn(column, F.when(F.size("_found") > 0, joined).otherwise(text)).drop("_found", "_pattern")

@@ -188,3 +188,20 @@ def test_surrogates_are_consistent_distinct_and_keep_their_form(spark):
     many = spark.range(3000).selectExpr("concat('x', id, '@y.com') AS text")
     assert shared_surrogates(many, "k").count() == 0
     assert many.select(surrogate(many.text, "k")).distinct().count() == 3000
+
+
+def test_surrogates_replace_later_mentions_and_all_phone_formats(spark):
+    # Every name and number here is invented for the test.
+    rows = [
+        (1, "Mrs Anna Smith called. Smith said that Anna's car, SMITH's car and Smithson's stay."),
+        (2, "Smith without a title."),
+        (3, "Call +14155550123, +33 1 23 45 67 89 or 01 23 45 67 89."),
+        (4, "Then Mrs Smith's dog."),
+    ]
+    out = {r.id: r for r in replace_personal(spark.createDataFrame(rows, "id int, text string"), "k").collect()}
+    anna, smith = out[1].text.split()[1:3]
+    assert (anna, smith) != ("Anna", "Smith")
+    assert out[1].text == f"Mrs {anna} {smith} called. {smith} said that {anna}'s car, {smith.upper()}'s car and Smithson's stay."
+    assert (out[1].n_replaced, out[2].text, out[4].text) == (5, rows[1][1], f"Then Mrs {smith}'s dog.")
+    assert re.fullmatch(r"Call \+1\d{10}, \+33 \d \d\d \d\d \d\d \d\d or \d\d \d\d \d\d \d\d \d\d\.", out[3].text)
+    assert out[3].n_replaced == 3 and not any(old in out[3].text for old in ("4155550123", "23 45 67 89"))
