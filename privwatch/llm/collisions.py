@@ -2,7 +2,8 @@
 
 Every shard keeps its vectors sorted along many random directions.  A window
 centred on the query widens on all of them at once; a vector that lies inside
-on enough directions is a candidate, and candidates are scored exactly.
+on enough directions is a candidate, and candidates are scored exactly.  Vectors
+of very different lengths are searched apart.
 """
 
 from __future__ import annotations
@@ -20,11 +21,24 @@ QUERIES_AT_ONCE = 512
 COLLISIONS = 0.55  # share of the directions on which a candidate lies in the window
 VERIFIED = 0.15  # the windows widen until this share of a shard's vectors are candidates,
 MORE_PER_RESULT = 15  # and this many more per result asked for
+SHORTEST = 0.9  # vectors searched together are at least this long, as a share of the longest of them
 FIRST_WIDTH, GROWTH = 0.9, 1.05  # half the window, in standard deviations along the direction
 
 
+def length_bands(x: np.ndarray) -> list[np.ndarray]:
+    """The rows of ``x`` in groups of similar length."""
+    length = np.sqrt((x * x).sum(1))
+    order = np.argsort(-length, kind="stable")
+    falling, bands, start = -length[order], [], 0
+    while start < len(x):
+        end = int(np.searchsorted(falling, falling[start] * SHORTEST, side="right"))
+        bands.append(np.sort(order[start:end]))
+        start = end
+    return bands
+
+
 class CollisionIndex:
-    """Sorted projections of one shard."""
+    """Sorted projections of vectors of similar length."""
 
     def __init__(self, x: np.ndarray, seed: int = 0) -> None:
         self.x = x
@@ -41,7 +55,9 @@ class CollisionIndex:
     def candidates(self, queries: np.ndarray, k: int) -> list[np.ndarray]:
         """For each query the rows to score to find its ``k`` nearest."""
         n = len(self.x)
-        wanted = min(n, VERIFIED * n + MORE_PER_RESULT * k)
+        wanted = VERIFIED * n + MORE_PER_RESULT * k
+        if wanted >= n:
+            return [np.arange(n)] * len(queries)
         scale = np.sqrt((self.x * self.x).sum(1).max()) / np.maximum(np.sqrt((queries * queries).sum(1)), 1e-300)
         centre = ((queries * scale[:, None]) @ self.directions[:-1]).T
         counts = np.zeros((len(queries), n), np.int16)
@@ -77,10 +93,11 @@ def near_top(vectors: DataFrame, is_query: Column, k: int, id_column: str = "vec
     rows, shards = sharded(rows.where(F.col("vec_id").isNotNull()))
 
     def search(ids, x, query_ids, queries, floors) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        index = CollisionIndex(x)
+        bands = [(band, CollisionIndex(x[band])) for band in length_bands(x)]
         for i in range(len(queries)):
             if i % QUERIES_AT_ONCE == 0:
-                rows = index.candidates(queries[i : i + QUERIES_AT_ONCE], k)
+                parts = [[band[f] for f in index.candidates(queries[i : i + QUERIES_AT_ONCE], k)] for band, index in bands]
+                rows = [np.concatenate(p) for p in zip(*parts, strict=True)]
             found = rows[i % QUERIES_AT_ONCE]
             found = found[ids[found] != query_ids[i]]
             scores = x[found] @ queries[i]

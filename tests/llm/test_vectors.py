@@ -30,3 +30,17 @@ def test_searches_match_brute_force_with_odd_rows(spark):
     wanted = {(q, v) for q, _, v, _ in expected if not 100 <= v < 400}
     assert len(found & wanted) >= 0.9 * len(wanted)
     assert exact_top(df.limit(0), asks, 5).count() == near_top(df.limit(0), asks, 5).count() == 0
+
+
+def test_most_of_the_nearest_are_found_among_vectors_of_very_different_lengths(spark):
+    r = np.random.default_rng(3)
+    x = r.standard_normal((4000, 64))
+    x /= np.sqrt((x * x).sum(1))[:, None]
+    one_long = np.r_[30.0, np.ones(3999)]
+    ids = np.arange(4000)
+    for lengths in (one_long, np.exp(0.3 * r.standard_normal(4000)), np.exp(0.6 * r.standard_normal(4000))):
+        v = x * lengths[:, None]
+        df = spark.createDataFrame([*zip(ids.tolist(), v.tolist())], "vec_id long, embedding array<double>")
+        found = {(n.query_id, n.vec_id) for n in near_top(df, F.col("vec_id") % 40 == 0, 20).collect()}
+        wanted = {(q, n) for q, _, n, _ in brute(ids, v, ids % 40 == 0, 20)}
+        assert len(found & wanted) >= 0.9 * len(wanted)
