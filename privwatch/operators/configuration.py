@@ -105,27 +105,27 @@ def privileged_changes_by_user(statements: DataFrame, phrases=SENSITIVE_PHRASES)
 
 
 # Reference SQL (DuckDB dialect).
-_PRIVILEGED_ROWS = "execution_status = 'SUCCESS' AND query_type IS NOT NULL AND query_type <> 'SELECT' AND (" + " OR ".join(
+PRIVILEGED_ROWS_SQL = "execution_status = 'SUCCESS' AND query_type IS NOT NULL AND query_type <> 'SELECT' AND (" + " OR ".join(
     f"contains(lower(query_text), '{p}')" for p in SENSITIVE_PHRASES
 ) + ")"
 
-_NETWORK_ROWS = """(execution_status = 'SUCCESS'
+NETWORK_POLICY_ROWS_SQL = """(execution_status = 'SUCCESS'
         AND query_type IN ('CREATE_NETWORK_POLICY', 'ALTER_NETWORK_POLICY', 'DROP_NETWORK_POLICY'))
     OR ((query_text ILIKE '% set network_policy%' OR query_text ILIKE '% unset network_policy%')
         AND query_type NOT IN ('SELECT', 'UNKNOWN'))"""
 
 PRIVILEGED_OBJECT_CHANGES_SQL = f"""
 SELECT query_text, user_name, role_name, end_time FROM query_history
-WHERE {_PRIVILEGED_ROWS}
+WHERE {PRIVILEGED_ROWS_SQL}
 """
 
 NETWORK_POLICY_CHANGES_SQL = f"""
 SELECT user_name || ' made the following Network Policy change on '
        || strftime(end_time, '%Y-%m-%d %H:%M:%S.%g') || ' [' || query_text || ']' AS events
-FROM query_history WHERE {_NETWORK_ROWS}
+FROM query_history WHERE {NETWORK_POLICY_ROWS_SQL}
 """
 
 PRIVILEGED_CHANGES_BY_USER_SQL = f"""
 SELECT user_name, count(*) AS num_of_changes FROM query_history
-WHERE {_PRIVILEGED_ROWS} GROUP BY user_name
+WHERE {PRIVILEGED_ROWS_SQL} GROUP BY user_name
 """

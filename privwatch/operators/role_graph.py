@@ -2,26 +2,19 @@
 
 A live grant of ``USAGE`` on a ``ROLE`` is an edge from the holder
 (``grantee_name``) to the role it inherits (``name``).  A *root* is a live role
-that no live edge points to.  Everything here is a level-synchronous loop of
-DataFrame joins:
-
-* runs of up to ``HOPS`` edges (with their path counts, the names they pass,
-  or their fewest edges) are joined once up front, so each step of a walk
-  joins the current frontier with them and advances up to ``HOPS`` levels (a
-  shuffle on the role name, or a broadcast when adaptive execution finds a
-  side small);
-* each step is checkpointed to the shared checkpoint folder, so the plan does
-  not grow with the depth and a lost executor only costs the current step;
-* the loop stops on an empty frontier, tested with ``isEmpty`` (one row read).
+that no live edge points to.  Everything here is a loop of DataFrame joins:
+
+* each step advances up to ``HOPS`` levels and is checkpointed to the shared
+  checkpoint folder, so the plan does not grow with the depth and a lost
+  executor only costs the current step;
+* the loop stops on an empty frontier.
 
 Nothing is collected: the graph stays distributed whatever its size.  The
-per-root totals never enumerate paths; they carry a path *count* per
-(root, role) pair down the levels, as exact ``decimal(38,0)`` numbers, so
-astronomically many paths (stacked diamonds) still give exact totals.
+per-root totals never list paths: every role hands its amount to the roles
+above it, level by level, as exact ``decimal(38,0)`` numbers, one row per role.
 
-Reports that follow paths first check for a cycle reachable from a root and
-raise :class:`RoleCycleError` if there is one.  Closure and cycle detection
-accept cycles.
+Reports that follow paths notice a cycle below a root while they walk and
+raise :class:`RoleCycleError`.  Closure and cycle detection accept cycles.
 """
 
 from __future__ import annotations
@@ -35,9 +28,7 @@ from privwatch.runtime import is_empty, materialize
 
 COUNT = "decimal(38,0)"
 PATH_SEPARATOR = " -> "
-# Edges followed per join by the walks from the roots: runs of up to HOPS
-# edges are joined once up front, so a hierarchy of depth H costs about H/HOPS
-# checkpointed levels instead of H.
+# Levels walked between two checkpoints.
 HOPS = 4
 
 
@@ -138,14 +129,28 @@ def _search(
             return seen
 
 
-def reachable_roles(starts: DataFrame, dedges: DataFrame) -> DataFrame:
-    """Distinct names reachable from the ``name`` column of ``starts`` (the starts included).
+def reached_from(starts: DataFrame, dedges: DataFrame) -> DataFrame:
+    """Distinct (start, name): every role reached from the names in ``starts`` (start, name), those included.
 
-    Ends on cyclic graphs too, since rows already seen are never followed again.
+    Ends on cyclic graphs too, since rows already seen are not followed again.
     """
-    begin = materialize(starts.select("name").distinct().withColumn("depth", F.lit(0).cast("long")))
-    seen = _search(begin, 0, hop_table(dedges), [], "name", [begin])
-    return reduce(DataFrame.unionByName, seen).select("name")
+    dedges = dedges.where("src IS NOT NULL AND dst IS NOT NULL")
+    names = dedges.select("src").union(dedges.select("dst")).distinct()
+    # A role also leads to itself, so rows found on the way are kept.
+    steps = materialize(dedges.select("src", "dst").union(names.select("src", F.col("src").alias("dst"))))
+    new = materialize(starts.select("start", "name").distinct())
+    seen = [new]
+    while not is_empty(new):
+        for _ in range(HOPS):
+            new = new.join(steps, new["name"] == steps["src"]).select("start", F.col("dst").alias("name")).distinct()
+        new = materialize(new.join(reduce(DataFrame.unionByName, seen), ["start", "name"], "left_anti"))
+        seen.append(new)
+    return reduce(DataFrame.unionByName, seen)
+
+
+def reachable_roles(starts: DataFrame, dedges: DataFrame) -> DataFrame:
+    """Distinct names reachable from the ``name`` column of ``starts`` (the starts included)."""
+    return reached_from(starts.select(F.lit(0).alias("start"), "name"), dedges).select("name")
 
 
 def cycle_core(dedges: DataFrame) -> DataFrame:
@@ -173,34 +178,8 @@ def cycle_core(dedges: DataFrame) -> DataFrame:
     return core
 
 
-def has_cycle(dedges: DataFrame) -> bool:
-    """True if ``dedges`` holds a cycle.
-
-    The roles from which a path of n edges leads down become fewer with every
-    n until none is left, unless there is a cycle to follow for ever.
-    """
-    above = materialize(dedges.select(F.col("src").alias("v")).distinct())
-    size = above.count()
-    while size:
-        for _ in range(HOPS):
-            above = dedges.join(above, dedges["dst"] == above["v"], "left_semi").select(F.col("src").alias("v")).distinct()
-        above = materialize(above)
-        left = above.count()
-        if left == size:
-            return True
-        size = left
-    return False
-
-
 def assert_no_reachable_cycle(roots: DataFrame, dedges: DataFrame) -> None:
-    """Raise :class:`RoleCycleError` if a cycle of ``dedges`` is reachable from ``roots``.
-
-    Only if the hierarchy has a cycle at all are the edges on or between
-    cycles looked for below the roots.
-    """
-    dedges = materialize(dedges)
-    if not has_cycle(dedges):
-        return
+    """Raise :class:`RoleCycleError` if a cycle of ``dedges`` is reachable from ``roots``."""
     core = cycle_core(dedges)
     reach = reachable_roles(roots, dedges)
     hit = core.join(reach, core["src"] == reach["name"], "left_semi")
@@ -216,57 +195,34 @@ def role_paths(roles: DataFrame, grants_to_roles: DataFrame) -> DataFrame:
     """Every downward path from a root: root, last role, level and path text.
 
     The path text is a space followed by the names joined by ``' -> '``.
-    Repeated edge rows repeat paths; the root alone is a path of level 1.
+    Repeated edge rows repeat paths; the root alone is a path of level 1.  A
+    path that meets a role twice shows a cycle and raises :class:`RoleCycleError`.
     """
-    roots = materialize(root_roles(roles, grants_to_roles))
-    assert_no_reachable_cycle(roots, distinct_edges(grants_to_roles))
-    edges = role_edges(grants_to_roles).select(
-        F.col("grantee_name").alias("_src"), F.col("name").alias("_dst"), F.array("name").alias("_seq")
-    )
-    # Every run of 1..HOPS edge rows, with the names it passes through, so one
-    # join extends a path by up to HOPS roles.
-    hop = materialize(edges.withColumn("_hops", F.lit(1)))
-    hops = [hop]
-    for _ in range(HOPS - 1):
-        nxt_edge = edges.select(F.col("_src").alias("_via"), F.col("_dst").alias("_to"))
-        hop = materialize(
-            hop.join(nxt_edge, F.col("_dst") == F.col("_via")).select(
-                "_src",
-                F.col("_to").alias("_dst"),
-                F.array_append("_seq", F.col("_to")).alias("_seq"),
-                (F.col("_hops") + 1).alias("_hops"),
-            )
-        )
-        hops.append(hop)
-    jumps = materialize(reduce(DataFrame.unionByName, hops))
-    level = materialize(
-        roots.select(
-            F.col("name").alias("root"),
-            "name",
-            F.lit(1).cast("long").alias("level"),
-            F.array("name").alias("steps"),
-        )
-    )
-    levels = [level]
+    edges = role_edges(grants_to_roles).select(F.col("grantee_name").alias("_src"), F.col("name").alias("_dst"))
+    # With a row without target per role, an open path yields itself, closed, and its extensions.
+    edges = materialize(edges.where("_dst IS NOT NULL").union(edges.select("_src", F.lit(None).cast("string")).distinct()))
+    paths = root_roles(roles, grants_to_roles).select(F.array("name").alias("steps"), F.lit(True).alias("open"))
+    done = []
     while True:
-        nxt = materialize(
-            level.join(jumps, level["name"] == jumps["_src"]).select(
-                "root",
-                F.col("_dst").alias("name"),
-                (F.col("level") + F.col("_hops")).alias("level"),
-                F.concat("steps", "_seq").alias("steps"),
-                "_hops",
+        for _ in range(HOPS):
+            last = F.when(F.col("open"), F.element_at("steps", -1))
+            paths = paths.join(edges, last == F.col("_src"), "left").select(
+                F.when(F.col("_dst").isNull(), F.col("steps")).otherwise(F.array_append("steps", F.col("_dst"))).alias("steps"),
+                F.col("_dst").isNotNull().alias("open"),
             )
-        )
-        levels.append(nxt.drop("_hops"))
-        level = nxt.where(F.col("_hops") == HOPS).drop("_hops")
-        if is_empty(level):
+        paths = materialize(paths)
+        done.append(paths.where(~F.col("open")))
+        paths = paths.where("open")
+        twice = F.size(F.array_distinct("steps")) < F.size("steps")
+        left, repeated = paths.agg(F.count("*"), F.max(F.when(twice, F.array_join("steps", PATH_SEPARATOR)))).first()
+        if repeated:
+            raise RoleCycleError(f"a cycle of live role grants is reachable from a root role: {repeated}")
+        if not left:
             break
-    paths = reduce(DataFrame.unionByName, levels)
-    return paths.select(
-        "root",
-        "name",
-        "level",
+    return reduce(DataFrame.unionByName, done).select(
+        F.element_at("steps", 1).alias("root"),
+        F.element_at("steps", -1).alias("name"),
+        F.size("steps").cast("long").alias("level"),
         F.concat(F.lit(" "), F.array_join("steps", PATH_SEPARATOR)).alias("path"),
     )
 
@@ -313,39 +269,21 @@ def role_path_privileges(roles: DataFrame, grants_to_roles: DataFrame) -> DataFr
     )
 
 
-def privilege_totals(roots: DataFrame, grants_to_roles: DataFrame) -> DataFrame:
-    """(name, total) of each root: the (path, live non-role privilege) entries from it down.
-
-    Each role starts with its own privileges, or 1 if it has none.  These
-    amounts move up the edges, one level a step and times the number of
-    repeated edge rows, and every role adds up what reaches it.  A step keeps
-    one row per role, whatever the number of paths.
-    """
-    dedges = materialize(distinct_edges(grants_to_roles))
-    assert_no_reachable_cycle(roots, dedges)
-    own = (
-        _held_privileges(grants_to_roles)
-        .groupBy(F.col("grantee_name").alias("name"))
-        .agg(F.count(F.lit(1)).cast(COUNT).alias("_w"))
-    )
-    # Only roles below the roots matter: unreachable cycles would never end.
-    names = reachable_roles(roots, dedges)
-    state = names.join(own, "name", "left").select(
-        "name", F.coalesce("_w", F.lit(1).cast(COUNT)).alias("moving"), F.coalesce("_w", F.lit(1).cast(COUNT)).alias("total")
-    )
-    state = materialize(state)
-    names = state.select("name")
+def _totals(state: DataFrame, grants_to_roles: DataFrame) -> DataFrame | None:
+    """(name, total) for the roles of ``state`` (name, own), or None if they form a cycle."""
+    zero = F.lit(0).cast(COUNT)
+    state = materialize(state.select("name", F.col("own").alias("moving"), F.col("own").alias("total")))
     steps = (
         role_edges(grants_to_roles)
-        .join(names.withColumnRenamed("name", "_held"), F.col("name") == F.col("_held"), "left_semi")
+        .join(state.select("name"), "name", "left_semi")
         .groupBy(F.col("name").alias("_from"), F.col("grantee_name").alias("_to"))
         .agg(F.count(F.lit(1)).cast(COUNT).alias("_times"))
         # A role also hands its total on to itself.
-        .unionByName(names.select(F.col("name").alias("_from"), F.col("name").alias("_to"), F.lit(None).cast(COUNT).alias("_times")))
+        .union(state.select("name", "name", F.lit(None).cast(COUNT)))
     )
     steps = materialize(steps)
-    zero = F.lit(0).cast(COUNT)
-    while not is_empty(state.where(F.col("moving") > 0)):
+    left = None
+    while True:
         for _ in range(HOPS):
             moved = F.coalesce(F.col("moving") * F.col("_times"), zero)
             kept = F.when(F.col("_times").isNull(), F.col("total")).otherwise(moved)
@@ -355,7 +293,43 @@ def privilege_totals(roots: DataFrame, grants_to_roles: DataFrame) -> DataFrame:
                 .agg(F.sum(moved).cast(COUNT).alias("moving"), F.sum(kept).cast(COUNT).alias("total"))
             )
         state = materialize(state)
-    return state.select("name", "total")
+        before, left = left, state.where(F.col("moving") > 0).count()
+        if not left:
+            return state.select("name", "total")
+        if left == before:
+            return None
+
+
+def privilege_totals(roots: DataFrame, grants_to_roles: DataFrame) -> DataFrame:
+    """(name, total) of each root: the (path, live non-role privilege) entries from it down.
+
+    Each role starts with its own privileges, or 1 if it has none.  These
+    amounts move up the edges, one level a step and times the number of
+    repeated edge rows, and every role adds up what reaches it.  A step keeps
+    one row per role, whatever the number of paths.
+
+    The roles that still pass on an amount after n steps have a path of n
+    edges below them.  They become fewer with every step unless there is a
+    cycle; only then are the roles below the roots looked up, which leaves
+    unreachable cycles out.
+    """
+    own = (
+        _held_privileges(grants_to_roles)
+        .groupBy(F.col("grantee_name").alias("name"))
+        .agg(F.count(F.lit(1)).cast(COUNT).alias("_own"))
+    )
+
+    def start(names: DataFrame) -> DataFrame:
+        return names.join(own, "name", "left").select("name", F.coalesce("_own", F.lit(1).cast(COUNT)).alias("own"))
+
+    edges = role_edges(grants_to_roles)
+    everyone = roots.select("name").union(edges.select("name")).union(edges.select("grantee_name")).distinct()
+    totals = _totals(start(everyone.where("name IS NOT NULL")), grants_to_roles)
+    if totals is None:
+        dedges = materialize(distinct_edges(grants_to_roles))
+        assert_no_reachable_cycle(roots, dedges)
+        totals = _totals(start(reachable_roles(roots, dedges)), grants_to_roles)
+    return totals
 
 
 def root_privilege_counts(roles: DataFrame, grants_to_roles: DataFrame) -> DataFrame:

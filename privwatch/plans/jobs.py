@@ -18,15 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from privwatch.functions.timefns import resolve_as_of
 from privwatch.operators import (
+    access,
     authentication as auth,
     configuration as conf,
+    holding,
     identity as ident,
+    incidents,
     least_privilege as lp,
     privileged as priv,
     role_graph as rg,
     statements as stm,
 )
-from privwatch.plans import suites
+from privwatch.plans import findings, suites
 from privwatch.runtime import scratch_folder
 from privwatch.sources import tables
 from privwatch.sources.tables import AuditTables, Source
@@ -339,6 +342,72 @@ def user_role_clusters(spark: SparkSession, source: Source, fmt: str = "parquet"
     return lp.user_role_clusters(_user_grants(spark, source, fmt), **settings)
 
 
+# Reviews of access over time, and incident response.
+
+
+def access_review(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
+    return access.access_review(
+        _user_grants(spark, source, fmt), _role_grants(spark, source, fmt), _statements(spark, source, fmt),
+        _users(spark, source, fmt), _roles(spark, source, fmt),
+    )
+
+
+def object_privilege_use(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
+    return access.object_privilege_use(_role_grants(spark, source, fmt), _statements(spark, source, fmt))
+
+
+def admin_escalation(spark: SparkSession, source: Source, fmt: str = "parquet", **settings) -> DataFrame:
+    return access.admin_escalation(_user_grants(spark, source, fmt), _role_grants(spark, source, fmt), **settings)
+
+
+def unheld_role_use(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
+    return holding.unheld_role_use(
+        _statements(spark, source, fmt), _user_grants(spark, source, fmt), _role_grants(spark, source, fmt)
+    )
+
+
+def privileged_access_periods(spark: SparkSession, source: Source, fmt: str = "parquet", **settings) -> DataFrame:
+    return holding.privileged_access_periods(
+        _user_grants(spark, source, fmt), _role_grants(spark, source, fmt), _statements(spark, source, fmt), **settings
+    )
+
+
+def role_privilege_drift(spark: SparkSession, source: Source, fmt: str = "parquet", **settings) -> DataFrame:
+    return holding.role_privilege_drift(_roles(spark, source, fmt), _role_grants(spark, source, fmt), **settings)
+
+
+def spray_breach_activity(spark: SparkSession, source: Source, fmt: str = "parquet", **settings) -> DataFrame:
+    return incidents.spray_breach_activity(_logins(spark, source, fmt), _statements(spark, source, fmt), **settings)
+
+
+def copied_table_access(spark: SparkSession, source: Source, fmt: str = "parquet") -> DataFrame:
+    return incidents.copied_table_access(_statements(spark, source, fmt), _role_grants(spark, source, fmt))
+
+
+def site_audit_findings(
+    spark: SparkSession,
+    export: str,
+    names: dict[str, str] | None = None,
+    fmt: str = "parquet",
+    as_of: AsOf = None,
+    settings: dict[str, dict] | None = None,
+) -> DataFrame:
+    """Findings per subject in a raw account export that has its own table names.
+
+    Names of tables and columns match in any case; ``names`` gives those that
+    differ by more.  ``settings`` holds keyword arguments by report name.
+    """
+    t = AuditTables.load(spark, tables.export_tables(export, names, fmt), fmt)
+    return findings.findings(t, findings.SITE_AUDIT, resolve_as_of(as_of), settings)
+
+
+def audit_follow_up(spark: SparkSession, source: Source, fmt: str = "parquet", **settings) -> DataFrame:
+    t = AuditTables.load(spark, source, fmt)
+    columns = (*tables.SCHEMAS["schemata"].fieldNames(), "created")
+    t.schemata = tables.scan(spark, source, "schemata", fmt, columns)
+    return findings.audit_follow_up(t, **settings)
+
+
 # Configuration.
 
 

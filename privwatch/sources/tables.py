@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -79,6 +80,9 @@ SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# Columns that only some jobs read, and that other exports may lack.
+FURTHER_COLUMNS: dict[str, StructType] = {"schemata": _schema(("created", T))}
+
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
 # Columns returned by each typed scan report, in output order.
@@ -138,6 +142,7 @@ def conform(df: DataFrame, table: str, columns: tuple[str, ...] | None = None) -
     schema = SCHEMAS[table]
     present = {f.name.lower(): f for f in df.schema.fields}
     wanted = columns or schema.fieldNames()
+    schema = StructType([*schema.fields, *FURTHER_COLUMNS.get(table, StructType()).fields])
     for name in wanted:
         if name not in present:
             raise MissingColumnError(table, name)
@@ -147,22 +152,50 @@ def conform(df: DataFrame, table: str, columns: tuple[str, ...] | None = None) -
 Source = str | Mapping[str, str]
 
 
+def _any_case(name: str) -> str:
+    """A path pattern for ``name`` in upper and lower case."""
+    return "".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in name)
+
+
 def read_raw(spark: SparkSession, source: Source, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw audit table.
 
     ``source`` is a folder holding ``<table>.<fmt>`` files or folders (``fmt`` a
     file format), or, with ``fmt="table"``, a catalog database whose table
-    ``<table>`` is read.  Where tables have other names, pass a mapping from
-    table name to file path or catalog table, for example
-    ``{"account_users": "usage.users", "account_roles": "usage.roles"}``.
+    ``<table>`` is read.  A file under the table's exact name comes first, else
+    one whose name differs in case only.  Where tables have other names, pass a
+    mapping from table name to file path or catalog table, for example
+    ``{"account_users": "usage.users", "account_roles": "usage.roles"}``, or see
+    :func:`export_tables`.
+    """
+    if fmt == "table":
+        place = source[table] if isinstance(source, Mapping) else f"{source}.{table}" if source else table
+        return spark.table(place)
+    place = source[table] if isinstance(source, Mapping) else f"{source.rstrip('/')}/{table}.{fmt}"
+    reader = spark.read.format(fmt)
+    try:
+        return reader.load(place)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        folder, _, name = place.rpartition("/")
+        return reader.load(f"{folder}/{_any_case(name)}")
+
+
+def export_tables(folder: str, names: Mapping[str, str] | None = None, fmt: str = "parquet") -> dict[str, str]:
+    """Where an account export keeps each audit table.
+
+    ``folder`` is a folder of files, or a catalog database with ``fmt="table"``;
+    ``names`` gives the export's own names where they differ by more than case,
+    for example ``{"account_users": "users"}``.
     """
-    if isinstance(source, Mapping):
-        place = source[table]
-    elif fmt == "table":
-        place = f"{source}.{table}" if source else table
-    else:
-        place = f"{source.rstrip('/')}/{table}.{fmt}"
-    return spark.table(place) if fmt == "table" else spark.read.format(fmt).load(place)
+    unknown = set(names or {}) - set(TABLE_NAMES)
+    if unknown:
+        raise ValueError(f"not audit tables: {sorted(unknown)}")
+    own = {t: t for t in TABLE_NAMES} | dict(names or {})
+    if fmt == "table":
+        return {t: f"{folder}.{name}" if folder else name for t, name in own.items()}
+    return {t: f"{folder.rstrip('/')}/{name}.{fmt}" for t, name in own.items()}
 
 
 def scan(

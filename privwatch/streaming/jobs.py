@@ -30,6 +30,7 @@ from privwatch.operators.configuration import (
     is_network_policy_change,
     is_privileged_object_change,
 )
+from privwatch.operators.grant_records import ROLE_GRANT_KEY, ROLE_GRANT_MERGES, USER_GRANT_KEY, USER_GRANT_MERGES
 from privwatch.operators.privileged import admin_grant_statements
 from privwatch.sources.tables import SCHEMAS
 from privwatch.streaming.sinks import (
@@ -332,12 +333,6 @@ def read_admin_grant_alerts(spark: SparkSession, target: str) -> DataFrame:
 
 # Merges of grant change records into current-state tables.
 
-USER_GRANT_KEY = ["grantee_name", "role", "created_on"]
-ROLE_GRANT_KEY = ["grantee_name", "privilege", "granted_on", "name", "table_catalog", "table_schema", "created_on"]
-# A revocation is final: the earliest one counts.  Of the other values the greatest is kept.
-USER_GRANT_MERGES = {"deleted_on": "min", "granted_by": "max"}
-ROLE_GRANT_MERGES = {"modified_on": "max", "deleted_on": "min", "grant_option": "max", "granted_by": "max"}
-
 
 def merge_user_grants(updates: DataFrame, target: str) -> None:
     """Merge user-grant rows: earliest revocation wins, greatest grantor kept."""

@@ -52,12 +52,14 @@ def odd() -> str:
     return str(data_root() / "odd")
 
 
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with each audit table as a view under its own name."""
+def duck(folder: str, files: str = "") -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with each audit table as a view under its own name.
+
+    ``files`` is added to each table's path, for tables that are folders."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLE_NAMES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet{files}')")
     return con
 
 

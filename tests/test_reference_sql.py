@@ -8,9 +8,12 @@ import pytest
 from conftest import AS_OF, at, duck, rows_of, same_multiset, sql_rows
 
 from privwatch.operators import (
+    access,
     authentication as auth,
     configuration as conf,
+    holding,
     identity as ident,
+    incidents,
     least_privilege as lp,
     privileged as priv,
     role_graph as rg,
@@ -79,6 +82,14 @@ CASES = {
     "statement_fingerprints": (jobs.statement_fingerprints, stm.STATEMENT_FINGERPRINTS_SQL, False),
     "query_type_inference": (jobs.query_type_inference, stm.QUERY_TYPE_INFERENCE_SQL, False),
     "role_cycles": (jobs.role_cycles, rg.ROLE_CYCLES_SQL, False),
+    "access_review": (jobs.access_review, access.ACCESS_REVIEW_SQL, False),
+    "object_privilege_use": (jobs.object_privilege_use, access.OBJECT_PRIVILEGE_USE_SQL, False),
+    "admin_escalation": (jobs.admin_escalation, access.ADMIN_ESCALATION_SQL, False),
+    "unheld_role_use": (jobs.unheld_role_use, holding.UNHELD_ROLE_USE_SQL, False),
+    "privileged_access_periods": (jobs.privileged_access_periods, holding.PRIVILEGED_ACCESS_PERIODS_SQL, False),
+    "role_privilege_drift": (jobs.role_privilege_drift, holding.ROLE_PRIVILEGE_DRIFT_SQL, False),
+    "spray_breach_activity": (jobs.spray_breach_activity, incidents.SPRAY_BREACH_ACTIVITY_SQL, False),
+    "copied_table_access": (jobs.copied_table_access, incidents.COPIED_TABLE_ACCESS_SQL, False),
     "load_audit_tables": (jobs.load_audit_tables, tables.LOAD_AUDIT_TABLES_SQL, False),
     "scan_login_history": (jobs.scan_login_history, tables.SCAN_SQL["login_history"], False),
     "scan_query_history": (jobs.scan_query_history, tables.SCAN_SQL["query_history"], False),
