@@ -129,15 +129,17 @@ def least_used_role_grants(
 ) -> DataFrame:
     """For every live user grant: last use and number of statements run under it.
 
-    Usage is aggregated per (user, role) and kept, so the log is read once.  An unused
+    ``statements`` is the log or its summary (``statements.statement_summary``).
+    Usage is aggregated per (user, role) and kept, so it is read once.  An unused
     grant, or one whose statements never ended, gets the log's earliest start
     time (a scalar subquery, computed once) as ``last_used``; only
     ``times_used = 0`` marks it unused.  ``age``
     sorts as text, so ``'9 days ago'`` precedes ``'10 days ago'`` descending.
     """
+    times = F.sum("statements") if "statements" in statements.columns else F.count(F.lit(1))
     usage = statements.groupBy(
         F.col("user_name").alias("grantee_name"), F.col("role_name").alias("role")
-    ).agg(F.max("end_time").alias("_last"), F.count(F.lit(1)).alias("_times"), F.min("start_time").alias("_first"))
+    ).agg(F.max("end_time").alias("_last"), times.alias("_times"), F.min("start_time").alias("_first"))
     usage = materialize(usage)
     earliest = usage.agg(F.min("_first")).scalar()
     return (

@@ -19,17 +19,14 @@ from privwatch.operators.configuration import is_network_policy_change, is_privi
 from privwatch.operators.identity import SCIM_TOKEN_PATTERN
 
 
-def flagged_statements(statements: DataFrame) -> DataFrame:
-    """Statements that any text-matching report could select: a small superset.
+def is_flagged() -> F.Column:
+    """Whether any report that goes by statement text could select the row.
 
     Successful grants, successful provisioning-token calls, sensitive object
-    changes and network-policy changes.  Every text-matching report applies
-    its own exact filter again, so running it on this subset gives the same
-    rows as on the whole log; a run of several such reports scans the large
-    text column once and works on a few percent of the rows afterwards.
+    changes and network-policy changes.
     """
     success = F.col("execution_status") == "SUCCESS"
-    return statements.where(
+    return (
         (success & (F.col("query_type") == "GRANT"))
         | (success & F.col("query_text").ilike(SCIM_TOKEN_PATTERN))
         | is_privileged_object_change()
@@ -37,6 +34,25 @@ def flagged_statements(statements: DataFrame) -> DataFrame:
     )
 
 
+def statement_summary(statements: DataFrame) -> DataFrame:
+    """The log in one scan: statements counted per user and role, flagged ones kept whole.
+
+    ``least_used_role_grants`` gives the same rows on this summary as on the log,
+    and the reports that go by text do on its :func:`flagged_statements`.
+    """
+    text = ("query_id", "query_type", "execution_status", "query_text", "start_time", "end_time")
+    flagged = F.when(is_flagged(), F.struct(*text))
+    return statements.groupBy("user_name", "role_name", flagged.alias("flagged")).agg(
+        F.count("*").alias("statements"), F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time")
+    )
+
+
+def flagged_statements(summary: DataFrame) -> DataFrame:
+    """The flagged rows behind a :func:`statement_summary`, repeated ones too."""
+    rows = summary.where("flagged IS NOT NULL").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "statements")))
+    return rows.select("user_name", "role_name", "flagged.*")
+
+
 def failed_statements_by_user(statements: DataFrame) -> DataFrame:
     """Failed statements per exact (user, error code): distinct ids and the latest start."""
     return (

@@ -38,10 +38,15 @@ Report = Callable[[AuditTables, _dt.datetime, dict, dict], DataFrame]
 Settings = dict[str, dict] | None
 
 
+def _statements(t: AuditTables, shared: dict) -> DataFrame:
+    """The statement log, summarised when the run did so."""
+    return shared.get("statement_summary", t.query_history)
+
+
 def _text_rows(t: AuditTables, shared: dict) -> DataFrame:
-    """The statement rows the text-matching reports read: the flagged subset when
-    the run materialised it, else the whole log."""
-    return shared.get("flagged_statements", t.query_history)
+    """The statement rows the text-matching reports read: the flagged ones when
+    the run summarised the log, else all."""
+    return stm.flagged_statements(shared["statement_summary"]) if "statement_summary" in shared else t.query_history
 
 
 def _logins(t: AuditTables, shared: dict) -> DataFrame:
@@ -55,9 +60,9 @@ def _root_counts(t: AuditTables, shared: dict) -> DataFrame:
     return shared["root_counts"]
 
 
-# Reports that select statements by their text (see flagged_statements).
-TEXT_REPORTS = frozenset({
-    "admin_grants", "scim_token_lifecycle", "grants_to_public",
+# Reports that read the statement log, all but the first by its text.
+STATEMENT_REPORTS = frozenset({
+    "least_used_role_grants", "admin_grants", "scim_token_lifecycle", "grants_to_public",
     "privileged_object_changes", "network_policy_changes", "privileged_changes_by_user",
 })
 
@@ -87,7 +92,7 @@ SUITES: dict[str, dict[str, Report]] = {
         "unmanaged_schema_grants": lambda t, a, s, k: lp.unmanaged_schema_grants(t.grants_to_roles, t.schemata, **k),
         "user_role_ratio": lambda t, a, s, k: lp.user_role_ratio(t.account_users, t.account_roles, **k),
         "avg_role_grants_per_user": lambda t, a, s, k: lp.avg_role_grants_per_user(t.grants_to_users, **k),
-        "least_used_role_grants": lambda t, a, s, k: lp.least_used_role_grants(t.grants_to_users, t.query_history, a, **k),
+        "least_used_role_grants": lambda t, a, s, k: lp.least_used_role_grants(t.grants_to_users, _statements(t, s), a, **k),
     },
     "configuration": {
         "privileged_object_changes": lambda t, a, s, k: conf.privileged_object_changes(_text_rows(t, s), **k),
@@ -181,8 +186,8 @@ def _write_reports(
     submitted at once from separate threads; Spark interleaves their tasks,
     which keeps the cluster busy while small reports finish.  Results shared
     between reports are computed before any report starts: the root privilege
-    totals, the login summary, and, when several reports match statement text,
-    the flagged statements, so each log's large columns are scanned once per run.
+    totals, the login summary and, when several reports need it, the statement
+    summary, so each log is scanned once per run.
     """
     unknown = set(settings or {}) - {report for _, report in planned}
     if unknown:
@@ -191,8 +196,8 @@ def _write_reports(
         shared.setdefault("login_summary", materialize(auth.login_summary(t.login_history)))
     if any(suite == "least_privilege" for suite, _ in planned):
         _root_counts(t, shared)
-    if sum(report in TEXT_REPORTS for _, report in planned) > 1 and "flagged_statements" not in shared:
-        shared["flagged_statements"] = materialize(stm.flagged_statements(t.query_history))
+    if sum(report in STATEMENT_REPORTS for _, report in planned) > 1 and "statement_summary" not in shared:
+        shared["statement_summary"] = materialize(stm.statement_summary(t.query_history))
     base = dest.rstrip("/")
 
     def write(item: tuple[str, str]) -> DataFrame:

@@ -185,7 +185,7 @@ def test_declared_schemas_cover_every_scan_column():
         assert set(cols) <= set(SCHEMAS[table].fieldNames())
 
 
-def test_text_reports_give_the_same_rows_on_flagged_statements(spark, odd):
+def test_reports_give_the_same_rows_on_the_statement_summary(spark, odd):
     from privwatch.operators import configuration as conf
     from privwatch.operators import identity as ident
     from privwatch.operators import least_privilege as lp
@@ -193,7 +193,8 @@ def test_text_reports_give_the_same_rows_on_flagged_statements(spark, odd):
     from privwatch.operators import statements as stm
 
     log = tables.scan(spark, odd, "query_history")
-    flagged = stm.flagged_statements(log)
+    summary = stm.statement_summary(log)
+    flagged = stm.flagged_statements(summary)
     assert flagged.count() < log.count()
     for report in (
         priv.admin_grants,
@@ -204,3 +205,26 @@ def test_text_reports_give_the_same_rows_on_flagged_statements(spark, odd):
         lambda q: ident.scim_token_lifecycle(q, AS_OF),
     ):
         assert same_multiset(rows_of(report(flagged)), rows_of(report(log)))
+    grants = tables.scan(spark, odd, "grants_to_users")
+    used, want = (rows_of(lp.least_used_role_grants(grants, q, AS_OF)) for q in (summary, log))
+    assert same_multiset(used, want)
+
+
+def test_full_run_reads_each_log_once(spark, sf001, tmp_path):
+    t = AuditTables.load(spark, sf001)
+    read = {name: spark.sparkContext.accumulator(0) for name in ("query_history", "login_history")}
+
+    def counted(name: str):
+        rows, seen = getattr(t, name), read[name]
+
+        def run(batches):
+            for batch in batches:
+                seen.add(len(batch))
+                yield batch
+
+        return rows.mapInArrow(run, rows.schema)
+
+    size = {name: getattr(t, name).count() for name in read}
+    t.query_history, t.login_history = counted("query_history"), counted("login_history")
+    assert suites.full_audit_run(t, str(tmp_path), as_of=AS_OF).count() == 20
+    assert {name: seen.value for name, seen in read.items()} == size
