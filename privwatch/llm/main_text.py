@@ -74,7 +74,8 @@ def leaf_blocks(page: str) -> list[tuple[str, frozenset[str]]]:
                 while stack[-1][0] in _CLOSES[tag]:
                     stack.pop()
                 if tag not in _EMPTY:
-                    names = " ".join("".join(m) for m in _NAMES.findall(token["more"] or "")).lower()
+                    # Names of the whole page tell nothing about its parts.
+                    names = "" if tag in ("html", "body") else " ".join("".join(m) for m in _NAMES.findall(token["more"] or "")).lower()
                     own = {f"in:{tag}", *(f"name:{w}" for w in re.split(r"[^a-z]+", names) if w)}
                     stack.append((tag, stack[-1][1] | own))
             elif any(tag == t for t, _ in stack):

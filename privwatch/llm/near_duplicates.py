@@ -18,13 +18,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
-from privwatch.llm.batches import text_slices, with_columns, written_once
+from privwatch.llm.batches import text_slices, written_once
 from privwatch.llm.shingles import mix, shingle_bags
 
 BANDS, ROWS = 24, 5
 SIMILARITY = 0.8
+SIGNED_BYTES = 1 << 20  # text whose signatures are computed at once
 SHARED_BANDS = 2  # a text and a leader are compared at once if they meet in so many bands
 
 
@@ -70,14 +70,18 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _describe(texts: list[str]) -> list[pa.Array]:
-    text, shingle, count, prints = shingle_bags(texts)
-    has = np.bincount(text, minlength=len(texts)) > 0
-    keys = band_keys(signatures(len(texts), text, shingle, count))
-    return [
-        pa.array([p if h else None for p, h in zip(prints, has, strict=True)], pa.binary()),
-        pa.array([k if h else None for k, h in zip(keys, has, strict=True)], pa.list_(pa.int64())),
-    ]
+def described(texts: DataFrame) -> DataFrame:
+    """``row``, ``print`` (equal for equal words) and ``bands`` of each text that has words (``row``, ``text``)."""
+
+    def run(batches):
+        for part in text_slices(batches, "text", SIGNED_BYTES):
+            text, shingle, count, prints = shingle_bags([t or "" for t in part.column("text").to_pylist()])
+            has = np.bincount(text, minlength=len(part)) > 0
+            keys = band_keys(signatures(len(part), text, shingle, count))
+            columns = [part.column("row"), pa.array(prints, pa.binary()), pa.array(list(keys), pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["row", "print", "bands"]).filter(pa.array(has))
+
+    return texts.select("row", "text").mapInArrow(run, "row long, print binary, bands array<long>")
 
 
 def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -144,17 +148,28 @@ def rare_shingle_pairs(texts: DataFrame) -> DataFrame:
     alone = F.col("size") - F.size("x")
     early = F.floor(F.col("size") * (1 - SIMILARITY) + 1e-6) + 1 - alone
     ordered = ordered.where(early > 0).select("row", "size", alone.alias("alone"), F.posexplode(F.slice("x", F.lit(1), early.cast("int"))).alias("at", "x"))
-    ordered = ordered.select("row", "size", F.col("x.shingle").alias("shingle"), (F.col("size") - F.col("alone") - F.col("at")).alias("left"))
+    # A text that is not the longer one has so much in common with the other that even fewer of its own will do.
+    few = F.col("alone") + F.col("at") <= F.col("size") * (1 - 2 * SIMILARITY / (1 + SIMILARITY)) + 1e-6
+    ordered = ordered.select("row", "size", F.col("x.shingle").alias("shingle"), (F.col("size") - F.col("alone") - F.col("at")).alias("left"), few.alias("few"))
     ordered = written_once(ordered.join(texts.select("row", "class"), "row"), "rare-shingles")
 
     # Texts of a shingle's largest class only meet those of other classes.
     held = ordered.groupBy("shingle", "class").agg(F.count("*").alias("n")).groupBy("shingle")
     held = held.agg(F.max(F.struct("n", "class")).alias("most"), F.count("*").alias("classes")).where("classes > 1")
     ordered = ordered.join(held.select("shingle", F.col("most.class").alias("largest")), "shingle")
-    x, y = ordered.where("class != largest").alias("x"), ordered.alias("y")
-    needed = (F.col("x.size") + F.col("y.size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
-    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") != F.col("y.class")) & (F.least("x.left", "y.left") >= needed))
-    return met.select(F.least("x.row", "y.row").alias("a"), F.greatest("x.row", "y.row").alias("b")).distinct()
+
+    def meet(x: DataFrame, y: DataFrame) -> DataFrame:
+        """Pairs of a shorter text of ``x`` and a longer one of ``y``."""
+        x, y = x.alias("x"), y.alias("y")
+        longer = F.struct("x.size", "x.row") < F.struct("y.size", "y.row")
+        needed = (F.col("x.size") + F.col("y.size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+        enough = (F.col("x.class") != F.col("y.class")) & (F.least("x.left", "y.left") >= needed)
+        met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & longer & enough)
+        return met.select(F.least("x.row", "y.row").alias("a"), F.greatest("x.row", "y.row").alias("b"))
+
+    shorter = ordered.where("few")
+    met = meet(shorter.where("class != largest"), ordered).union(meet(shorter.where("class = largest"), ordered.where("class != largest")))
+    return met.distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -194,15 +209,14 @@ def near_duplicate_classes(df: DataFrame, column: str = "text") -> DataFrame:
     these names are replaced.
     """
     df = df.drop("class", "is_first")
-    fields = [StructField("_print", BinaryType()), StructField("_bands", ArrayType(LongType()))]
-    named = df.withColumn("_text", F.col(column)).withColumn("_row", F.monotonically_increasing_id())
-    rows = written_once(with_columns(named, "_text", fields, lambda: _describe), "signatures")
-    texts = rows.select(F.col("_row").alias("row"), F.col("_text").alias("text"))
+    rows = written_once(df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("given")), "numbered-rows")
+    texts = rows.select("row", F.col("given")[column].alias("text"))
+    signed = written_once(described(texts), "signatures")
 
     # Equal texts count once, by their first row.
-    once = rows.where("_print IS NOT NULL").groupBy("_print").agg(F.min(F.struct("_row", "_bands")).alias("x"))
-    once = written_once(once.select("_print", "x._row", "x._bands"), "distinct-texts")
-    members = once.select(F.explode("_bands").alias("band"), F.col("_row").alias("row"))
+    once = signed.groupBy("print").agg(F.min(F.struct("row", "bands")).alias("x"))
+    once = written_once(once.select("print", "x.row", "x.bands"), "distinct-texts")
+    members = once.select(F.explode("bands").alias("band"), "row")
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = members.join(shared, "band")
     central = members.groupBy("row").agg(F.sum("n").alias("central"))
@@ -238,12 +252,12 @@ def near_duplicate_classes(df: DataFrame, column: str = "text") -> DataFrame:
     if not found.isEmpty():
         classes = components(found if links is None else links.union(found))
 
-    firsts = once.select("_print", F.col("_row").alias("row"))
+    firsts = once.select("print", "row")
     if classes is not None:
         firsts = firsts.join(classes, "row", "left").withColumn("class", F.coalesce("class", "row"))
     else:
         firsts = firsts.withColumn("class", F.col("row"))
     # The few texts with very many copies make a skewed join, which Spark splits.
-    known = rows.drop("_text", "_bands").join(firsts.drop("row"), "_print", "left")
-    known = known.withColumn("class", F.coalesce("class", "_row"))
-    return known.withColumn("is_first", F.col("class") == F.col("_row")).select(*df.columns, "class", "is_first")
+    known = signed.drop("bands").join(firsts.drop("row"), "print").select("row", "class")
+    known = rows.join(known, "row", "left").withColumn("class", F.coalesce("class", "row"))
+    return known.select("given.*", "class", (F.col("class") == F.col("row")).alias("is_first"))

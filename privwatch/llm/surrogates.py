@@ -25,13 +25,13 @@ PATTERNS = (
     r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",  # mail address
     rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\w]|\.\d)",  # network address
     r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",  # payment card
-    r"(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?![\w-])",  # phone
+    r"(?<![\w.-])(?![1-9]\d{0,2}(?:[ .]\d{3})+(?![\w-]|[ .]\d))(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?![\w-])",  # phone, but no number grouped in thousands
     r"(?<![\w.-])\+[1-9](?:[ .-]?(?:\(\d{1,4}\)|\d)){7,14}(?![\w-])",  # phone with country code, in any grouping
     r"(?<![\w.-])0[1-9](?:[ .-]?\d{2}){4}(?![\w-])",  # French phone
     r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",  # social security number
     r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",  # bank account
     r"(?<=\bA[KS]IA)[A-Z0-9]{16}\b",  # cloud access key, after its prefix
-    r"(?<=[=:]|[=:][ \"']|[=:] [\"'])(?<=\b(?i:password|passwd|pwd|secret|token|api[_-]?key) ?[=:] ?[\"']?)[^\s\"']{5,200}[^\s\"'.,;:!?)]",  # assigned secret
+    r"(?<=[=:]|[=:][ \"']|[=:] [\"'])(?<=\b(?i:password|passwd|pwd|secret|token|api[_-]?key) ?[=:] ?[\"']?)[^\s\"']{5,}[^\s\"'.,;:!?)]",  # assigned secret
     rf"(?<= )(?=\p{{Lu}})(?<={_TITLE}){_BARE_NAME}",  # the name after a title
     rf"(?<= )(?=\p{{Lu}})(?<={_TITLE}{_NAME} ){_BARE_NAME}",  # and the one after that
 )
@@ -137,7 +137,11 @@ def surrogate(value: Column, key: str) -> Column:
         last = F.pmod(F.right(value, F.lit(1)).cast("int") + _luhn(value) - _luhn(made), F.lit(10))
         return F.concat(F.substring(made, F.lit(1), F.length(made) - 1), last.cast("string"))
 
-    by_character = _let(_by_character(value, key), lambda made: F.when(value.rlike(_CARD), checked(made)).otherwise(made))
+    # Digits without a card's check digit are some other number, such as a time or a book's.
+    is_card = value.rlike(_CARD)
+    other = is_card & (F.pmod(F.right(value, F.lit(1)).cast("int") + _luhn(value), F.lit(10)) != 0)
+    by_character = _let(_by_character(value, key), lambda made: F.when(is_card, checked(made)).otherwise(made))
+    by_character = F.when(other, value).otherwise(by_character)
     return F.when(value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"), address).otherwise(by_character)
 
 
@@ -183,7 +187,9 @@ def replace_personal(df: DataFrame, key: str, column: str = "text") -> DataFrame
         raise ValueError("different values keep sharing a surrogate")
     text = F.col(column)
     rows = df.drop("n_replaced").withColumn("_pattern", pattern(text)).withColumn("_found", detected(text, F.col("_pattern")))
-    made = F.concat(F.transform("_found", lambda v: surrogate(v, tried)), F.array(F.lit("")))
+    rows = rows.withColumn("_made", F.transform("_found", lambda v: surrogate(v, tried)))
+    made = F.concat("_made", F.array(F.lit("")))
     joined = F.array_join(F.zip_with(F.split(text, F.col("_pattern"), -1), made, lambda a, b: F.concat(a, b)), "")
-    rows = rows.withColumn("n_replaced", F.greatest(F.size("_found"), F.lit(0)))
-    return rows.withColumn(column, F.when(F.size("_found") > 0, joined).otherwise(text)).drop("_found", "_pattern")
+    replaced = F.size(F.filter(F.zip_with("_found", "_made", lambda a, b: a != b), lambda x: x))
+    rows = rows.withColumn("n_replaced", F.greatest(replaced, F.lit(0)))
+    return rows.withColumn(column, F.when(F.size("_found") > 0, joined).otherwise(text)).drop("_found", "_made", "_pattern")

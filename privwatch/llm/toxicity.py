@@ -9,16 +9,14 @@ between toxic and other labelled texts, so the same models serve all languages.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField
-
-from privwatch.llm.batches import with_columns
+from pyspark.sql.types import ArrayType, DoubleType
 
 PER_CLASS = 2000  # labelled texts of each class that the models are fitted on
 MOST_FEATURES = 400
@@ -62,7 +60,7 @@ class ToxicityChain:
     def matrix(self, texts: Iterable[Iterable[str]]) -> np.ndarray:
         """A row per text (given as distinct lower-case words): 1 where a feature occurs."""
         rows = []
-        if len(self.words) > 400_000:
+        if len(self.words) > 200_000:
             self.words = {}
         for words in texts:
             row = np.zeros(len(self.columns), np.float32)
@@ -157,12 +155,15 @@ def score_toxicity(df: DataFrame, chain: ToxicityChain, column: str = "text") ->
 
     Existing columns of these names are replaced.
     """
-    fields = [StructField(f"p_{c}", DoubleType()) for c in chain.categories]
-
-    def make():
-        def run(texts: list[str]) -> list[pa.Array]:
-            return [pa.array(p) for p in chain.predict(set(t.lower().split()) for t in texts).T]
-
-        return run
-
-    return with_columns(df, column, fields, make)
+    names = [f"p_{c}" for c in chain.categories]
+
+    # Only texts go to Python, and only scores come back.
+    @F.arrow_udf(ArrayType(DoubleType()))
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            parts = (batch[i : i + 1000] for i in range(0, len(batch), 1000))
+            made = [chain.predict(set((t.as_py() or "").lower().split()) for t in part) for part in parts]
+            yield pa.array([p for part in made for p in part], pa.list_(pa.float64()))
+
+    scored = df.drop(*names).withColumn("_scores", scores.asNondeterministic()(column))
+    return scored.select(*scored.columns[:-1], *[F.get("_scores", F.lit(i)).alias(n) for i, n in enumerate(names)])

@@ -45,7 +45,8 @@ def test_decoding_any_ids_equals_the_library():
 @pytest.mark.parametrize("file", [BYTES, WORDS])
 def test_word_by_word_ids_equal_whole_text_ids(texts, file):
     whole = Tokenizer.from_file(file)
-    whole.encode_special_tokens = True
+    marks = [t.content for t in whole.get_added_tokens_decoder().values()][:6]
+    texts = texts + [f"a {m} b" for m in marks] + [f"{m}x{m}" for m in marks] + marks
     expected = [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
     assert [np.frombuffer(x, np.uint32).tolist() for x in WordTokenizer(file).encode(texts)] == expected
 
