@@ -27,6 +27,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLIC
             stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()  # the process lives on after the task
 
 
 def with_columns(

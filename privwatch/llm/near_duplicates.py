@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from privwatch.llm.batches import text_slices, written_once
 from privwatch.llm.shingles import mix, shingle_bags
+from privwatch.llm.vocab import word_tokenizer
 
 BANDS, ROWS = 24, 5
 SIMILARITY = 0.8
@@ -74,6 +75,7 @@ def described(texts: DataFrame) -> DataFrame:
     """``row``, ``print`` (equal for equal words) and ``bands`` of each text that has words (``row``, ``text``)."""
 
     def run(batches):
+        word_tokenizer.cache_clear()  # words that an earlier job cached in this process would take up its memory
         for part in text_slices(batches, "text", SIGNED_BYTES):
             text, shingle, count, prints = shingle_bags([t or "" for t in part.column("text").to_pylist()])
             has = np.bincount(text, minlength=len(part)) > 0
