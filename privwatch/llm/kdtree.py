@@ -32,7 +32,7 @@ class KdTree:
             part = x[rows]
             low.append(part.min(0))
             high.append(part.max(0))
-            leaf = len(rows) <= LEAF_ROWS
+            leaf = len(rows) <= LEAF_ROWS or not x.shape[1]  # vectors without components can't be split
             self.rows.append(rows if leaf else None)
             self.children.append(())
             if not leaf:

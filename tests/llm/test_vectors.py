@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from privwatch.llm.collisions import near_top
-from privwatch.llm.kdtree import exact_top
+from privwatch.llm.kdtree import KdTree, exact_top
 
 
 def brute(ids, x, asked, k):
@@ -44,3 +44,9 @@ def test_most_of_the_nearest_are_found_among_vectors_of_very_different_lengths(s
         found = {(n.query_id, n.vec_id) for n in near_top(df, F.col("vec_id") % 40 == 0, 20).collect()}
         wanted = {(q, n) for q, _, n, _ in brute(ids, v, ids % 40 == 0, 20)}
         assert len(found & wanted) >= 0.9 * len(wanted)
+
+
+def test_tree_holds_many_vectors_without_components():
+    tree = KdTree(np.empty((300, 0)))
+    rows, scores = tree.search(np.empty(0), tree.bounds(np.empty((1, 0)))[0], 5, float("-inf"), np.empty(0, int))
+    assert len(rows) == 300 and not scores.any()
