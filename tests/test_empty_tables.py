@@ -7,15 +7,18 @@ import tempfile
 
 import pytest
 from conftest import AS_OF
+from pyspark.sql.types import StructType
 
 from privwatch.plans import jobs
-from privwatch.sources.tables import SCHEMAS, TABLE_NAMES
+from privwatch.sources.tables import FURTHER_COLUMNS, SCHEMAS, TABLE_NAMES
+
 
 @pytest.fixture(scope="module")
 def empty_folder(spark) -> str:
     folder = tempfile.mkdtemp(prefix="privwatch-empty-")
     for table in TABLE_NAMES:
-        spark.createDataFrame([], SCHEMAS[table]).write.parquet(f"{folder}/{table}.parquet")
+        schema = StructType([*SCHEMAS[table].fields, *FURTHER_COLUMNS.get(table, StructType()).fields])
+        spark.createDataFrame([], schema).write.parquet(f"{folder}/{table}.parquet")
     return folder
 
 
