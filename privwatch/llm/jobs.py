@@ -7,7 +7,9 @@ Python process.
 
 from __future__ import annotations
 
+import functools
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +36,14 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@functools.cache
 def surrogate_key() -> str:
-    """The secret behind surrogates, from ``SURROGATE_KEY``; set your own for real data."""
-    return os.environ.get("SURROGATE_KEY", "example key")
+    """The secret behind surrogates, from ``SURROGATE_KEY``.
+
+    Where none is set, each run draws its own: surrogates then agree within the
+    run, but not with those of other runs.
+    """
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
 
 
 def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,9 @@ import re
 
 import numpy as np
 
-from privwatch.llm.licenses import licenses
+from privwatch.llm.licenses import licenses, recognise_licenses
 from privwatch.llm.main_text import extract_main_text, leaf_blocks, trained_field
+from privwatch.llm.names import GROUPS, next_names
 from privwatch.llm.near_duplicates import near_duplicate_classes, signatures
 from privwatch.llm.page_samples import labelled_pages
 from privwatch.llm.shingles import shingle_bags
@@ -179,7 +180,9 @@ def test_surrogates_are_consistent_distinct_and_keep_their_form(spark):
     rows = [(1, text), (2, "Again Mrs Smith and a.b1@mail.example.com"), (3, None), (4, ""), (5, "Clean: 10:30 on 2024-01-02, v. 2.0.")]
     out = {r.id: r for r in replace_personal(spark.createDataFrame(rows, "id int, text string"), "k").collect()}
     new = out[1].text
-    assert re.fullmatch(r"Mrs \w{3}a \w{4}h, \w\.\w\d@\w{4}\.\w{7}\.com, \+1 \(\d{3}\) \d{3}-\d{4}, 4\d{3}( \d{4}){3}, [\d.]+, password=[0-9a-f]{12}\.", new)
+    anna, smith = re.match(r"Mrs (\w+) (\w+), ", new).groups()
+    assert anna in GROUPS["women"] and smith in GROUPS["families"]
+    assert re.fullmatch(r"Mrs \w+ \w+, \w\.\w\d@\w{4}\.\w{7}\.com, \+1 \(\d{3}\) \d{3}-\d{4}, 4\d{3}( \d{4}){3}, [\d.]+, password=[0-9a-f]{12}\.", new)
     assert not any(old in new for old in ("Anna", "Smith", "a.b1@", "456", "4111 1", "42.144", "b7db7"))
     digits = [int(c) for c in re.search(r"4\d{3}( \d{4}){3}", new)[0] if c.isdigit()][::-1]
     assert (sum(digits[::2]) + sum(2 * d - 9 * (d > 4) for d in digits[1::2])) % 10 == 0
@@ -205,3 +208,68 @@ def test_surrogates_replace_later_mentions_and_all_phone_formats(spark):
     assert (out[1].n_replaced, out[2].text, out[4].text) == (5, rows[1][1], f"Then Mrs {smith}'s dog.")
     assert re.fullmatch(r"Call \+1\d{10}, \+33 \d \d\d \d\d \d\d \d\d or \d\d \d\d \d\d \d\d \d\d\.", out[3].text)
     assert out[3].n_replaced == 3 and not any(old in out[3].text for old in ("4155550123", "23 45 67 89"))
+
+
+def test_no_surrogate_keeps_its_spelling_and_ordinary_text_stays(spark):
+    # Every name, number and secret here is invented for the test.
+    secret = "x7" * 130
+    rows = [
+        (1, "Mr Li met Mr Lo.", 2),
+        (2, "12 345 678 people paid 120 000 000 euros for 978-3-16-148410-0 at 1736424000123.", 0),
+        (3, "After Mr Will Young left: Will he be back? I gave Will his hat.", 3),
+        (4, f"token={secret} and so on", 1),
+        (5, "Pay to DE89 3704 0044 0532 0130 00 soon.", 1),
+        (6, "Dear Mrs Zyqwa Brontworth, ask Господин Иванов.", 3),
+        (7, "word " * 200_000 + "a.b@mail.example.com", 1),
+    ]
+    df = spark.createDataFrame([(*row[:2], "extra") for row in rows], "id int, text string, n_replaced string")
+    for key in ("k", "other"):
+        out = {x.id: x for x in replace_personal(df, key).collect()}
+        assert {i: out[i].n_replaced for i in out} == {i: n for i, _, n in rows}
+        li, lo = re.fullmatch(r"Mr (\w)i met Mr (\w)o\.", out[1].text).groups()
+        assert "L" not in (li, lo)
+        assert out[2].text == rows[1][1]
+        will, young = re.match(r"After Mr (\w+) (\w+) left", out[3].text).groups()
+        assert out[3].text == f"After Mr {will} {young} left: Will he be back? I gave {will} his hat."
+        assert "x7x7" not in out[4].text and re.fullmatch(r"token=\w{260} and so on", out[4].text)
+        assert re.fullmatch(r"Pay to DE\d\d( \d{4}){4} \d\d soon\.", out[5].text)
+        assert re.fullmatch(r"Dear Mrs [A-Z][a-z]{3}a [A-Z][a-z]{8}h, ask Господин [А-Я][а-яё]+\.", out[6].text)
+        assert out[6].text.split()[-1].rstrip(".") in set(GROUPS["Russian families, men"]) - {"Иванов"}
+        assert out[7].text.startswith(rows[6][1][:-20]) and out[7].text != rows[6][1]
+    assert replace_personal(df.limit(0), "k").count() == 0
+
+
+def test_listed_names_stand_in_one_group_and_get_another_name(spark):
+    names = [name for group in GROUPS.values() for name in group]
+    assert len(set(names)) == len(names)
+    assert all(made != name for name, made in next_names("k").items())
+    # Unlisted names that differ in their first letters only crowd a small space; still none meet.
+    close = [a + b + "mith" for a in "BCDFGHJKLMNPQRSTVWXYZ" for b in "bcdfghjklmnpqrstvwxyz"]
+    df = spark.createDataFrame([(n,) for n in {*close, *names}], "name string")
+    pairs = df.select("name", surrogate(df.name, "k").alias("made")).collect()
+    assert len({x.made for x in pairs}) == len(pairs) and all(x.made != x.name for x in pairs)
+
+
+def test_short_notices_titles_and_identifiers_through_the_table(spark):
+    lines = {
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "SPDX-License-Identifier: (Apache-2.0 OR GPL-2.0-or-later)": ["(Apache-2.0 OR GPL-2.0-or-later)"],
+        "# SPDX-License-Identifier: BSD-3-Clause\nimport os": ["BSD-3-Clause"],
+        "Licensed under the BSD 3-Clause License": ["BSD-3-Clause"],
+        "Licensed under GPLv3": ["GPL-3.0-only"],
+        "Licensed under the GPLv2+.": ["GPL-2.0-or-later"],
+        "Licensed under the LGPL 2.1 or later.": ["LGPL-2.1-or-later"],
+        "Licensed under the Apache 2.0 license": ["Apache-2.0"],
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n": ["GPL-3.0-only"],
+        "                                 Apache License\n                           Version 2.0, January 2004": ["Apache-2.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+        "This program is made available under the terms of the Eclipse Public License v2.0": ["EPL-2.0"],
+        "This is not licensed under the MIT License.": [],
+        "It isn't available under the terms of the MIT license; it is licensed under the Apache License, Version 2.0.": ["Apache-2.0"],
+    }
+    rows = [*lines, None, "", "plain words. " * 50_000 + "Licensed under GPLv3"]
+    df = spark.createDataFrame([(i, text, "x") for i, text in enumerate(rows)], "id int, text string, licenses string")
+    out = {x.id: [found.license for found in x.licenses] for x in recognise_licenses(df).collect()}
+    assert out == dict(enumerate([*lines.values(), [], [], ["GPL-3.0-only"]]))
+    assert recognise_licenses(df.limit(0)).count() == 0
