@@ -21,6 +21,8 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, St
 from privwatch.llm.batches import text_slices, written_once
 from privwatch.llm.vocab import word_tokenizer
 
+# Packing follows other work in the same processes, so it keeps its own memory small.
+TOKENISED_BYTES, TOKENISED_WORDS = 2 << 20, 500_000
 ROWS_PER_NUMBERING = 200_000  # rows of one length that are numbered together
 
 
@@ -42,8 +44,8 @@ def token_pieces(df: DataFrame, tokenizer_file: str, end_id: int, length: int =
     kept = [f for f in df.schema.fields if f.name != column]
 
     def run(batches):
-        tokenizer, end = word_tokenizer(tokenizer_file), np.uint32(end_id).tobytes()
-        for part in text_slices(batches, column):
+        tokenizer, end = word_tokenizer(tokenizer_file, TOKENISED_WORDS), np.uint32(end_id).tobytes()
+        for part in text_slices(batches, column, TOKENISED_BYTES):
             at, rows = [], []
             for i, ids in enumerate(tokenizer.encode([t or "" for t in part.column(column).to_pylist()])):
                 ids += end

@@ -7,7 +7,7 @@ import re
 from array import array
 from functools import lru_cache
 
-from privwatch.llm.words import WordCache
+from privwatch.llm.words import CACHED_WORDS, WordCache
 
 
 class WordTokenizer:
@@ -18,7 +18,7 @@ class WordTokenizer:
     hold the string of an added token, such as an end mark, go to the tokenizer whole.
     """
 
-    def __init__(self, tokenizer_file: str) -> None:
+    def __init__(self, tokenizer_file: str, cached_words: int = CACHED_WORDS) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -28,7 +28,7 @@ class WordTokenizer:
         probe = self.tokenizer.encode("a b", add_special_tokens=False).ids
         apart = [i for w in ("a", "b") for i in self.tokenizer.encode(w, add_special_tokens=False).ids]
         self.drops_space = probe == apart
-        self.words = WordCache(self._word_ids)
+        self.words = WordCache(self._word_ids, cached_words)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -54,6 +54,6 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=2)
-def word_tokenizer(tokenizer_file: str) -> WordTokenizer:
+def word_tokenizer(tokenizer_file: str, cached_words: int = CACHED_WORDS) -> WordTokenizer:
     """One tokenizer per Python process."""
-    return WordTokenizer(tokenizer_file)
+    return WordTokenizer(tokenizer_file, cached_words)

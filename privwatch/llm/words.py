@@ -14,8 +14,9 @@ CACHED_WORDS = 900_000  # about 150 MB in each Python process
 class WordCache:
     """Splits texts at every space and joins what ``encode`` makes of the words."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]) -> None:
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = CACHED_WORDS) -> None:
         self.encode = encode
+        self.most = most
         self.known: dict[str, bytes] = {}
 
     def join(self, texts: list[str], after_first: bool = False) -> list[bytes]:
@@ -25,7 +26,7 @@ class WordCache:
         words = pc.split_pattern(pa.array(texts, pa.string()), " ")
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self.known) > CACHED_WORDS:  # frequent words are in this part too, and stay
+        if len(self.known) > self.most:  # frequent words are in this part too, and stay
             self.known = {w: self.known[w] for w in distinct if w in self.known}
         new = [w for w in distinct if w not in self.known]
         self.known.update(zip(new, self.encode(new), strict=True))
