@@ -9,6 +9,7 @@ names and statements are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
@@ -393,6 +394,29 @@ def test_effective_privileges_include_inherited_ones(t):
     assert set(got) == {(u, *g, 1) for u in ("ADA", "BO", "CY", "ETL_SVC") for g in everything}
 
 
+def test_effective_privileges_of_administrators_are_not_shuffled(spark, monkeypatch):
+    # Made-up roles: T0 is carried by roles inside and outside BOSS, and several roles carry the warehouse.
+    monkeypatch.setattr(lp, "CELL_USERS", 2, raising=False)
+    monkeypatch.setattr(lp, "CELL_PRIVILEGES", 3, raising=False)
+    below = {"BOSS": ["A", "B", "C"], "A": ["C"], "SIDE": ["OUT"]}
+    tables = {"A": ["T0", "T1"], "B": ["T2", "WH"], "C": ["T3", "WH"], "OUT": ["T0", "T4", "WH"], "SIDE": ["T5"], "BOSS": ["T6"]}
+    held = {f"u{i}": ["BOSS", "A"] for i in range(5)} | {"u5": ["BOSS", "SIDE"], "u6": ["BOSS", "OUT"], "v": ["SIDE", "A"], "w": ["C"]}
+    roles = [dict(grantee_name=r, name=x, granted_on="ROLE", privilege="USAGE") for r, to in below.items() for x in to]
+    roles += [dict(grantee_name=r, name=x, granted_on="TABLE", privilege="SELECT") for r, to in tables.items() for x in to]
+    users = [dict(grantee_name=u, role=r) for u, to in held.items() for r in to]
+    got = lp.effective_user_privileges(frame(spark, "grants_to_users", users), frame(spark, "grants_to_roles", roles))
+
+    want = []
+    for user, to in held.items():
+        found = set(to)
+        while more := {x for r in found for x in below.get(r, [])} - found:
+            found |= more
+        want += [(user, x, n) for x, n in Counter(x for r in found for x in tables[r]).items()]
+    assert sorted((r.grantee_name, r.object_name, r.via_roles) for r in got.collect()) == sorted(want)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[: plan.index("Join")]
+
+
 def test_an_administrator_by_inheritance(spark, t):
     boss = frame(spark, "grants_to_roles", [dict(grantee_name="BOSS", privilege="USAGE", granted_on="ROLE", name="ACCOUNTADMIN")])
     held = frame(spark, "grants_to_users", [dict(grantee_name="DI", role="BOSS"), dict(grantee_name="ADA", role="BOSS")])
