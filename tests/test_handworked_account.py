@@ -307,6 +307,14 @@ def test_user_role_clusters_join_near_identical_sets_only(spark):
     ]
 
 
+def test_user_role_clusters_broadcast_no_role_sets(spark, tmp_path):
+    grants = [dict(grantee_name=f"u{i}", role=f"R{i % 7}") for i in range(20)]
+    frame(spark, "grants_to_users", grants).write.parquet(str(tmp_path / "grants"))
+    got = lp.user_role_clusters(spark.read.parquet(str(tmp_path / "grants")))
+    assert got.count() == 7
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_daily_login_reports(t):
     day = dt.date(2024, 3, 1)
     assert set(rows(auth.auth_method_trend_daily(t.login_history))) == {
