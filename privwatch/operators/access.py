@@ -22,6 +22,8 @@ PUBLIC_ROLE = "PUBLIC"
 GRANT_MANAGERS = ("SECURITYADMIN",)
 # Names of objects in a statement: runs of letters, digits, _, $ and dots.
 OBJECT_NAME = r"[\p{L}\p{Nd}_$.]+"
+# Bits of the first look for a value among many: 2**20 rows of 64, however many there are.
+LOOK_WORDS = 20
 
 
 def pairs_above(group: str, lower: DataFrame, upper: DataFrame, reach: DataFrame) -> DataFrame:
@@ -127,6 +129,20 @@ def named_objects(statements: DataFrame) -> DataFrame:
     return found.select("query_id", "role_name", "start_time", F.lower(whole).alias("object")).where("object IS NOT NULL")
 
 
+def probably_in(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """``rows`` without most of those whose ``column`` is not in ``wanted``; none that is gets lost.
+
+    Every wanted value sets one bit, chosen by its hash, in a table small enough for
+    every task, so the rows are sifted where they are read.  An exact join must follow.
+    """
+    word = F.shiftrightunsigned(F.xxhash64(column), 64 - LOOK_WORDS)
+    bit = F.pmod(F.xxhash64(column), F.lit(64)).cast("int")
+    bits = wanted.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word")
+    bits = bits.agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
+    found = rows.withColumns({"_word": word, "_bit": bit}).join(F.broadcast(bits), "_word")
+    return found.where(F.getbit("_bits", F.col("_bit")) == 1).select(*rows.columns)
+
+
 def object_privilege_use(grants_to_roles: DataFrame, statements: DataFrame) -> DataFrame:
     """How often successful statements named an object under a role that relies on a privilege for it.
 
@@ -140,7 +156,8 @@ def object_privilege_use(grants_to_roles: DataFrame, statements: DataFrame) -> D
     )
     wanted = wanted.withColumn("object", F.lower(F.concat_ws(".", "table_catalog", "table_schema", "name")))
     named = named_objects(statements.where("execution_status = 'SUCCESS'"))
-    named = named.join(wanted.select("object").distinct(), "object", "left_semi")
+    # Most names in a text are no objects; they are dropped before anything is shuffled.
+    named = probably_in(named, wanted, "object")
     # One row per object and role, however many statements name it.
     use = named.groupBy("object", F.col("role_name").alias("upper")).agg(
         F.count_distinct("query_id").alias("times"), F.max("start_time").alias("last")

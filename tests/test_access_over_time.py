@@ -98,6 +98,15 @@ def test_report_equals_reference_sql_with_cycles(spark, folder, name):
     assert same_multiset(rows_of(job(spark, folder)), want)
 
 
+def test_names_that_are_no_objects_are_sifted_out_before_the_shuffle(spark):
+    names = spark.range(20_000).selectExpr("concat('db.s.t', id) AS object", "id")
+    wanted = names.where("id % 100 = 0").select("object")
+    left = access.probably_in(names, wanted, "object")
+    assert left.join(wanted, "object").count() == 200
+    assert left.count() < 250
+    assert "Exchange hashpartitioning(object" not in left._jdf.queryExecution().executedPlan().toString()
+
+
 def test_roles_are_held_only_while_the_whole_path_is_in_force(spark, tmp_path):
     grants = [
         dict(grantee_name="A", privilege="USAGE", granted_on="ROLE", name="B", created_on=day(10), deleted_on=day(20)),
