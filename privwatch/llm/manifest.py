@@ -4,20 +4,23 @@ Rows are leaves.  Every run of ``WIDTH`` neighbours is hashed to a parent, level
 level, until one node is left.  A row's proof is what stands beside its own
 branch, so anyone can recompute the root from the row alone.
 
-A node finds its siblings by lag and lead at fixed offsets.  Windows span many
-runs, so what lies outside a node's own run is masked by its slot and the run's
-length; the node in the first slot hashes the parent.
+Neighbouring leaves are gathered in blocks, which hold the hashes of several levels.
+Only the blocks' tops go on to the next block, and a proof is put together where
+a row meets its block, so siblings are stored once and proofs are never shuffled.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from privwatch.llm.batches import written_once
 
 WIDTH = 8
-BLOCK = WIDTH**4  # nodes in a window
+SPAN = 3  # levels in a block
+BLOCK = WIDTH**SPAN
 
 
 def row_digest(*columns: str | Column) -> Column:
@@ -50,52 +53,60 @@ def positions(df: DataFrame, group: str, order: str) -> DataFrame:
     return placed.withColumn("at", F.col("_before") + F.col("_row") - 1).select(*df.columns, "at", "size")
 
 
-def _with_siblings(nodes: DataFrame) -> DataFrame:
-    """Add ``left`` and ``right``, the joined hashes of a node's siblings."""
-    order = Window.partitionBy("tree", F.floor(F.col("at") / BLOCK)).orderBy("at")
-    slot = F.col("at") % WIDTH
-    run = F.least(F.lit(WIDTH), F.col("size") - F.col("at") + slot)
-    none = F.lit("")
-    left = [F.when(slot >= k, F.lag("hash", k).over(order)).otherwise(none) for k in range(WIDTH - 1, 0, -1)]
-    right = [F.when(slot + k < run, F.lead("hash", k).over(order)).otherwise(none) for k in range(1, WIDTH)]
-    return nodes.withColumns({"left": F.concat(*left), "right": F.concat(*right)})
+def _parents(nodes: Column) -> Column:
+    """The hashes of the runs of ``nodes``."""
+    firsts = F.sequence(F.lit(1), F.size(nodes), F.lit(WIDTH))
+    return F.transform(firsts, lambda first: F.sha2(F.array_join(F.slice(nodes, first, WIDTH), "").cast("binary"), 256))
 
 
-def tree_proofs(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
+def hashed_blocks(leaves: DataFrame) -> tuple[DataFrame, list[tuple[DataFrame, DataFrame]]]:
     """Hash each tree of ``leaves`` (``tree``, ``at``, ``size``, ``hash``) up to its top.
 
-    Returns the tops (``tree``, ``top``) and, per leaf (``tree``, ``at``), its
-    ``steps``: what to put left and right of its branch on every level.
+    Returns the tops (``tree``, ``top``) and, from the leaves up, the nodes that
+    were gathered with their blocks (``tree``, ``block``, ``level_0`` and so on).
     """
     levels = []
-    nodes = leaves.select("tree", "at", "size", "hash")
+    nodes = leaves
     while True:
-        level = written_once(_with_siblings(nodes), "hashes")
-        levels.append(level)
-        first = level.where((F.col("at") % WIDTH == 0) & (F.col("size") > 1))
-        nodes = first.select(
-            "tree", F.floor(F.col("at") / WIDTH).alias("at"), F.ceil(F.col("size") / WIDTH).alias("size"),
-            F.sha2(F.concat("left", "hash", "right").cast("binary"), 256).alias("hash"),
+        block = F.floor(F.col("at") / BLOCK).alias("block")
+        gathered = F.array_sort(F.collect_list(F.struct("at", "hash")))
+        blocks = nodes.groupBy("tree", block, "size").agg(gathered["hash"].alias("level_0"))
+        for k in range(SPAN):
+            below = F.col(f"level_{k}")
+            blocks = blocks.withColumn(f"level_{k + 1}", F.when(F.col("size") > WIDTH**k, _parents(below)).otherwise(below))
+        blocks = written_once(blocks.withColumn("top", F.col(f"level_{SPAN}")[0]).drop(f"level_{SPAN}"), "hashes")
+        levels.append((nodes, blocks))
+        nodes = blocks.where(F.col("size") > BLOCK).select(
+            "tree", F.col("block").alias("at"), F.ceil(F.col("size") / BLOCK).alias("size"), F.col("top").alias("hash")
         )
-        if first.isEmpty():
+        if nodes.isEmpty():
             break
-    tops = levels[0].where("size = 1")
-    for level in levels[1:]:
-        tops = tops.union(level.where("size = 1"))
-    # From the top down, each node puts its own step before its parent's.
-    own = F.array(F.struct("left", "right"))
-    above: DataFrame | None = None
-    for level in reversed(levels):
-        if above is None:
-            steps = level.select("tree", "at", F.slice(own, 1, 0).alias("steps"))
-        else:
-            parents = above.select("tree", F.col("at").alias("_up"), F.col("steps").alias("_steps"))
-            up = F.when(F.col("size") > 1, F.floor(F.col("at") / WIDTH))
-            steps = level.withColumn("_up", up).join(parents, ["tree", "_up"], "left").select(
-                "tree", "at", F.when(F.col("size") > 1, F.concat(own, "_steps")).otherwise(F.slice(own, 1, 0)).alias("steps")
-            )
-        above = steps
-    return tops.select("tree", F.col("hash").alias("top")), above
+    tops = [blocks.where(F.col("size") <= BLOCK).select("tree", "top") for _, blocks in levels]
+    return reduce(DataFrame.union, tops), levels
+
+
+def with_steps(nodes: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add ``steps``, what to put left and right of a node's branch on every level, and further columns of ``blocks``."""
+    steps = []
+    for k in range(SPAN):
+        here = F.floor(F.col("at") % BLOCK / WIDTH**k).cast("int")
+        slot = here % WIDTH
+        level = F.col(f"level_{k}")
+        left = F.array_join(F.slice(level, here - slot + 1, slot), "").alias("left")
+        right = F.array_join(F.slice(level, here + 2, WIDTH - 1 - slot), "").alias("right")
+        steps.append(F.slice(F.array(F.struct(left, right)), 1, F.when(F.col("size") > WIDTH**k, 1).otherwise(0)))
+    met = nodes.withColumn("block", F.floor(F.col("at") / BLOCK)).join(blocks.drop("size", "top"), ["tree", "block"])
+    steps = F.when(F.col("above").isNull(), F.concat(*steps)).otherwise(F.concat(*steps, "above"))
+    return met.withColumn("steps", steps).drop("block", "above", *[f"level_{k}" for k in range(SPAN)])
+
+
+def blocks_with_paths(levels: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """The lowest blocks with ``above``, the steps from their tops on (null: none)."""
+    (_, blocks), *higher = levels
+    if not higher:
+        return blocks.withColumn("above", F.lit(None).cast("array<struct<left: string, right: string>>"))
+    above = with_steps(higher[0][0], blocks_with_paths(higher))
+    return blocks.join(above.select("tree", F.col("at").alias("block"), F.col("steps").alias("above")), ["tree", "block"], "left")
 
 
 def fold(leaf: Column, steps: Column) -> Column:
@@ -117,11 +128,11 @@ def merkle_manifest(df: DataFrame, group: str, order: str, hash: str = "hash") -
     groups = written_once(groups.select(F.col("group").alias("named"), F.col("at").alias("tree"), F.col("size").alias("trees")), "groups")
     rows = rows.join(groups.drop("trees"), F.col("group").eqNullSafe(F.col("named"))).select("row", "order", "hash", "tree")
     rows = written_once(positions(rows, "tree", "order"), "leaves")
-    tops, steps = tree_proofs(rows.select("tree", "at", "size", "hash"))
+    tops, levels = hashed_blocks(rows.select("tree", "at", "size", "hash"))
     subroots = written_once(tops.join(groups, "tree"), "subroots")
     forest = subroots.select(F.lit(0).alias("tree"), F.col("tree").alias("at"), F.col("trees").alias("size"), F.col("top").alias("hash"))
-    root, last = tree_proofs(forest)
-    last = last.select(F.col("at").alias("tree"), F.col("steps").alias("last"))
+    root, forest_levels = hashed_blocks(forest)
+    last = with_steps(forest, blocks_with_paths(forest_levels)).select(F.col("at").alias("tree"), F.col("steps").alias("last"))
     ends = subroots.select("tree", F.col("top").alias("subroot"), root.select("top").scalar().alias("root")).join(last, "tree")
-    whole = rows.join(steps, ["tree", "at"]).join(ends, "tree")
+    whole = with_steps(rows, blocks_with_paths(levels).join(ends, "tree"))
     return whole.withColumn("steps", F.concat("steps", "last")).select("row.*", "subroot", "root", "steps")

@@ -123,3 +123,11 @@ def test_names_of_the_whole_page_do_not_hide_its_article():
     for name in ("sidebar-right", "header-fixed footer-dark"):
         page = f'<html class="no-ads"><body class="{name}"><nav><a href="/">Home</a></nav><article>{text}</article><footer>© us</footer></body></html>'
         assert field.extract(page).count("\n\n") == 7
+
+
+def test_manifest_proofs_are_not_stored_per_row(spark):
+    df = spark.range(1200).selectExpr("id", "if(id < 520, 'a', 'b') AS lang", "sha2(cast(id AS string), 256) AS hash")
+    proven = merkle_manifest(df, "lang", "id")
+    assert proven.where(fold(F.col("hash"), F.col("steps")) == F.col("root")).count() == 1200
+    stored = [line for line in proven._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Relation" in line]
+    assert stored and not any("left#" in line for line in stored)
