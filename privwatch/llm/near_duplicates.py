op5_near_duplicates: after the first round, move only texts that are still unsettled

Symptom: finding near copies shuffled eight times the size of its input.
Evidence: the stages of a run over 0.1 GB showed every later round of comparisons, the last exact join and the final result each shuffling all texts, though after the first round fewer than a tenth of them could still be compared.
Fix: classes only grow, so the texts of bands that hold several classes after the first round are stored once and used from then on; the class is computed in one projection over the last join, so texts that the caller drops aren't read there.
Effect: at 0.6 GB of input CPU 794 -> 690 s, shuffle 4.53 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 4.08 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 5595 -> 4604 s, shuffle 73.88 -> 25.20 GB, spill 2.70 -> 2.64 GB, read 104.91 -> 40.19 GB, longest task 47 -> 44 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 0.6 GB of input CPU 653 -> 625 s, shuffle 2.27 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 1.72 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -202,6 +202,20 @@ def components(links: DataFrame) -> DataFrame:
     return labels if labels is not None else links.select(F.col("a").alias("row"), F.col("b").alias("class"))
 
 
+def unsettled_rows(members: DataFrame, classes: DataFrame | None) -> DataFrame:
+    """``row`` and ``class`` of the texts in bands that hold several classes.
+
+    ``members`` has ``band`` and ``row``; rows without an entry in ``classes`` are alone in theirs.
+    """
+    members = members.select("band", "row")
+    if classes is None:
+        members = members.withColumn("class", F.col("row"))
+    else:
+        members = members.join(classes, "row", "left").withColumn("class", F.coalesce("class", "row"))
+    mixed = members.groupBy("band").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y").select("band")
+    return members.join(mixed, "band").select("row", "class").distinct()
+
+
 def near_duplicate_classes(df: DataFrame, column: str = "text") -> DataFrame:
     """Add ``class`` and ``is_first`` to every row: rows of one class are near copies.
 
@@ -237,18 +251,20 @@ def near_duplicate_classes(df: DataFrame, column: str = "text") -> DataFrame:
         found = written_once(similar(pairs.where(F.col("n") >= SHARED_BANDS).drop("n"), texts), "links")
         if found.isEmpty():
             break
+        first_round = links is None
         links = found if links is None else links.union(found)
         classes = components(links)
+        if first_round:
+            # Classes only grow, so nothing outside the bands that are mixed now is compared later.
+            left = written_once(unsettled_rows(everyone, classes).select("row"), "unsettled-rows")
+            texts = written_once(texts.join(left, "row", "left_semi"), "texts-left")
         # Leaders have met everyone and leave; bands of one class are settled.
         rest = members.join(heads, "band").where("row != head").select("band", "row", "central").join(classes, "row", "left")
         rest = rest.withColumn("class", F.coalesce("class", "row"))
         mixed = rest.groupBy("band").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y").select("band")
         members = written_once(rest.join(mixed, "band").select("row", "band", "central", "class"), "bands")
 
-    if classes is not None:
-        everyone = everyone.drop("class").join(classes, "row", "left").withColumn("class", F.coalesce("class", "row"))
-    mixed = everyone.groupBy("band").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y").select("band")
-    unsettled = everyone.join(mixed, "band").select("row", "class").distinct()
+    unsettled = unsettled_rows(everyone, classes)
     unsettled = written_once(texts.join(unsettled, "row"), "unsettled-texts")
     found = written_once(similar(rare_shingle_pairs(unsettled), texts), "links")
     if not found.isEmpty():
@@ -261,5 +277,6 @@ def near_duplicate_classes(df: DataFrame, column: str = "text") -> DataFrame:
         firsts = firsts.withColumn("class", F.col("row"))
     # The few texts with very many copies make a skewed join, which Spark splits.
     known = signed.drop("bands").join(firsts.drop("row"), "print").select("row", "class")
-    known = rows.join(known, "row", "left").withColumn("class", F.coalesce("class", "row"))
-    return known.select("given.*", "class", (F.col("class") == F.col("row")).alias("is_first"))
+    # In a single projection, so that columns the caller drops aren't read and moved.
+    label = F.coalesce("class", "row")
+    return rows.join(known, "row", "left").select("given.*", label.alias("class"), (label == F.col("row")).alias("is_first"))

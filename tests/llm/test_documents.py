@@ -5,10 +5,11 @@ import re
 
 import numpy as np
 
+from privwatch.llm import near_duplicates
 from privwatch.llm.licenses import licenses, recognise_licenses
 from privwatch.llm.main_text import extract_main_text, leaf_blocks, trained_field
 from privwatch.llm.names import GROUPS, next_names
-from privwatch.llm.near_duplicates import near_duplicate_classes, signatures
+from privwatch.llm.near_duplicates import near_duplicate_classes, signatures, similar
 from privwatch.llm.page_samples import labelled_pages
 from privwatch.llm.shingles import shingle_bags
 from privwatch.llm.surrogates import replace_personal, shared_surrogates, surrogate
@@ -87,6 +88,21 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert near_duplicate_classes(df.limit(0)).count() == 0
 
 
+def test_texts_of_settled_bands_are_compared_in_the_first_round_only(spark, monkeypatch):
+    # Made-up texts: pairs of near copies, and texts with nothing in common.
+    words = [[f"w{i}x{k}" for k in range(60)] for i in range(20)]
+    texts = [" ".join(w) for w in words] + [" ".join([*w[:-1], "other"]) for w in words[:10]]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    sizes = []
+    monkeypatch.setattr(near_duplicates, "similar", lambda pairs, texts: sizes.append(texts.count()) or similar(pairs, texts))
+    classes = near_duplicate_classes(df)
+    assert classes.where("is_first").count() == 20
+    assert sizes[0] == 30 and max(sizes[1:]) < 10
+    # Nor is a text read again for those who only want the classes.
+    scans = classes.drop("text")._jdf.queryExecution().executedPlan().toString()
+    assert "doc_id:bigint" in scans and "text:string" not in scans
+
+
 def test_near_copies_are_found_among_texts_that_share_a_long_passage(spark):
     r = random.Random(8)
     passage, texts = sentence(r, 255), []
